@@ -11,6 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstat.config import scratch_path
+from roadstat.jobs.sql_common import (
+    CURRENT_COUNTS_CTE,
+    DIM_REGIONS_CTE,
+    END_HOUR_CTE,
+    MATCHED_COUNTS_CTE,
+    MEMBER_DIMS_CTE,
+    PARSED_REPORTS_CTE,
+    TYPED_COUNTS_CTE,
+    WAREHOUSE_CTES,
+    WEATHER_PERIODS_CTE,
+    with_ctes,
+)
 from roadstat.operators import dimensions as D
 from roadstat.operators import weather as WX
 from roadstat.operators.ingest import rejected, type_counts
@@ -131,3 +143,43 @@ def accepted_count_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.accepted_known_counts(type_counts(raw.counts), _regions(raw))
 
 
+
+
+# Reference SQL (DuckDB, raw tables as views) for the jobs above.
+INGEST_COUNTS_SQL = with_ctes(TYPED_COUNTS_CTE) + "\nSELECT * FROM typed_counts"
+PARSE_WEATHER_REPORTS_SQL = (
+    with_ctes(DIM_REGIONS_CTE, PARSED_REPORTS_CTE)
+    + "\nSELECT local_authority_ons_code, date_text, time_text, condition, reported_at FROM parsed_reports"
+)
+BUILD_DIM_REGIONS_SQL = with_ctes(DIM_REGIONS_CTE) + "\nSELECT * FROM dim_regions"
+BUILD_DIM_ROAD_SQL = with_ctes(TYPED_COUNTS_CTE, MEMBER_DIMS_CTE) + "\nSELECT * FROM dim_road"
+BUILD_DIM_DIRECTIONS_SQL = with_ctes(TYPED_COUNTS_CTE, MEMBER_DIMS_CTE) + "\nSELECT * FROM dim_directions"
+BUILD_DIM_TIME_SQL = with_ctes(TYPED_COUNTS_CTE, MEMBER_DIMS_CTE) + "\nSELECT * FROM dim_time"
+BUILD_DIM_WEATHER_SQL = (
+    with_ctes(DIM_REGIONS_CTE, PARSED_REPORTS_CTE, WEATHER_PERIODS_CTE) + "\nSELECT * FROM dim_weather"
+)
+BUILD_DIM_WEATHER_END_HOUR_SQL = (
+    with_ctes(TYPED_COUNTS_CTE, DIM_REGIONS_CTE, PARSED_REPORTS_CTE, WEATHER_PERIODS_CTE,
+              MATCHED_COUNTS_CTE, MEMBER_DIMS_CTE, END_HOUR_CTE)
+    + "\nSELECT * FROM dim_weather_end_hour"
+)
+BUILD_FACT_SQL = with_ctes(*WAREHOUSE_CTES) + "\nSELECT * FROM fact"
+BUILD_FACT_END_HOUR_SQL = with_ctes(*WAREHOUSE_CTES, END_HOUR_CTE) + "\nSELECT * FROM fact_end_hour"
+REBUILD_WAREHOUSE_SQL = with_ctes(*WAREHOUSE_CTES) + """
+SELECT 'dim_regions' AS table_name, count(*) AS row_count FROM dim_regions
+UNION ALL SELECT 'dim_weather', count(*) FROM dim_weather
+UNION ALL SELECT 'dim_road', count(*) FROM dim_road
+UNION ALL SELECT 'dim_directions', count(*) FROM dim_directions
+UNION ALL SELECT 'dim_time', count(*) FROM dim_time
+UNION ALL SELECT 'fact', count(*) FROM fact"""
+MATCH_WEATHER_INTERVAL_SQL = (
+    with_ctes(TYPED_COUNTS_CTE, DIM_REGIONS_CTE, PARSED_REPORTS_CTE, WEATHER_PERIODS_CTE, MATCHED_COUNTS_CTE)
+    + "\nSELECT count_point_id, count_ts, direction_of_travel, region_auth_id, weather_id, condition FROM matched_counts"
+)
+DOMINANT_CONDITION_SQL = (
+    with_ctes(DIM_REGIONS_CTE, PARSED_REPORTS_CTE, WEATHER_PERIODS_CTE)
+    + "\nSELECT local_authority_ons_code, hour_start, condition, report_count, first_reported_at FROM dominant"
+)
+UPSERT_LATEST_COUNTS_SQL = (
+    with_ctes(TYPED_COUNTS_CTE, CURRENT_COUNTS_CTE) + "\nSELECT * EXCLUDE (reject_reason) FROM current_counts"
+)
