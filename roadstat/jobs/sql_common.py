@@ -80,7 +80,7 @@ report_parts AS (
   FROM weather_reports
 ),
 report_fields AS (
-  SELECT
+  SELECT value,
     CASE WHEN code_at > 0 AND instr(code_rest, ' on') > 1 THEN substr(code_rest, 1, instr(code_rest, ' on') - 1) END AS local_authority_ons_code,
     CASE WHEN date_at > 0 AND instr(date_rest, ' at') > 1 THEN substr(date_rest, 1, instr(date_rest, ' at') - 1) END AS date_text,
     CASE WHEN time_at > 0 AND instr(time_rest, ' the') > 1 THEN substr(time_rest, 1, instr(time_rest, ' the') - 1) END AS time_text,
@@ -88,7 +88,7 @@ report_fields AS (
   FROM report_parts
 ),
 parsed_reports AS (
-  SELECT *,
+  SELECT * EXCLUDE (value),
     CASE WHEN regexp_full_match(date_text, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
           AND regexp_full_match(time_text, '([01][0-9]|2[0-3]):[0-5][0-9]')
          THEN try_strptime(date_text || ' ' || time_text, '%d/%m/%Y %H:%M') END AS reported_at
