@@ -28,7 +28,7 @@ from roadstat.operators import weather as WX
 from roadstat.operators.ingest import rejected, type_counts
 from roadstat.operators.joins import bounded_broadcast
 from roadstat.plans import warehouse as P
-from roadstat.schemas import AUTHORITY
+from roadstat.schemas import AUTHORITY, CURRENT_COUNT_COLUMNS
 from roadstat.sources.raw import RawTables
 from roadstat.sources.store import read_table, write_table
 
@@ -180,6 +180,29 @@ DOMINANT_CONDITION_SQL = (
     with_ctes(DIM_REGIONS_CTE, PARSED_REPORTS_CTE, WEATHER_PERIODS_CTE)
     + "\nSELECT local_authority_ons_code, hour_start, condition, report_count, first_reported_at FROM dominant"
 )
+INCREMENTAL_FACT_LOAD_SQL = BUILD_FACT_SQL
 UPSERT_LATEST_COUNTS_SQL = (
-    with_ctes(TYPED_COUNTS_CTE, CURRENT_COUNTS_CTE) + "\nSELECT * EXCLUDE (reject_reason) FROM current_counts"
+    with_ctes(TYPED_COUNTS_CTE, CURRENT_COUNTS_CTE)
+    + "\nSELECT " + ", ".join(CURRENT_COUNT_COLUMNS) + " FROM current_counts"
 )
+
+
+def upsert_latest_counts(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Merge all count deliveries into the stored current-counts table."""
+    from roadstat.plans.incremental import merge_current_counts, read_current_counts
+
+    path = f"{_target(spark, target, 'warehouse')}/current_counts"
+    merge_current_counts(type_counts(RawTables(spark, source_dir).counts), path)
+    return read_current_counts(spark, path)
+
+
+def incremental_fact_load(
+    spark: SparkSession, source_dir: str, target: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Load count files not yet loaded into the warehouse at ``target``.
+
+    Returns the stored fact, which always equals a full build over the files
+    loaded so far."""
+    from roadstat.plans.incremental import load_new_files
+
+    return load_new_files(RawTables(spark, source_dir), _target(spark, target, "warehouse"), max_files)
