@@ -143,13 +143,12 @@ def load_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse(**tables)
 
 
-def rebuild_warehouse(raw: RawTables, target: str, rule: str = "interval") -> DataFrame:
-    """Write all six tables under ``target``, replacing earlier content.
+def write_dimensions(raw: RawTables, target: str, rule: str = "interval") -> Warehouse:
+    """Write the five dimensions under ``target`` and return them as stored.
 
-    The dimensions are written first; the fact is then built against the
-    stored dimensions (small, so their sizes are known before they are
-    broadcast) and stored partitioned by ``month_key``.  Returns
-    ``(table_name, row_count)`` of what was stored.
+    The geography dimension is checked for conflicting lookup rows and, being
+    a lookup of a few hundred rows, comes back size-checked for broadcasting,
+    as do the road and direction dimensions.  The returned fact is ``None``.
     """
     spark = raw.spark
     typed = type_counts(raw.counts)
@@ -159,15 +158,31 @@ def rebuild_warehouse(raw: RawTables, target: str, rule: str = "interval") -> Da
     write_table(D.dim_road(typed), f"{target}/dim_road")
     write_table(D.dim_directions(typed), f"{target}/dim_directions")
     write_table(D.dim_time(typed), f"{target}/dim_time")
+    return Warehouse(
+        dim_regions=regions,
+        dim_weather=read_table(spark, f"{target}/dim_weather"),
+        dim_road=bounded_broadcast(read_table(spark, f"{target}/dim_road")),
+        dim_directions=bounded_broadcast(read_table(spark, f"{target}/dim_directions")),
+        dim_time=read_table(spark, f"{target}/dim_time"),
+        fact=None,
+    )
+
+
+def rebuild_warehouse(raw: RawTables, target: str, rule: str = "interval") -> DataFrame:
+    """Write all six tables under ``target``, replacing earlier content.
+
+    The dimensions are written first; the fact is then built against the
+    stored dimensions (small, so their sizes are known before they are
+    broadcast) and stored partitioned by ``month_key``.  Returns
+    ``(table_name, row_count)`` of what was stored.
+    """
+    dims = write_dimensions(raw, target, rule)
+    typed = type_counts(raw.counts)
     fact = fact_table(
-        accepted_known_counts(typed, regions),
-        read_table(spark, f"{target}/dim_weather"),
-        bounded_broadcast(read_table(spark, f"{target}/dim_road")),
-        bounded_broadcast(read_table(spark, f"{target}/dim_directions")),
-        rule,
+        accepted_known_counts(typed, dims.dim_regions), dims.dim_weather, dims.dim_road, dims.dim_directions, rule
     )
     write_table(fact, f"{target}/fact", partition_by=["month_key"])
-    return table_row_counts(load_warehouse(spark, target))
+    return table_row_counts(load_warehouse(raw.spark, target))
 
 
 def table_row_counts(warehouse: Warehouse) -> DataFrame:
