@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstat.config import scratch_path
+from roadstat.jobs.sql_common import END_HOUR_CTE, WAREHOUSE_CTES, with_ctes
 from roadstat.plans import reports as R
 from roadstat.plans.warehouse import Warehouse, build_warehouse
 from roadstat.sources.raw import RawTables
@@ -100,3 +101,64 @@ def condition_hour_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
 def export_reports_by_month(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Write the weather and road reports one folder per month."""
     return R.export_reports_by_month(_warehouse(spark, source_dir), target or scratch_path(spark, "exports"))
+
+
+# Reference SQL (DuckDB, raw tables as views) for the reports above.
+
+_WAREHOUSE = with_ctes(*WAREHOUSE_CTES) + """,
+fact_rows AS (
+  SELECT f.*, d.region_name, d.local_authority_name, r.road_category, r.road_type, t.direction_of_travel,
+         CAST(f.month_key // 100 AS INTEGER) AS year, CAST(f.month_key % 100 AS INTEGER) AS month,
+         CAST(substr(CAST(f.timestamp_id AS VARCHAR), 7, 2) AS INTEGER) AS day,
+         CAST(CASE WHEN length(CAST(f.timestamp_id AS VARCHAR)) = 9 THEN f.timestamp_id % 10
+                   ELSE f.timestamp_id % 100 END AS INTEGER) AS hour
+  FROM fact f JOIN dim_regions d USING (region_auth_id) JOIN dim_road r USING (road_id)
+  JOIN dim_directions t USING (direction_id)
+),
+weather_rows AS (
+  SELECT f.*, coalesce(w.condition, 'No value') AS condition
+  FROM fact_rows f JOIN dim_weather w USING (weather_id)
+)
+"""
+
+VEHICLES_ROLLUP_REGION_AUTHORITY_SQL = _WAREHOUSE + """
+SELECT CAST(CASE grouping(region_name, region_auth_id) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS level,
+       region_name, region_auth_id,
+       CASE WHEN grouping(region_name, region_auth_id) = 0 THEN max(local_authority_name) END AS local_authority_name,
+       CAST(sum(sum_all_vehicles) AS BIGINT) AS total_vehicles
+FROM fact_rows GROUP BY ROLLUP (region_name, region_auth_id)"""
+VEHICLES_CUBE_REGION_CATEGORY_DIRECTION_SQL = _WAREHOUSE + """
+SELECT CAST(grouping(region_name, road_category, direction_of_travel) AS INTEGER) AS grouping_id,
+       region_name, road_category, direction_of_travel, CAST(sum(sum_all_vehicles) AS BIGINT) AS total_vehicles
+FROM fact_rows GROUP BY CUBE (region_name, road_category, direction_of_travel)"""
+CASE_FOLDED_DIRECTION_TOTALS_SQL = _WAREHOUSE + """
+SELECT region_name, upper(trim(direction_of_travel)) AS direction, CAST(sum(sum_all_vehicles) AS BIGINT) AS total_vehicles
+FROM fact_rows GROUP BY ALL"""
+CONDITION_HOUR_HEATMAP_SQL = _WAREHOUSE + """
+SELECT condition, hour, count(*) AS fact_rows, CAST(coalesce(sum(sum_all_vehicles), 0) AS BIGINT) AS total_vehicles
+FROM weather_rows GROUP BY ALL"""
+
+# Cells of the cross-tabs in long form: one row per row key and column value
+# with data, before zero filling and column naming.
+VEHICLES_BY_WEATHER_CELLS_SQL = _WAREHOUSE + """
+SELECT year || '-' || month AS particular_month, region_name, condition AS value,
+       CAST(coalesce(sum(sum_all_vehicles), 0) AS BIGINT) AS cell
+FROM weather_rows GROUP BY ALL"""
+TRUCKS_BY_ROAD_CELLS_SQL = _WAREHOUSE + """
+SELECT year || '-' || month AS particular_month, region_name, road_category AS value,
+       CAST(coalesce(sum(sum_hgvs), 0) AS BIGINT) AS cell
+FROM fact_rows GROUP BY ALL"""
+VEHICLES_BY_DIRECTION_CELLS_SQL = _WAREHOUSE + """
+SELECT hour, region_name, direction_of_travel AS value, CAST(coalesce(sum(sum_all_vehicles), 0) AS BIGINT) AS cell
+FROM fact_rows GROUP BY ALL"""
+VEHICLES_BY_WEATHER_END_HOUR_CELLS_SQL = with_ctes(*WAREHOUSE_CTES, END_HOUR_CTE) + """
+SELECT (f.month_key // 100) || '-' || (f.month_key % 100) AS particular_month, d.region_name,
+       coalesce(w.condition, 'No value') AS value, CAST(coalesce(sum(f.sum_all_vehicles), 0) AS BIGINT) AS cell
+FROM fact_end_hour f JOIN dim_weather_end_hour w USING (weather_id) JOIN dim_regions d USING (region_auth_id)
+GROUP BY ALL"""
+MOTOR_TREND_CELLS_SQL = _WAREHOUSE + """
+SELECT region_name, year, month, day, condition AS value, CAST(coalesce(sum(sum_all_motor_vehicles), 0) AS BIGINT) AS cell
+FROM weather_rows GROUP BY ALL"""
+TRUCK_TREND_CELLS_SQL = _WAREHOUSE + """
+SELECT region_name, year, month, day, road_type AS value, CAST(coalesce(sum(sum_hgvs), 0) AS BIGINT) AS cell
+FROM fact_rows GROUP BY ALL"""
