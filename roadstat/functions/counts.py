@@ -38,9 +38,7 @@ def measure(text: Column) -> Column:
 
 def count_timestamp(date: Column, hour: Column) -> Column:
     """The date plus the hour, as a timestamp without time zone."""
-    return F.try_make_timestamp_ntz(
-        F.year(date), F.month(date), F.dayofmonth(date), hour, F.lit(0), F.lit(0)
-    )
+    return date.cast("timestamp_ntz") + F.make_dt_interval(hours=hour)
 
 
 def hour_key(date: Column, hour: Column) -> Column:
@@ -49,8 +47,7 @@ def hour_key(date: Column, hour: Column) -> Column:
     2006-04-05 hour 7 gives 200604057 and hour 11 gives 2006040511, which is
     the warehouse's time key.
     """
-    day_number = F.year(date) * 10000 + F.month(date) * 100 + F.dayofmonth(date)
-    return F.concat(day_number.cast("string"), hour.cast("string")).cast("bigint")
+    return F.concat(F.date_format(date, "yyyyMMdd"), hour.cast("string")).cast("bigint")
 
 
 def hour_of_key(key: Column) -> Column:

@@ -28,21 +28,26 @@ STRICT_TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
 BLANK_PATTERN = r"^\s*\z"
 
 
+def _escape(anchor: str) -> str:
+    return "".join("\\" + ch if not ch.isalnum() and ch != " " else ch for ch in anchor)
+
+
 def between(text: Column, opening: str, closing: str) -> Column:
-    """Text after the first ``opening`` up to the next ``closing``."""
-    start = F.instr(text, opening)
-    rest = text.substr(start + len(opening), F.length(text) + 1)
-    end = F.instr(rest, closing)
-    captured = rest.substr(F.lit(1), end - 1)
-    return F.when((start > 0) & (end > 1), captured)
+    """Text after the first ``opening`` up to the next ``closing``.
+
+    One regular expression per field: the look-behind finds the first
+    position after ``opening`` from which a ``closing`` follows; no later
+    ``opening`` can succeed where the first one failed, so this is the text
+    after the first ``opening``.  ``(?s)`` lets the text span any character."""
+    pattern = f"(?s)(?<={_escape(opening)}).*?(?={_escape(closing)})"
+    return F.nullif(F.regexp_substr(text, F.lit(pattern)), F.lit(""))
 
 
 def after(text: Column, opening: str) -> Column:
     """Text after the first ``opening`` to the end, less one trailing CR."""
-    start = F.instr(text, opening)
-    rest = text.substr(start + len(opening), F.length(text) + 1)
-    trimmed = F.regexp_replace(rest, r"\r\z", "")
-    return F.when((start > 0) & (F.length(trimmed) > 0), trimmed)
+    pattern = f"(?s)(?<={_escape(opening)}).*"
+    rest = F.regexp_replace(F.regexp_substr(text, F.lit(pattern)), r"\r\z", "")
+    return F.nullif(rest, F.lit(""))
 
 
 def authority_code(text: Column) -> Column:
@@ -61,24 +66,21 @@ def condition(text: Column) -> Column:
     return after(text, CONDITION_ANCHOR)
 
 
-def valid_date(date: Column) -> Column:
-    """True when the text is exactly ``dd/MM/yyyy`` and a real date."""
-    return F.coalesce(date.rlike(STRICT_DATE_PATTERN) & strict_date(date).isNotNull(), F.lit(False))
+def _strict_timestamp(date: Column, hour: Column, minute: Column) -> Column:
+    return F.try_make_timestamp_ntz(
+        date.substr(7, 4).cast("int"),
+        date.substr(4, 2).cast("int"),
+        date.substr(1, 2).cast("int"),
+        hour,
+        minute,
+        F.lit(0),
+    )
 
 
-def strict_date(date: Column) -> Column:
-    """``dd/MM/yyyy`` text as a date; null unless the form and date are exact."""
-    return F.when(
-        date.rlike(STRICT_DATE_PATTERN),
-        F.try_make_timestamp_ntz(
-            date.substr(7, 4).cast("int"),
-            date.substr(4, 2).cast("int"),
-            date.substr(1, 2).cast("int"),
-            F.lit(0),
-            F.lit(0),
-            F.lit(0),
-        ).cast("date"),
-    )
+def valid_date(date: Column) -> Column:
+    """True when the text is exactly ``dd/MM/yyyy`` and a real date."""
+    real = _strict_timestamp(date, F.lit(0), F.lit(0)).isNotNull()
+    return F.coalesce(date.rlike(STRICT_DATE_PATTERN) & real, F.lit(False))
 
 
 def valid_time(time: Column) -> Column:
@@ -87,18 +89,11 @@ def valid_time(time: Column) -> Column:
 
 
 def report_timestamp(date: Column, time: Column) -> Column:
-    """Strict ``dd/MM/yyyy`` plus strict ``HH:mm`` as a zone-free timestamp."""
-    day = strict_date(date)
+    """Strict ``dd/MM/yyyy`` plus strict ``HH:mm`` as a zone-free timestamp;
+    null if either is malformed or the date does not exist."""
     return F.when(
-        valid_time(time) & day.isNotNull(),
-        F.try_make_timestamp_ntz(
-            F.year(day),
-            F.month(day),
-            F.dayofmonth(day),
-            time.substr(1, 2).cast("int"),
-            time.substr(4, 2).cast("int"),
-            F.lit(0),
-        ),
+        date.rlike(STRICT_DATE_PATTERN) & time.rlike(STRICT_TIME_PATTERN),
+        _strict_timestamp(date, time.substr(1, 2).cast("int"), time.substr(4, 2).cast("int")),
     )
 
 
