@@ -115,3 +115,39 @@ def dim_time(typed_counts: DataFrame) -> DataFrame:
         F.dayofmonth("d").alias("day"),
         F.col("h").alias("hour"),
     )
+
+
+# grouping_id of each member set in ``member_sets``: a bit is set for every
+# column left out, the first column being the highest bit.
+_MEMBER_COLUMNS = ["road_category", "road_type", "direction_of_travel", "_d", "_h"]
+ROAD_SET, DIRECTION_SET, HOUR_SET = 0b00111, 0b11011, 0b11100
+
+
+def member_sets(typed_counts: DataFrame) -> DataFrame:
+    """Road pairs, direction codes and counted hours in one pass.
+
+    A single grouping-sets aggregation finds the members of all three
+    dimensions with one scan of the counts and map-side combining; the
+    result is as small as the dimensions themselves and is checkpointed so
+    the three dimensions are cut from it without rescanning the counts."""
+    both = F.col("count_date").isNotNull() & F.col("hour").isNotNull()
+    rows = typed_counts.select(
+        "road_category",
+        "road_type",
+        "direction_of_travel",
+        F.when(both, F.col("count_date")).alias("_d"),
+        F.when(both, F.col("hour")).alias("_h"),
+    )
+    sets = [["road_category", "road_type"], ["direction_of_travel"], ["_d", "_h"]]
+    return rows.groupingSets(sets, *_MEMBER_COLUMNS).agg(F.grouping_id().alias("_set")).checkpoint(eager=True)
+
+
+def member_dimensions(typed_counts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(dim_road, dim_directions, dim_time) from one pass over the counts."""
+    members = member_sets(typed_counts)
+    road = dim_road(members.where(F.col("_set") == ROAD_SET))
+    directions = dim_directions(members.where(F.col("_set") == DIRECTION_SET))
+    hours = members.where(F.col("_set") == HOUR_SET).select(
+        F.col("_d").alias("count_date"), F.col("_h").alias("hour")
+    )
+    return road, directions, dim_time(hours)

@@ -130,10 +130,9 @@ def build_warehouse(raw: RawTables, rule: str = "interval", check_lookups: bool
     typed = type_counts(raw.counts)
     regions = bounded_broadcast(D.dim_regions(raw.authorities, raw.regions, check=check_lookups))
     weather = weather_dimension(raw.weather_lines, regions, rule)
-    road = D.dim_road(typed)
-    directions = D.dim_directions(typed)
+    road, directions, hours = D.member_dimensions(typed)
     fact = fact_table(accepted_known_counts(typed, regions), weather, road, directions, rule)
-    return Warehouse(regions, weather, road, directions, D.dim_time(typed), fact)
+    return Warehouse(regions, weather, road, directions, hours, fact)
 
 
 def load_warehouse(spark: SparkSession, folder: str) -> Warehouse:
@@ -155,9 +154,10 @@ def write_dimensions(raw: RawTables, target: str, rule: str = "interval") -> War
     write_table(D.dim_regions(raw.authorities, raw.regions, check=True), f"{target}/dim_regions")
     regions = bounded_broadcast(read_table(spark, f"{target}/dim_regions"))
     write_table(weather_dimension(raw.weather_lines, regions, rule), f"{target}/dim_weather")
-    write_table(D.dim_road(typed), f"{target}/dim_road")
-    write_table(D.dim_directions(typed), f"{target}/dim_directions")
-    write_table(D.dim_time(typed), f"{target}/dim_time")
+    road, directions, hours = D.member_dimensions(typed)
+    write_table(road, f"{target}/dim_road")
+    write_table(directions, f"{target}/dim_directions")
+    write_table(hours, f"{target}/dim_time")
     return Warehouse(
         dim_regions=regions,
         dim_weather=read_table(spark, f"{target}/dim_weather"),
