@@ -100,17 +100,22 @@ def load_new_files(raw: RawTables, target: str, max_files: int | None = None) ->
     if not new_files:
         return read_table(spark, f"{target}/fact") if table_exists(spark, f"{target}/fact") else None
 
-    # 1. Stage the typed rows of the new files, one partition per month and file.
+    # 1. Stage the typed rows of the new files into their month partitions.
+    #    Rows an earlier, stopped run staged for the same files are replaced.
     new_rows = type_counts(raw.counts.where(F.col("source_file").isin(new_files))).withColumn(
         "month_key", C.month_key(F.col("count_date"))
     )
-    overwrite_partitions(new_rows, staged_path, ["month_key", "source_file"])
+    touched = _months(new_rows)
+    if table_exists(spark, staged_path):
+        kept = _in_months(read_table(spark, staged_path), touched).where(~F.col("source_file").isin(new_files))
+        new_rows = kept.unionByName(new_rows.select(*kept.columns))
+    overwrite_partitions(new_rows.checkpoint(eager=True), staged_path, ["month_key"])
     staged = read_table(spark, staged_path)
     loaded = (read_table(spark, ledger_path).select("source_file") if table_exists(spark, ledger_path) else None)
     all_files = spark.createDataFrame([(f,) for f in new_files], "source_file string")
     if loaded is not None:
         all_files = all_files.unionByName(loaded)
-    current_rows = staged.join(F.broadcast(all_files), on="source_file", how="left_semi")
+    current_rows = staged.join(bounded_broadcast(all_files), on="source_file", how="left_semi")
     new_staged = staged.where(F.col("source_file").isin(new_files))
 
     # 2. Dimensions over the loaded rows: stored members plus the new ones.
@@ -138,7 +143,7 @@ def load_new_files(raw: RawTables, target: str, max_files: int | None = None) ->
     )
 
     # 3. Rewrite the fact months the new rows touch, or every month if ids moved.
-    scope = current_rows if (moved or not has_dims) else _in_months(current_rows, _months(new_staged))
+    scope = current_rows if (moved or not has_dims) else _in_months(current_rows, touched)
     fact = P.fact_table(
         P.accepted_known_counts(scope.drop("month_key"), regions),
         weather,
