@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
-    """Replace the whole table at ``path`` with ``df``."""
-    writer = df.write.format(fmt).mode("overwrite")
+    """Replace the whole table at ``path`` with ``df``.
+
+    The overwrite is static whatever the session's partition overwrite mode,
+    so partitions that ``df`` lacks are removed too."""
+    writer = df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
