@@ -269,6 +269,28 @@ def weather_parse_failures_summary(spark: SparkSession, source_dir: str) -> Data
     return joined.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("lines"))
 
 
+def count_freshness_by_authority(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How current each authority's counts are.
+
+    Per authority code in the counts: the region (null when the warehouse
+    cannot place it), the delivered files and accepted rows, the first and
+    last counted dates and the last load time."""
+    raw = RawTables(spark, source_dir)
+    typed = type_counts(raw.counts).where(F.col(AUTHORITY).isNotNull())
+    accepted_row = F.col("reject_reason").isNull()
+    stats = typed.groupBy(AUTHORITY).agg(
+        F.count_distinct("source_file").alias("files"),
+        F.count(F.when(accepted_row, 1)).alias("accepted_rows"),
+        F.min(F.when(accepted_row, F.col("count_date"))).alias("first_count_date"),
+        F.max(F.when(accepted_row, F.col("count_date"))).alias("last_count_date"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    )
+    regions = bounded_broadcast(D.dim_regions(raw.authorities, raw.regions)).select(AUTHORITY, "region_name")
+    return stats.join(regions, on=AUTHORITY, how="left").select(
+        AUTHORITY, "region_name", "files", "accepted_rows", "first_count_date", "last_count_date", "last_loaded_at"
+    )
+
+
 # Reference SQL (DuckDB, raw tables as views) for the audits above.
 _TYPED = with_ctes(TYPED_COUNTS_CTE, DIM_REGIONS_CTE)
 
@@ -379,3 +401,12 @@ SELECT status, count(*) AS lines FROM (
     ELSE 'ok' END AS status
   FROM report_fields f
 ) GROUP BY status"""
+COUNT_FRESHNESS_BY_AUTHORITY_SQL = _TYPED + """
+SELECT t.local_authority_ons_code, d.region_name, count(DISTINCT t.source_file) AS files,
+       count(*) FILTER (WHERE t.reject_reason IS NULL) AS accepted_rows,
+       min(t.count_date) FILTER (WHERE t.reject_reason IS NULL) AS first_count_date,
+       max(t.count_date) FILTER (WHERE t.reject_reason IS NULL) AS last_count_date,
+       max(t.loaded_at) AS last_loaded_at
+FROM typed_counts t LEFT JOIN dim_regions d USING (local_authority_ons_code)
+WHERE t.local_authority_ons_code IS NOT NULL
+GROUP BY t.local_authority_ons_code, d.region_name"""

@@ -61,7 +61,7 @@ def build_dim_regions(spark: SparkSession, source_dir: str, target: str | None =
     """The geography dimension, one row per authority with its region."""
     raw = RawTables(spark, source_dir)
     path = f"{_target(spark, target, 'warehouse')}/dim_regions"
-    return _stored(spark, D.dim_regions(raw.authorities, raw.regions), path)
+    return _stored(spark, D.dim_regions(raw.authorities, raw.regions).orderBy("region_auth_id"), path)
 
 
 def build_dim_road(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

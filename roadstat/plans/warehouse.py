@@ -151,7 +151,9 @@ def write_dimensions(raw: RawTables, target: str, rule: str = "interval") -> War
     """
     spark = raw.spark
     typed = type_counts(raw.counts)
-    write_table(D.dim_regions(raw.authorities, raw.regions, check=True), f"{target}/dim_regions")
+    # Stored in authority order for people browsing it; no reader relies on it.
+    geography = D.dim_regions(raw.authorities, raw.regions, check=True).orderBy("region_auth_id")
+    write_table(geography, f"{target}/dim_regions")
     regions = bounded_broadcast(read_table(spark, f"{target}/dim_regions"))
     write_table(weather_dimension(raw.weather_lines, regions, rule), f"{target}/dim_weather")
     road, directions, hours = D.member_dimensions(typed)

@@ -19,6 +19,7 @@ NAMES = [
     "count_point_consistency",
     "reconcile_fact_totals",
     "weather_parse_failures_summary",
+    "count_freshness_by_authority",
 ]
 
 
