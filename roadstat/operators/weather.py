@@ -171,21 +171,33 @@ def attach_weather(counts: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
-def match_end_hour(counts: DataFrame, periods: DataFrame) -> DataFrame:
-    """The original rule: pair each count with every report from any
-    authority whose ``to_date`` has the count's date and hour of day."""
-    keyed = periods.select(
+def end_hour_weights(periods: DataFrame) -> DataFrame:
+    """Original-rule periods as (date, hour of to_date, weather_id, weight).
+
+    ``weight`` is the number of reports carrying that weather_id whose
+    ``to_date`` falls in that date and hour: under the original rule a count
+    is repeated once per such report."""
+    return periods.groupBy(
         F.col("to_date").cast("date").alias("_w_date"),
         F.hour("to_date").alias("_w_hour"),
         "weather_id",
-        F.col("condition").alias("condition"),
-    )
-    c = counts.withColumn("_c_date", F.col("count_ts").cast("date")).withColumn(
-        "_c_hour", F.hour("count_ts")
-    )
+    ).agg(F.count(F.lit(1)).alias("_weight"))
+
+
+def match_end_hour(counts: DataFrame, periods: DataFrame, measures: list[str]) -> DataFrame:
+    """The original rule: pair each count with every report from any
+    authority whose ``to_date`` has the count's date and hour of day.
+
+    ``counts`` should already be summed per fact key, so the join emits one
+    row per fact row; a key matching k reports with one weather_id carries
+    its sums k times (``measures`` are multiplied by the weight), and a key
+    with no report is kept once with a null weather_id."""
+    weights = end_hour_weights(periods)
+    c = counts.withColumn("_c_date", F.col("count_ts").cast("date")).withColumn("_c_hour", F.hour("count_ts"))
     joined = c.join(
-        keyed,
-        on=(c["_c_date"] == keyed["_w_date"]) & (c["_c_hour"] == keyed["_w_hour"]),
-        how="left",
+        weights, on=(c["_c_date"] == weights["_w_date"]) & (c["_c_hour"] == weights["_w_hour"]), how="left"
+    )
+    weight = F.coalesce(F.col("_weight"), F.lit(1))
+    return joined.withColumns({m: F.col(m) * weight for m in measures}).drop(
+        "_c_date", "_c_hour", "_w_date", "_w_hour", "_weight"
     )
-    return joined.drop("_c_date", "_c_hour", "_w_date", "_w_hour")

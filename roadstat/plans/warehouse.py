@@ -95,19 +95,16 @@ def fact_table(
         "direction_of_travel",
         *[src for _, src in FACT_MEASURES],
     )
+    keys = ["region_auth_id", "count_date", "timestamp_id", "road_category", "road_type", "direction_of_travel"]
+    sums = [F.sum(src).alias(name) for name, src in FACT_MEASURES]
     if rule == "interval":
         matched = WX.attach_weather(rows, dim_weather)
+        summed = matched.groupBy(*keys, "weather_id").agg(*sums)
     else:
-        matched = WX.match_end_hour(rows, dim_weather)
-    summed = matched.groupBy(
-        "region_auth_id",
-        "count_date",
-        "weather_id",
-        "timestamp_id",
-        "road_category",
-        "road_type",
-        "direction_of_travel",
-    ).agg(*[F.sum(src).alias(name) for name, src in FACT_MEASURES])
+        # Sum per key first; the original rule then repeats whole keys, never
+        # individual rows, so the join emits exactly the fact's rows.
+        per_key = rows.groupBy(*keys, "count_ts").agg(*sums)
+        summed = WX.match_end_hour(per_key, dim_weather, [name for name, _ in FACT_MEASURES]).drop("count_ts")
     road = dim_road.select(
         F.col("road_category").alias("_cat"), F.col("road_type").alias("_type"), "road_id"
     )
