@@ -375,7 +375,7 @@ def count_gaps_by_point(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB, raw tables as views) for the analyses above.
-_CURRENT = with_ctes(TYPED_COUNTS_CTE, CURRENT_COUNTS_CTE, DIM_REGIONS_CTE) + """,
+CURRENT_COUNTS_WITH = with_ctes(TYPED_COUNTS_CTE, CURRENT_COUNTS_CTE, DIM_REGIONS_CTE) + """,
 current_known AS (
   SELECT c.*, d.region_auth_id, d.region_name, d.local_authority_name
   FROM current_counts c JOIN dim_regions d USING (local_authority_ons_code)
@@ -392,28 +392,28 @@ flows AS (
 )
 """
 
-MEAN_DAILY_FLOW_BY_POINT_YEAR_SQL = _CURRENT + "SELECT * FROM flows"
-VEHICLE_KM_BY_REGION_YEAR_SQL = _CURRENT + """
+MEAN_DAILY_FLOW_BY_POINT_YEAR_SQL = CURRENT_COUNTS_WITH + "SELECT * FROM flows"
+VEHICLE_KM_BY_REGION_YEAR_SQL = CURRENT_COUNTS_WITH + """
 SELECT d.region_name, f.year, count(*) AS count_points,
        sum(f.mean_daily_motor_vehicles * p.link_length_km * dayofyear(make_date(f.year, 12, 31))) AS vehicle_km
 FROM flows f JOIN count_points p USING (count_point_id)
 JOIN dim_regions d ON p.local_authority_ons_code = d.local_authority_ons_code
 WHERE p.link_length_km IS NOT NULL GROUP BY ALL"""
-HOURLY_PROFILE_BY_ROAD_CATEGORY_SQL = _CURRENT + """
+HOURLY_PROFILE_BY_ROAD_CATEGORY_SQL = CURRENT_COUNTS_WITH + """
 SELECT road_category, hour, count(*) AS rows, avg(all_motor_vehicles) AS mean_motor_vehicles
 FROM current_counts WHERE all_motor_vehicles IS NOT NULL GROUP BY ALL"""
-WEEKDAY_WEEKEND_PROFILE_SQL = _CURRENT + """
+WEEKDAY_WEEKEND_PROFILE_SQL = CURRENT_COUNTS_WITH + """
 SELECT road_category, CASE WHEN isodow(count_date) >= 6 THEN 'weekend' ELSE 'weekday' END AS day_type, hour,
        count(*) AS rows, avg(all_motor_vehicles) AS mean_motor_vehicles
 FROM current_counts WHERE all_motor_vehicles IS NOT NULL GROUP BY ALL"""
-PEAK_HOUR_BY_AUTHORITY_SQL = _CURRENT + """
+PEAK_HOUR_BY_AUTHORITY_SQL = CURRENT_COUNTS_WITH + """
 SELECT local_authority_ons_code, peak_hour, peak_total FROM (
   SELECT local_authority_ons_code, hour AS peak_hour, total AS peak_total,
          row_number() OVER (PARTITION BY local_authority_ons_code ORDER BY total DESC, hour ASC) AS rn
   FROM (SELECT local_authority_ons_code, hour, coalesce(sum(all_motor_vehicles), 0) AS total
         FROM current_known GROUP BY ALL)
 ) WHERE rn = 1"""
-PEAK_PERIOD_SHARE_SQL = _CURRENT + """
+PEAK_PERIOD_SHARE_SQL = CURRENT_COUNTS_WITH + """
 SELECT *, (am_peak + pm_peak) / day_total AS peak_share FROM (
   SELECT count_point_id, count_date,
          CAST(coalesce(sum(all_motor_vehicles) FILTER (WHERE hour IN (7, 8)), 0) AS BIGINT) AS am_peak,
@@ -421,7 +421,7 @@ SELECT *, (am_peak + pm_peak) / day_total AS peak_share FROM (
          CAST(coalesce(sum(all_motor_vehicles) FILTER (WHERE hour BETWEEN 7 AND 18), 0) AS BIGINT) AS day_total
   FROM current_counts GROUP BY ALL
 ) WHERE day_total > 0"""
-DIRECTIONAL_SPLIT_SQL = _CURRENT + """
+DIRECTIONAL_SPLIT_SQL = CURRENT_COUNTS_WITH + """
 SELECT count_point_id, count_date, hour, total, direction_of_travel AS heavier_direction,
        CASE WHEN total <> 0 THEN all_motor_vehicles / total END AS heavier_share
 FROM (
@@ -431,38 +431,38 @@ FROM (
   FROM current_counts WHERE all_motor_vehicles IS NOT NULL
   WINDOW w AS (PARTITION BY count_point_id, count_date, hour)
 ) WHERE n = 2 AND rn = 1"""
-HGV_SHARE_BY_REGION_MONTH_SQL = _CURRENT + """
+HGV_SHARE_BY_REGION_MONTH_SQL = CURRENT_COUNTS_WITH + """
 SELECT *, CASE WHEN motor_vehicles <> 0 THEN hgvs / motor_vehicles END AS hgv_share FROM (
   SELECT region_name, year(count_date) AS year, month(count_date) AS month,
          CAST(sum(all_hgvs) AS BIGINT) AS hgvs, CAST(sum(all_motor_vehicles) AS BIGINT) AS motor_vehicles
   FROM current_known WHERE all_hgvs IS NOT NULL AND all_motor_vehicles IS NOT NULL GROUP BY ALL)"""
-BUS_SHARE_BY_ROAD_TYPE_SQL = _CURRENT + """
+BUS_SHARE_BY_ROAD_TYPE_SQL = CURRENT_COUNTS_WITH + """
 SELECT *, CASE WHEN motor_vehicles <> 0 THEN buses / motor_vehicles END AS bus_share FROM (
   SELECT road_type, year(count_date) AS year,
          CAST(sum(buses_and_coaches) AS BIGINT) AS buses, CAST(sum(all_motor_vehicles) AS BIGINT) AS motor_vehicles
   FROM current_counts WHERE buses_and_coaches IS NOT NULL AND all_motor_vehicles IS NOT NULL GROUP BY ALL)"""
-PEDAL_CYCLE_TREND_BY_REGION_YEAR_SQL = _CURRENT + """
+PEDAL_CYCLE_TREND_BY_REGION_YEAR_SQL = CURRENT_COUNTS_WITH + """
 SELECT *, pedal_cycles / rows AS mean_per_hour FROM (
   SELECT region_name, year(count_date) AS year, count(*) AS rows, CAST(sum(pedal_cycles) AS BIGINT) AS pedal_cycles
   FROM current_known WHERE pedal_cycles IS NOT NULL GROUP BY ALL)"""
-TOP_COUNT_POINTS_BY_REGION_SQL = _CURRENT + """
+TOP_COUNT_POINTS_BY_REGION_SQL = CURRENT_COUNTS_WITH + """
 SELECT region_name, CAST(rank AS INTEGER) AS rank, count_point_id, total FROM (
   SELECT *, row_number() OVER (PARTITION BY region_name ORDER BY total DESC, count_point_id ASC) AS rank
   FROM (SELECT region_name, count_point_id, CAST(coalesce(sum(all_motor_vehicles), 0) AS BIGINT) AS total
         FROM current_known GROUP BY ALL)
 ) WHERE rank <= 10"""
-BUSIEST_ROADS_BY_REGION_SQL = _CURRENT + """
+BUSIEST_ROADS_BY_REGION_SQL = CURRENT_COUNTS_WITH + """
 SELECT region_name, CAST(rank AS INTEGER) AS rank, road_name, total FROM (
   SELECT *, row_number() OVER (PARTITION BY region_name ORDER BY total DESC NULLS LAST, road_name ASC) AS rank
   FROM (SELECT region_name, road_name, CAST(sum(all_motor_vehicles) AS BIGINT) AS total
         FROM current_known GROUP BY ALL)
 ) WHERE rank <= 5"""
-AUTHORITY_RANK_WITHIN_REGION_SQL = _CURRENT + """
+AUTHORITY_RANK_WITHIN_REGION_SQL = CURRENT_COUNTS_WITH + """
 SELECT *, CAST(dense_rank() OVER (PARTITION BY region_name, year ORDER BY hgvs DESC) AS INTEGER) AS hgv_rank FROM (
   SELECT region_name, year(count_date) AS year, region_auth_id, local_authority_name,
          CAST(coalesce(sum(all_hgvs), 0) AS BIGINT) AS hgvs
   FROM current_known GROUP BY ALL)"""
-YEAR_OVER_YEAR_GROWTH_BY_REGION_SQL = _CURRENT + """
+YEAR_OVER_YEAR_GROWTH_BY_REGION_SQL = CURRENT_COUNTS_WITH + """
 SELECT a.region_name, a.year, a.rows, a.mean_per_hour, b.mean_per_hour AS prev_mean_per_hour,
        CASE WHEN b.mean_per_hour <> 0 THEN a.mean_per_hour / b.mean_per_hour - 1 END AS growth
 FROM (SELECT region_name, year(count_date) AS year, count(*) AS rows, avg(all_motor_vehicles) AS mean_per_hour
@@ -470,37 +470,37 @@ FROM (SELECT region_name, year(count_date) AS year, count(*) AS rows, avg(all_mo
 LEFT JOIN (SELECT region_name, year(count_date) AS year, avg(all_motor_vehicles) AS mean_per_hour
       FROM current_known WHERE all_motor_vehicles IS NOT NULL GROUP BY ALL) b
   ON a.region_name = b.region_name AND b.year = a.year - 1"""
-MONTH_OVER_MONTH_CHANGE_BY_REGION_SQL = _CURRENT + """,
+MONTH_OVER_MONTH_CHANGE_BY_REGION_SQL = CURRENT_COUNTS_WITH + """,
 m AS (SELECT region_name, year(count_date) AS year, month(count_date) AS month, count(*) AS rows,
              avg(all_motor_vehicles) AS mean_per_hour
       FROM current_known WHERE all_motor_vehicles IS NOT NULL GROUP BY ALL)
 SELECT a.region_name, a.year, a.month, a.rows, a.mean_per_hour, b.mean_per_hour AS prev_mean_per_hour,
        a.mean_per_hour - b.mean_per_hour AS change
 FROM m a LEFT JOIN m b ON a.region_name = b.region_name AND b.year * 12 + b.month = a.year * 12 + a.month - 1"""
-ROLLING_7DAY_VEHICLES_BY_AUTHORITY_SQL = _CURRENT + """,
+ROLLING_7DAY_VEHICLES_BY_AUTHORITY_SQL = CURRENT_COUNTS_WITH + """,
 d AS (SELECT local_authority_ons_code, count_date, sum(all_motor_vehicles) AS s FROM current_known GROUP BY ALL)
 SELECT a.local_authority_ons_code, a.count_date, CAST(sum(b.s) AS BIGINT) AS vehicles_7d, count(*) AS count_days_7d
 FROM d a JOIN d b ON a.local_authority_ons_code = b.local_authority_ons_code
  AND b.count_date BETWEEN a.count_date - 6 AND a.count_date
 GROUP BY a.local_authority_ons_code, a.count_date"""
-CUMULATIVE_VEHICLES_YEAR_TO_DATE_SQL = _CURRENT + """
+CUMULATIVE_VEHICLES_YEAR_TO_DATE_SQL = CURRENT_COUNTS_WITH + """
 SELECT region_name, count_date, day_total,
        CAST(sum(day_total) OVER (PARTITION BY region_name, year(count_date) ORDER BY count_date) AS BIGINT) AS ytd_total
 FROM (SELECT region_name, count_date, CAST(coalesce(sum(all_motor_vehicles), 0) AS BIGINT) AS day_total
       FROM current_known GROUP BY ALL)"""
-SEASONALITY_INDEX_BY_MONTH_SQL = _CURRENT + """
+SEASONALITY_INDEX_BY_MONTH_SQL = CURRENT_COUNTS_WITH + """
 SELECT region_name, month, rows, s / rows AS mean_per_hour,
        CASE WHEN sum(s) OVER r / sum(rows) OVER r <> 0 THEN (s / rows) / (sum(s) OVER r / sum(rows) OVER r) END AS index
 FROM (SELECT region_name, month(count_date) AS month, count(*) AS rows, sum(all_motor_vehicles) AS s
       FROM current_known WHERE all_motor_vehicles IS NOT NULL GROUP BY ALL)
 WINDOW r AS (PARTITION BY region_name)"""
-FLOW_PERCENTILES_BY_ROAD_CATEGORY_SQL = _CURRENT + """
+FLOW_PERCENTILES_BY_ROAD_CATEGORY_SQL = CURRENT_COUNTS_WITH + """
 SELECT road_category, count(*) AS n,
        list_sort(list(all_motor_vehicles))[CAST(ceil(count(*) * 50 / 100) AS BIGINT)] AS p50,
        list_sort(list(all_motor_vehicles))[CAST(ceil(count(*) * 90 / 100) AS BIGINT)] AS p90,
        list_sort(list(all_motor_vehicles))[CAST(ceil(count(*) * 99 / 100) AS BIGINT)] AS p99
 FROM current_counts WHERE all_motor_vehicles IS NOT NULL GROUP BY road_category"""
-IMPUTE_MISSING_CLASS_COUNTS_SQL = _CURRENT + """,
+IMPUTE_MISSING_CLASS_COUNTS_SQL = CURRENT_COUNTS_WITH + """,
 s AS (SELECT count_point_id, hour, direction_of_travel,
         sum(pedal_cycles) AS s1, count(pedal_cycles) AS c1, sum(two_wheeled_motor_vehicles) AS s2, count(two_wheeled_motor_vehicles) AS c2,
         sum(cars_and_taxis) AS s3, count(cars_and_taxis) AS c3, sum(buses_and_coaches) AS s4, count(buses_and_coaches) AS c4,
@@ -517,7 +517,7 @@ SELECT c.count_point_id, c.count_date, c.hour, c.direction_of_travel,
      + (c.cars_and_taxis IS NULL AND c3 > 0)::INT + (c.buses_and_coaches IS NULL AND c4 > 0)::INT
      + (c.lgvs IS NULL AND c5 > 0)::INT + (c.all_hgvs IS NULL AND c6 > 0)::INT AS INTEGER) AS imputed
 FROM current_counts c JOIN s USING (count_point_id, hour, direction_of_travel)"""
-OUTLIER_COUNTS_SQL = _CURRENT + """,
+OUTLIER_COUNTS_SQL = CURRENT_COUNTS_WITH + """,
 s AS (SELECT count_point_id, hour, direction_of_travel, count(*) AS n,
              avg(all_motor_vehicles) AS group_mean, stddev_pop(all_motor_vehicles) AS group_sd
       FROM current_counts WHERE all_motor_vehicles IS NOT NULL GROUP BY ALL)
@@ -526,7 +526,7 @@ SELECT c.count_point_id, c.count_date, c.hour, c.direction_of_travel, c.all_moto
 FROM current_counts c JOIN s USING (count_point_id, hour, direction_of_travel)
 WHERE c.all_motor_vehicles IS NOT NULL AND s.n >= 5 AND s.group_sd > 0
   AND abs(c.all_motor_vehicles - s.group_mean) > 4 * s.group_sd"""
-COUNT_GAPS_BY_POINT_SQL = _CURRENT + """
+COUNT_GAPS_BY_POINT_SQL = CURRENT_COUNTS_WITH + """
 SELECT * FROM (
   SELECT count_point_id, count_date, direction_of_travel,
          list_filter(range(7, 19), lambda x: NOT list_contains(list(hour), x)) AS missing_hours,

@@ -8,7 +8,6 @@ in the shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadstat.config import scratch_path
 from roadstat.jobs.sql_common import (
