@@ -90,11 +90,22 @@ def valid_time(time: Column) -> Column:
 
 def report_timestamp(date: Column, time: Column) -> Column:
     """Strict ``dd/MM/yyyy`` plus strict ``HH:mm`` as a zone-free timestamp;
-    null if either is malformed or the date does not exist."""
-    return F.when(
-        date.rlike(STRICT_DATE_PATTERN) & time.rlike(STRICT_TIME_PATTERN),
-        _strict_timestamp(date, time.substr(1, 2).cast("int"), time.substr(4, 2).cast("int")),
-    )
+    null if either is malformed or the date does not exist.
+
+    The two texts are bound once, as the element of a one-item array, and the
+    checks read the bound values.  A filter on the result that the optimizer
+    pushes below the parsing projection then evaluates each field's regular
+    expression once instead of once per reference."""
+
+    def stamp(pair: Column) -> Column:
+        d, t = pair["d"], pair["t"]
+        return F.when(
+            d.rlike(STRICT_DATE_PATTERN) & t.rlike(STRICT_TIME_PATTERN),
+            _strict_timestamp(d, t.substr(1, 2).cast("int"), t.substr(4, 2).cast("int")),
+        )
+
+    bound = F.array(F.struct(date.alias("d"), time.alias("t")))
+    return F.transform(bound, stamp)[0]
 
 
 def is_blank(text: Column) -> Column:

@@ -41,7 +41,9 @@ def add_neighbours(
     """
     keys = list(keys)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    staged = df.withColumn(_BUCKET, bucket)
+    # The rows feed two branches (in-bucket neighbours and bucket edges);
+    # materialising them once keeps the work upstream from running twice.
+    staged = df.withColumn(_BUCKET, bucket).checkpoint(eager=True)
     inner = Window.partitionBy(*keys, _BUCKET).orderBy(*order_cols)
     row = F.struct(*[F.col(c) for c in carry])
     staged = staged.withColumn("_prev", F.lag(row).over(inner)).withColumn(

@@ -157,7 +157,10 @@ def attach_weather(counts: DataFrame, periods: DataFrame) -> DataFrame:
     are contiguous and disjoint, so at most one matches and every count row is
     kept exactly once.
     """
-    by_day = periods_by_day(periods)
+    # The exploded periods grow with the weather data and their size is only
+    # known after the explode, so they are never broadcast: a shuffle on
+    # (authority, day) joins them, and the fact's aggregation reuses it.
+    by_day = periods_by_day(periods).hint("shuffle_merge")
     c, p = counts.alias("c"), by_day.alias("p")
     ts = F.col("c.count_ts")
     condition = (

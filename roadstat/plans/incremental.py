@@ -61,7 +61,7 @@ def merge_current_counts(incoming: DataFrame, path: str) -> None:
         stored = _in_months(read_table(spark, path), months).select(*CURRENT_COUNT_COLUMNS, "month_key")
         rows = stored.unionByName(rows)
     merged = latest_counts(rows).withColumn("month_key", C.month_key(F.col("count_date")))
-    overwrite_partitions(merged.checkpoint(eager=True), path, ["month_key"])
+    overwrite_partitions(merged.checkpoint(eager=True), path, ["month_key"], spread=["count_point_id", "count_date"])
 
 
 def read_current_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -109,7 +109,7 @@ def load_new_files(raw: RawTables, target: str, max_files: int | None = None) ->
     if table_exists(spark, staged_path):
         kept = _in_months(read_table(spark, staged_path), touched).where(~F.col("source_file").isin(new_files))
         new_rows = kept.unionByName(new_rows.select(*kept.columns))
-    overwrite_partitions(new_rows.checkpoint(eager=True), staged_path, ["month_key"])
+    overwrite_partitions(new_rows.checkpoint(eager=True), staged_path, ["month_key"], spread=["source_file", "count_point_id"])
     staged = read_table(spark, staged_path)
     loaded = (read_table(spark, ledger_path).select("source_file") if table_exists(spark, ledger_path) else None)
     all_files = spark.createDataFrame([(f,) for f in new_files], "source_file string")
@@ -150,7 +150,7 @@ def load_new_files(raw: RawTables, target: str, max_files: int | None = None) ->
         bounded_broadcast(road),
         bounded_broadcast(dirs),
     )
-    overwrite_partitions(fact, f"{target}/fact", ["month_key"])
+    overwrite_partitions(fact, f"{target}/fact", ["month_key"], spread=P.FACT_SPREAD)
 
     # 4. Store the dimensions, then record the files as loaded.
     write_table(D.dim_regions(raw.authorities, raw.regions, check=False), f"{target}/dim_regions")

@@ -35,6 +35,8 @@ from roadstat.sources.raw import RawTables
 from roadstat.sources.store import read_table, write_table
 
 WEATHER_RULES = ("interval", "end_hour")
+# Columns that split one month of the stored fact over several write tasks.
+FACT_SPREAD = ["region_auth_id", "timestamp_id"]
 
 
 @dataclass
@@ -180,7 +182,7 @@ def rebuild_warehouse(raw: RawTables, target: str, rule: str = "interval") -> Da
     fact = fact_table(
         accepted_known_counts(typed, dims.dim_regions), dims.dim_weather, dims.dim_road, dims.dim_directions, rule
     )
-    write_table(fact, f"{target}/fact", partition_by=["month_key"])
+    write_table(fact, f"{target}/fact", partition_by=["month_key"], spread=FACT_SPREAD)
     return table_row_counts(load_warehouse(raw.spark, target))
 
 

@@ -12,21 +12,42 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
+def clustered(df: DataFrame, partition_by: list[str], spread: list[str] | None = None) -> DataFrame:
+    """Rows range-partitioned by the table's partition columns, then ``spread``.
+
+    Each write task then holds a few neighbouring partitions, so a table
+    partitioned by month gets a few files per month instead of one file per
+    month from every task; the ``spread`` columns let a month holding most
+    rows still be split over several tasks."""
+    return df.repartitionByRange(*partition_by, *(spread or []))
+
+
+def write_table(
+    df: DataFrame,
+    path: str,
+    partition_by: list[str] | None = None,
+    fmt: str = "parquet",
+    spread: list[str] | None = None,
+) -> None:
     """Replace the whole table at ``path`` with ``df``.
 
     The overwrite is static whatever the session's partition overwrite mode,
     so partitions that ``df`` lacks are removed too."""
+    if partition_by:
+        df = clustered(df, partition_by, spread)
     writer = df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
+def overwrite_partitions(
+    df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", spread: list[str] | None = None
+) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for."""
     (
-        df.write.format(fmt)
+        clustered(df, partition_by, spread)
+        .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
