@@ -36,4 +36,19 @@ def latest_counts(accepted_rows: DataFrame) -> DataFrame:
 
 
 def current_from_typed(typed: DataFrame) -> DataFrame:
-    return latest_counts(typed.where(F.col("reject_reason").isNull()))
+    """Current counts from typed rows, rejected rows included in the input.
+
+    An accepted flag leads the winner's ordering, so a key's accepted rows
+    always beat its rejected ones, and keys with only rejected rows are
+    dropped after the aggregation.  Filtering an aggregate's result keeps
+    the optimizer from copying the typing expressions into a filter below
+    the projection, so each row is typed once."""
+    values = WINNER_ORDER + _value_columns()
+    accepted = F.col("reject_reason").isNull().alias("_accepted")
+    winner = F.max(F.struct(accepted, *[F.col(c) for c in values])).alias("winner")
+    return (
+        typed.groupBy(*COUNT_KEY)
+        .agg(winner)
+        .where(F.col("winner._accepted"))
+        .select(*[F.col(c) if c in COUNT_KEY else F.col(f"winner.{c}").alias(c) for c in CURRENT_COUNT_COLUMNS])
+    )
