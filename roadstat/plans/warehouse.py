@@ -57,15 +57,19 @@ def _check_rule(rule: str) -> None:
         raise ValueError(f"weather rule must be one of {WEATHER_RULES}, not {rule!r}")
 
 
+def known_counts(typed: DataFrame, dim_regions: DataFrame) -> DataFrame:
+    """Typed count rows of known authorities, accepted or not, with their
+    region_auth_id and hour key."""
+    regions = dim_regions.select(AUTHORITY, "region_auth_id")
+    return typed.join(regions, on=AUTHORITY, how="inner").withColumn(
+        "timestamp_id", C.hour_key(F.col("count_date"), F.col("hour"))
+    )
+
+
 def accepted_known_counts(typed: DataFrame, dim_regions: DataFrame) -> DataFrame:
     """Accepted count rows of known authorities, with their region_auth_id
     and hour key."""
-    regions = dim_regions.select(AUTHORITY, "region_auth_id")
-    return (
-        accepted(typed)
-        .join(regions, on=AUTHORITY, how="inner")
-        .withColumn("timestamp_id", C.hour_key(F.col("count_date"), F.col("hour")))
-    )
+    return accepted(known_counts(typed, dim_regions))
 
 
 def weather_dimension(lines: DataFrame, dim_regions: DataFrame, rule: str = "interval") -> DataFrame:
@@ -83,11 +87,17 @@ def fact_table(
 ) -> DataFrame:
     """Sum the eight measures per (authority, road, weather, direction, hour).
 
-    ``counts`` are accepted rows of known authorities as given by
-    ``accepted_known_counts``.
+    ``counts`` are rows of known authorities from ``known_counts`` (with
+    ``reject_reason``) or ``accepted_known_counts``.  Every reject reason is a
+    null in a grouping key (hour key, category or direction), so a group never
+    mixes accepted and rejected rows; groups without accepted rows are dropped
+    after aggregating.  Filtering the aggregate, rather than the typed rows,
+    keeps the optimizer from evaluating the typing expressions twice.
     """
     _check_rule(rule)
-    rows = counts.select(
+    reason = F.col("reject_reason") if "reject_reason" in counts.columns else F.lit(None).cast("string")
+    rows = counts.withColumn("_accepted", F.when(reason.isNull(), 1)).select(
+        "_accepted",
         "region_auth_id",
         "count_date",
         "count_ts",
@@ -98,14 +108,14 @@ def fact_table(
         *[src for _, src in FACT_MEASURES],
     )
     keys = ["region_auth_id", "count_date", "timestamp_id", "road_category", "road_type", "direction_of_travel"]
-    sums = [F.sum(src).alias(name) for name, src in FACT_MEASURES]
+    sums = [F.sum(src).alias(name) for name, src in FACT_MEASURES] + [F.count("_accepted").alias("_accepted")]
     if rule == "interval":
         matched = WX.attach_weather(rows, dim_weather)
-        summed = matched.groupBy(*keys, "weather_id").agg(*sums)
+        summed = matched.groupBy(*keys, "weather_id").agg(*sums).where(F.col("_accepted") > 0)
     else:
         # Sum per key first; the original rule then repeats whole keys, never
         # individual rows, so the join emits exactly the fact's rows.
-        per_key = rows.groupBy(*keys, "count_ts").agg(*sums)
+        per_key = rows.groupBy(*keys, "count_ts").agg(*sums).where(F.col("_accepted") > 0)
         summed = WX.match_end_hour(per_key, dim_weather, [name for name, _ in FACT_MEASURES]).drop("count_ts")
     road = dim_road.select(
         F.col("road_category").alias("_cat"), F.col("road_type").alias("_type"), "road_id"
@@ -130,7 +140,7 @@ def build_warehouse(raw: RawTables, rule: str = "interval", check_lookups: bool
     regions = bounded_broadcast(D.dim_regions(raw.authorities, raw.regions, check=check_lookups))
     weather = weather_dimension(raw.weather_lines, regions, rule)
     road, directions, hours = D.member_dimensions(typed)
-    fact = fact_table(accepted_known_counts(typed, regions), weather, road, directions, rule)
+    fact = fact_table(known_counts(typed, regions), weather, road, directions, rule)
     return Warehouse(regions, weather, road, directions, hours, fact)
 
 
@@ -179,9 +189,7 @@ def rebuild_warehouse(raw: RawTables, target: str, rule: str = "interval") -> Da
     """
     dims = write_dimensions(raw, target, rule)
     typed = type_counts(raw.counts)
-    fact = fact_table(
-        accepted_known_counts(typed, dims.dim_regions), dims.dim_weather, dims.dim_road, dims.dim_directions, rule
-    )
+    fact = fact_table(known_counts(typed, dims.dim_regions), dims.dim_weather, dims.dim_road, dims.dim_directions, rule)
     write_table(fact, f"{target}/fact", partition_by=["month_key"], spread=FACT_SPREAD)
     return table_row_counts(load_warehouse(raw.spark, target))
 
