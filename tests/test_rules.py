@@ -15,6 +15,7 @@ from roadstat.plans import reports as R
 from roadstat.plans.warehouse import build_warehouse, load_warehouse, rebuild_warehouse
 from roadstat.schemas import RAW_COUNTS_SCHEMA
 from roadstat.sources.raw import RawTables, read_count_csv
+from tests.conftest import table_folder
 
 LOADED = dt.datetime(2007, 1, 1, 12, 0, 0)
 
@@ -251,3 +252,19 @@ def test_month_parameter_forms_and_empty_month(worked):
 def test_registered_view_holds_the_slice(spark, worked):
     report = R.vehicles_by_direction(build_warehouse(worked), "0")
     assert sorted(map(tuple, spark.table("vehicles_by_direction").collect())) == sorted(map(tuple, report.collect()))
+
+
+def test_fact_ignores_input_layout_and_rebuild_repeats(spark, scratch):
+    source = RawTables(spark, table_folder("odd"))
+    spread = os.path.join(scratch, "spread")
+    # The same rows, shuffled into sixteen files.
+    for name in ("traffic_counts", "weather_reports", "authorities", "regions", "count_points"):
+        source.table(name).repartition(16).write.mode("overwrite").parquet(f"{spread}/{name}.parquet")
+    first = os.path.join(scratch, "first")
+    rebuild_warehouse(source, first).collect()
+    again = rebuild_warehouse(RawTables(spark, spread), os.path.join(scratch, "again")).collect()
+    for table in ("fact", "dim_road", "dim_directions", "dim_weather", "dim_time", "dim_regions"):
+        a = load_warehouse(spark, first).tables()[table]
+        b = load_warehouse(spark, os.path.join(scratch, "again")).tables()[table]
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+    assert {r.table_name for r in again} == {"fact", "dim_road", "dim_directions", "dim_weather", "dim_time", "dim_regions"}
