@@ -15,10 +15,8 @@ the word before it, so many copies of one document weigh no more than one.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,10 +39,15 @@ TRAINING_STEPS = 60
 CACHED_WORDS = 1_000_000
 
 
-def word_features(word: str) -> list[str]:
-    """A lower-cased word as a whole and its beginnings of 3 to 8 letters."""
-    word = word.lower()
-    return [f"{word}$", *(word[:n] for n in range(3, min(len(word), 8) + 1))]
+# Spelling features: the whole word (0) and its beginnings of so many letters.
+FEATURE_LENGTHS = (0, 3, 4, 5, 6, 7, 8)
+
+
+def word_feature(word: str, length: int) -> str | None:
+    """A feature of a lower-cased word; None if the word is too short for it."""
+    if not length:
+        return f"{word}$"
+    return word[:length] if len(word) >= length else None
 
 
 @dataclass
@@ -69,8 +72,8 @@ class _WordScores(dict):
     def __missing__(self, word: str) -> float:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        get = self.weights.get
-        score = self[word] = self.bias + sum(get(f, 0.0) for f in word_features(word))
+        get, lowered = self.weights.get, word.lower()
+        score = self[word] = self.bias + sum(get(word_feature(lowered, n), 0.0) for n in FEATURE_LENGTHS)
         return score
 
 
@@ -135,27 +138,42 @@ def train_tagger(texts: list[str], toxic: list[int], share: float) -> Tagger:
     """Learn from whole texts and their labels; ``share`` is the share of toxic
     documents among all labelled ones."""
     known = dict(zip(texts, toxic))
-    words = [WORD.findall(t) for t in known]
     labels = np.fromiter(known.values(), np.int64, len(known))
-    if not words or labels.min() == labels.max():
+    if not len(labels) or labels.min() == labels.max():
         return Tagger({}, np.zeros(4), None, share)
-    uses: list[Counter] = []
-    for label in (0, 1):
-        pairs = {p for w, y in zip(words, labels) if y == label for p in pairwise(chain([""], map(str.lower, w)))}
-        uses.append(Counter(f for _, word in pairs for f in word_features(word)) + Counter({"": len(pairs)}))
-    clean, bad = uses
+    # Words are kept as numbers: the sample's words take far less room than its texts would as lists.
+    vocabulary: dict[str, int] = {}
+    parts = []
+    for text in known:
+        found = WORD.findall(text.lower())
+        parts.append(np.fromiter((vocabulary.setdefault(w, len(vocabulary)) for w in found), np.int32, len(found)))
+    lengths, ids = np.fromiter(map(len, parts), np.int64, len(parts)), np.concatenate(parts)
+    toxic_text = np.repeat(labels, lengths) == 1
+    pair = np.concatenate(([0], ids[:-1].astype(np.int64))) * len(vocabulary) + ids
+    clean, bad = (
+        np.bincount(np.unique(pair[toxic_text == label]) % len(vocabulary), minlength=len(vocabulary)) for label in (False, True)
+    )
     # In proportion to all word uses, with one clean use added for features clean texts lack.
-    scale = (clean[""] + 1) / (bad[""] + 1)
-    marks = {f for f, n in bad.items() if f and n >= MIN_USES and n * scale >= MIN_RATIO * (clean[f] + 1)}
-
-    vocabulary = {w: k for k, w in enumerate(dict.fromkeys(map(str.lower, chain.from_iterable(words))))}
-    ids = np.fromiter((vocabulary[w.lower()] for w in chain.from_iterable(words)), np.int64)
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    features = {f: k for k, f in enumerate(f for f in dict.fromkeys(chain(clean, bad)) if f and clean[f] + bad[f] >= MIN_USES)}
-    cells = [(k, features[f]) for w, k in vocabulary.items() for f in word_features(w) if f in features]
-    row, column = np.array(cells, np.int64).reshape(-1, 2).T
-    marked = np.fromiter((any(f in marks for f in word_features(w)) for w in vocabulary), bool, len(vocabulary))
-    target = (marked[ids] & (np.repeat(labels, lengths) == 1)).astype(float)
+    scale = (clean.sum() + 1) / (bad.sum() + 1)
+    features: list[str] = []
+    rows, columns = [], []
+    marked = np.zeros(len(vocabulary), bool)
+    for length in FEATURE_LENGTHS:
+        own: dict[str, int] = {}
+        number = np.fromiter(
+            (own.setdefault(f, len(own)) if (f := word_feature(w, length)) else -1 for w in vocabulary), np.int64, len(vocabulary)
+        )
+        words = np.flatnonzero(number >= 0)
+        clean_uses, bad_uses = (np.bincount(number[words], uses[words], len(own)) for uses in (clean, bad))
+        marked[words] |= ((bad_uses >= MIN_USES) & (bad_uses * scale >= MIN_RATIO * (clean_uses + 1)))[number[words]]
+        kept = clean_uses + bad_uses >= MIN_USES
+        column = len(features) + np.cumsum(kept) - 1
+        features += [f for f, k in own.items() if kept[k]]
+        words = words[kept[number[words]]]
+        rows.append(words)
+        columns.append(column[number[words]])
+    row, column = np.concatenate(rows), np.concatenate(columns)
+    target = (marked[ids] & toxic_text).astype(float)
     seen = np.bincount(ids, target, len(vocabulary))
     inner = np.ones(len(ids), bool)
     inner[np.cumsum(lengths)[lengths > 0] - 1] = False
@@ -180,7 +198,7 @@ def train_tagger(texts: list[str], toxic: list[int], share: float) -> Tagger:
     chances, _ = tag_chances(by_word[ids], lengths, moves)
     weight = np.where(labels == 1, share / labels.mean(), (1 - share) / (1 - labels.mean()))
     document = _fit_logistic(_document_features(chances, lengths), labels, weight)
-    weights = {f: float(theta[k]) for f, k in features.items() if abs(theta[k]) > 1e-3}
+    weights = {f: float(w) for f, w in zip(features, theta) if abs(w) > 1e-3}
     return Tagger(weights | {"": float(theta[-1])}, moves, document, share)
 
 
