@@ -100,9 +100,14 @@ def learn_languages(docs: DataFrame, usable: Column | None = None, id_column: st
     rows = docs.where(usable) if usable is not None else docs
     ids = rows.where(F.length(text_column).between(1, SAMPLE_TEXT_CHARS)).select(
         F.col(id_column).alias("id"), F.col(language_column).alias("language")
-    ).where("id is not null and language is not null").distinct()
-    ranked = ids.withColumn("rank", F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")))
-    chosen = F.broadcast(ranked.where(F.col("rank") <= SAMPLE_TEXTS))
+    ).where("id is not null and language is not null").distinct().withColumn("hash", F.xxhash64("id")).withColumn(
+        "part", F.pmod("hash", F.lit(64))
+    )
+    # The first of each part, then the first of these: one language may hold most rows.
+    for part in (["language", "part"], ["language"]):
+        order = Window.partitionBy(*part).orderBy("hash", "id")
+        ids = ids.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE_TEXTS)
+    chosen = F.broadcast(ids.select("id", "language"))
     sample = rows.select(
         F.col(id_column).alias("id"), F.col(language_column).alias("language"), F.col(text_column).alias("text")
     ).where(F.length("text").between(1, SAMPLE_TEXT_CHARS)).join(chosen, ["id", "language"]).distinct().collect()
