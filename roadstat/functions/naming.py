@@ -9,15 +9,17 @@ def pivot_names(values: Iterable[str]) -> list[tuple[str, str]]:
     """Pair each value with a column name that is unique ignoring case.
 
     Values are sorted by code point; a value whose name equals an earlier one
-    ignoring case gets the suffix ``_2``, then ``_3`` and so on, so that the
+    ignoring case gets the first free suffix of ``_2``, ``_3`` and so on, so that the
     columns can be selected and written by case-insensitive engines:
     ``C, E, J, N, S, W, e, n`` names ``C, E, J, N, S, W, e_2, n_2``.
     """
-    seen: dict[str, int] = {}
+    taken: set[str] = set()
     named = []
     for value in sorted(set(values)):
-        folded = value.lower()
-        seen[folded] = seen.get(folded, 0) + 1
-        count = seen[folded]
-        named.append((value, value if count == 1 else f"{value}_{count}"))
+        name, count = value, 1
+        while name.lower() in taken:
+            count += 1
+            name = f"{value}_{count}"
+        taken.add(name.lower())
+        named.append((value, name))
     return named

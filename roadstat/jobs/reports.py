@@ -57,7 +57,7 @@ def motor_trend_by_weather(
 
     Without ``region_name`` the first region by name is reported."""
     wh = _warehouse(spark, source_dir)
-    return R.motor_trend_by_weather(wh, region_name or _default_region(wh), grain)
+    return R.motor_trend_by_weather(wh, _default_region(wh) if region_name is None else region_name, grain)
 
 
 def truck_trend_by_road_type(
@@ -65,7 +65,7 @@ def truck_trend_by_road_type(
 ) -> DataFrame:
     """Heavy goods vehicles per month or day for one region, by road type."""
     wh = _warehouse(spark, source_dir)
-    return R.truck_trend_by_road_type(wh, region_name or _default_region(wh), grain)
+    return R.truck_trend_by_road_type(wh, _default_region(wh) if region_name is None else region_name, grain)
 
 
 def report_series_totals(spark: SparkSession, source_dir: str) -> DataFrame:

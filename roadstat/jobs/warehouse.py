@@ -41,7 +41,9 @@ def ingest_counts(spark: SparkSession, source_dir: str, quarantine: str | None =
 
     Rejected rows are also written, with their reason, to the ``quarantine``
     table (replaced on each run)."""
-    typed = type_counts(RawTables(spark, source_dir).counts)
+    raw = RawTables(spark, source_dir)
+    raw.check_count_headers()
+    typed = type_counts(raw.counts)
     write_table(rejected(typed), _target(spark, quarantine, "quarantine"))
     return typed
 
@@ -136,14 +138,6 @@ def dominant_condition(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def accepted_count_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Accepted typed rows of known authorities (the fact's source rows)."""
-    raw = RawTables(spark, source_dir)
-    return P.accepted_known_counts(type_counts(raw.counts), _regions(raw))
-
-
-
-
 # Reference SQL (DuckDB, raw tables as views) for the jobs above.
 INGEST_COUNTS_SQL = with_ctes(TYPED_COUNTS_CTE) + "\nSELECT * FROM typed_counts"
 PARSE_WEATHER_REPORTS_SQL = (

@@ -24,9 +24,12 @@ def two_regressor_fit(stats: pd.Series) -> tuple[float, float, float]:
     cov = np.array([[stats["v11"], stats["v12"]], [stats["v12"], stats["v22"]]], dtype=float)
     cy = np.array([stats["c1y"], stats["c2y"]], dtype=float)
     my = float(stats["my"])
-    scale = max(np.abs(cov).max(), 1.0)
-    if np.linalg.matrix_rank(cov, tol=scale * 1e-10) == 2:
-        b = np.linalg.solve(cov, cy)
+    # Standardised first: regressors of very different spread are not collinear.
+    spread = np.sqrt(np.maximum(np.diag(cov), 0.0))
+    varies = (spread > 1e-9 * np.maximum(np.abs(m), 1e-300)).all()
+    correlation = cov[0, 1] / (spread[0] * spread[1]) if varies else 1.0
+    if 1.0 - correlation**2 > 1e-10:
+        b = np.linalg.solve([[1.0, correlation], [correlation, 1.0]], cy / spread) / spread
         return float(my - b @ m), float(b[0]), float(b[1])
     # Not unique: least-norm solution of the normal equations with intercept.
     gram = n * np.array(

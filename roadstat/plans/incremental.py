@@ -7,9 +7,10 @@ shared folder before they are written, so the write never reads the files it
 replaces.  The set of touched months is bounded by the calendar (twelve per
 year of data), so it is collected to prune the stored partitions.
 
-``load_new_files`` keeps a ledger of loaded count files.  A run stages the
-typed rows of new files, rewrites the fact months they touch (all months if a
-dimension id had to move), then stores the dimensions and finally records the
+``load_new_files`` keeps a ledger of loaded count files.  A run writes down the
+files it takes, stages their typed rows, rewrites the fact months that they or
+changed weather reports touch (all months if a dimension id had to move or a
+lookup changed), then stores the dimensions and finally records the
 files in the ledger.  A run stopped at any point leaves the files unrecorded,
 so the next run redoes exactly the unfinished work: staging and month writes
 are overwrites, so repeating them neither loses nor doubles a row.
@@ -70,6 +71,7 @@ def read_current_counts(spark: SparkSession, path: str) -> DataFrame:
 
 # Sub-folders of an incrementally loaded warehouse.
 LEDGER = "_loaded_files"
+PENDING = "_pending_files"
 STAGED = "_staged_counts"
 
 
@@ -83,45 +85,77 @@ def _ids_moved(old: DataFrame, new: DataFrame, keys: list[str], id_col: str) ->
     return not renamed.join(new, cond, "inner").where(F.col("_old_id") != F.col(id_col)).isEmpty()
 
 
-def load_new_files(raw: RawTables, target: str, max_files: int | None = None) -> DataFrame:
+def _files_to_load(raw: RawTables, target: str, max_files: int | None) -> DataFrame:
+    """Files of this run, written down before anything else changes.
+
+    Files of a run that stopped come first, whatever ``max_files`` says."""
+    spark = raw.spark
+
+    def unrecorded(files: DataFrame) -> DataFrame:
+        ledger = f"{target}/{LEDGER}"
+        return files.join(read_table(spark, ledger), "source_file", "left_anti") if table_exists(spark, ledger) else files
+
+    pending = f"{target}/{PENDING}"
+    if not table_exists(spark, pending) or unrecorded(read_table(spark, pending)).isEmpty():
+        files = unrecorded(raw.counts.select("source_file").where("source_file is not null").distinct())
+        write_table(files if max_files is None else files.orderBy("source_file").limit(max_files), pending)
+    return unrecorded(read_table(spark, pending)).checkpoint(eager=True)
+
+
+def _differ(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that only one of two tables holds."""
+    new = new.select(*old.columns)
+    return old.exceptAll(new).unionByName(new.exceptAll(old))
+
+
+def _reweathered_months(old: DataFrame, new: DataFrame) -> list[int]:
+    """Months that a changed weather period touches."""
+    first = F.trunc(F.col("from_date").cast("date"), "month")
+    months = F.sequence(first, F.col("to_date").cast("date"), F.expr("interval 1 month"))
+    return _months(_differ(old, new).select(F.explode(months).alias("d")).select(C.month_key(F.col("d")).alias("month_key")))
+
+
+def load_new_files(raw: RawTables, target: str, max_files: int | None = None) -> DataFrame | None:
     """Load count files not yet in the ledger; return the stored fact.
 
     After any sequence of runs, stopped or not, the stored fact equals a full
-    build over exactly the rows of the recorded files.
+    build over exactly the rows of the recorded files, with the weather reports
+    and lookups of the last run.
     """
     spark = raw.spark
-    ledger_path, staged_path = f"{target}/{LEDGER}", f"{target}/{STAGED}"
-    files = raw.counts.select("source_file").distinct()
-    if table_exists(spark, ledger_path):
-        files = files.join(read_table(spark, ledger_path), on="source_file", how="left_anti")
-    new_files = sorted(r["source_file"] for r in files.collect())
-    if max_files is not None:
-        new_files = new_files[:max_files]
-    if not new_files:
-        return read_table(spark, f"{target}/fact") if table_exists(spark, f"{target}/fact") else None
+    ledger_path, staged_path, fact_path = f"{target}/{LEDGER}", f"{target}/{STAGED}", f"{target}/fact"
+    new_files = _files_to_load(raw, target, max_files)
+    has_dims = table_exists(spark, f"{target}/dim_road")
+    regions = bounded_broadcast(D.dim_regions(raw.authorities, raw.regions))
+    weather = P.weather_dimension(raw.weather_lines, regions, "interval").checkpoint(eager=True)
+    moved_lookups, touched = False, []
+    if has_dims:
+        moved_lookups = not _differ(read_table(spark, f"{target}/dim_regions"), regions).isEmpty()
+        touched = _reweathered_months(read_table(spark, f"{target}/dim_weather"), weather)
+    if new_files.isEmpty() and not moved_lookups and not touched:
+        return read_table(spark, fact_path) if table_exists(spark, fact_path) else None
 
     # 1. Stage the typed rows of the new files into their month partitions.
     #    Rows an earlier, stopped run staged for the same files are replaced.
-    new_rows = type_counts(raw.counts.where(F.col("source_file").isin(new_files))).withColumn(
-        "month_key", C.month_key(F.col("count_date"))
-    )
-    touched = _months(new_rows)
-    if table_exists(spark, staged_path):
-        kept = _in_months(read_table(spark, staged_path), touched).where(~F.col("source_file").isin(new_files))
-        new_rows = kept.unionByName(new_rows.select(*kept.columns))
-    overwrite_partitions(new_rows.checkpoint(eager=True), staged_path, ["month_key"], spread=["source_file", "count_point_id"])
+    files = bounded_broadcast(new_files)
+    if not new_files.isEmpty():
+        new_rows = type_counts(raw.counts.join(files, "source_file", "left_semi")).withColumn(
+            "month_key", C.month_key(F.col("count_date"))
+        )
+        new_months = _months(new_rows)
+        touched = list({*touched, *new_months})
+        if table_exists(spark, staged_path):
+            kept = _in_months(read_table(spark, staged_path), new_months).join(files, "source_file", "left_anti")
+            new_rows = kept.unionByName(new_rows.select(*kept.columns))
+        overwrite_partitions(new_rows.checkpoint(eager=True), staged_path, ["month_key"], spread=["source_file", "count_point_id"])
     staged = read_table(spark, staged_path)
-    loaded = (read_table(spark, ledger_path).select("source_file") if table_exists(spark, ledger_path) else None)
-    all_files = spark.createDataFrame([(f,) for f in new_files], "source_file string")
-    if loaded is not None:
-        all_files = all_files.unionByName(loaded)
+    all_files = new_files
+    if table_exists(spark, ledger_path):
+        all_files = all_files.unionByName(read_table(spark, ledger_path).select("source_file"))
     current_rows = staged.join(bounded_broadcast(all_files), on="source_file", how="left_semi")
-    new_staged = staged.where(F.col("source_file").isin(new_files))
+    new_staged = staged.join(files, "source_file", "left_semi")
 
     # 2. Dimensions over the loaded rows: stored members plus the new ones.
-    regions = bounded_broadcast(D.dim_regions(raw.authorities, raw.regions))
-    weather = P.weather_dimension(raw.weather_lines, regions, "interval")
-    has_dims = table_exists(spark, f"{target}/dim_road")
     if has_dims:
         old_road = read_table(spark, f"{target}/dim_road")
         old_dirs = read_table(spark, f"{target}/dim_directions")
@@ -142,15 +176,20 @@ def load_new_files(raw: RawTables, target: str, max_files: int | None = None) ->
         or _ids_moved(old_dirs, dirs, ["direction_of_travel"], "direction_id")
     )
 
-    # 3. Rewrite the fact months the new rows touch, or every month if ids moved.
-    scope = current_rows if (moved or not has_dims) else _in_months(current_rows, touched)
+    # 3. Rewrite the fact months that new rows or changed weather touch, or all
+    #    of them if ids or lookups changed.
+    everything = moved or moved_lookups or not has_dims
+    scope = current_rows if everything else _in_months(current_rows, touched)
     fact = P.fact_table(
         P.accepted_known_counts(scope.drop("month_key"), regions),
         weather,
         bounded_broadcast(road),
         bounded_broadcast(dirs),
     )
-    overwrite_partitions(fact, f"{target}/fact", ["month_key"], spread=P.FACT_SPREAD)
+    if everything:
+        write_table(fact, fact_path, partition_by=["month_key"], spread=P.FACT_SPREAD)
+    else:
+        overwrite_partitions(fact, fact_path, ["month_key"], spread=P.FACT_SPREAD)
 
     # 4. Store the dimensions, then record the files as loaded.
     write_table(D.dim_regions(raw.authorities, raw.regions, check=False), f"{target}/dim_regions")
@@ -158,5 +197,5 @@ def load_new_files(raw: RawTables, target: str, max_files: int | None = None) ->
     write_table(road, f"{target}/dim_road")
     write_table(dirs, f"{target}/dim_directions")
     write_table(times, f"{target}/dim_time")
-    append_rows(spark.createDataFrame([(f,) for f in new_files], "source_file string"), ledger_path)
-    return read_table(spark, f"{target}/fact")
+    append_rows(new_files, ledger_path)
+    return read_table(spark, fact_path)

@@ -91,7 +91,7 @@ def fact_table(
     ``reject_reason``) or ``accepted_known_counts``.  Every reject reason is a
     null in a grouping key (hour key, category or direction), so a group never
     mixes accepted and rejected rows; groups without accepted rows are dropped
-    after aggregating.  Filtering the aggregate, rather than the typed rows,
+    after aggregating.  A sum that does not fit a bigint is null.  Filtering the aggregate, rather than the typed rows,
     keeps the optimizer from evaluating the typing expressions twice.
     """
     _check_rule(rule)
@@ -108,7 +108,7 @@ def fact_table(
         *[src for _, src in FACT_MEASURES],
     )
     keys = ["region_auth_id", "count_date", "timestamp_id", "road_category", "road_type", "direction_of_travel"]
-    sums = [F.sum(src).alias(name) for name, src in FACT_MEASURES] + [F.count("_accepted").alias("_accepted")]
+    sums = [F.try_sum(src).alias(name) for name, src in FACT_MEASURES] + [F.count("_accepted").alias("_accepted")]
     if rule == "interval":
         matched = WX.attach_weather(rows, dim_weather)
         summed = matched.groupBy(*keys, "weather_id").agg(*sums).where(F.col("_accepted") > 0)
@@ -129,7 +129,7 @@ def fact_table(
     return keyed.select(
         *FACT_COLUMNS[:5],
         *[name for name, _ in FACT_MEASURES],
-        (F.col("sum_all_motor_vehicles") + F.col("sum_pedal_cycles")).alias("sum_all_vehicles"),
+        F.try_add("sum_all_motor_vehicles", "sum_pedal_cycles").alias("sum_all_vehicles"),
         C.month_key(F.col("count_date")).alias("month_key"),
     ).select(*FACT_COLUMNS)
 
@@ -140,6 +140,7 @@ def build_warehouse(raw: RawTables, rule: str = "interval", check_lookups: bool
     regions = bounded_broadcast(D.dim_regions(raw.authorities, raw.regions, check=check_lookups))
     weather = weather_dimension(raw.weather_lines, regions, rule)
     road, directions, hours = D.member_dimensions(typed)
+    road, directions = bounded_broadcast(road), bounded_broadcast(directions)
     fact = fact_table(known_counts(typed, regions), weather, road, directions, rule)
     return Warehouse(regions, weather, road, directions, hours, fact)
 

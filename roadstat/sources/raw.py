@@ -29,6 +29,12 @@ class RawTables:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
 
+    def check_count_headers(self) -> None:
+        """Fail when count files of one folder disagree on their authority column."""
+        files = self.spark.read.option("mergeSchema", True).parquet(f"{self.folder.rstrip('/')}/traffic_counts.parquet")
+        if {MISSPELT_AUTHORITY, AUTHORITY} <= set(files.columns):
+            raise ValueError("count files disagree on the name of their authority column")
+
     @property
     def counts(self) -> DataFrame:
         return canonical_counts(self.table("traffic_counts"))
@@ -50,6 +56,23 @@ class RawTables:
         return self.table("weather_reports").select("value")
 
 
+@dataclass(frozen=True)
+class DeliveredFiles(RawTables):
+    """The raw tables as first delivered: ``<folder>/<name>/`` holds CSV files
+    with headers, or text files of weather reports."""
+
+    def table(self, name: str) -> DataFrame:
+        path = f"{self.folder.rstrip('/')}/{name}"
+        if name == "weather_reports":
+            return read_weather_text(self.spark, path)
+        if name == "traffic_counts":
+            return read_count_csv(self.spark, path)
+        return read_lookup_csv(self.spark, path, ["local_authority_id", "region_id", "count_point_id"])
+
+    def check_count_headers(self) -> None:
+        """Reading CSV files checks every header against the first."""
+
+
 def canonical_counts(counts: DataFrame) -> DataFrame:
     """Raw count columns by name, with the authority column under its source
     (misspelt) name whichever spelling the files used."""
@@ -70,7 +93,8 @@ def read_count_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     The first file's header names the columns; every other file must carry the
     same header in the same order (``enforceSchema=False`` makes Spark check
     each file's header against it), otherwise the read fails.  Columns are then
-    bound by name, so the column order of the files does not matter.
+    bound by name, so the column order of the files does not matter.  Files
+    that do not say their name and load time take them from the file system.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     header = spark.read.option("header", True).option("inferSchema", False).csv(paths[0]).columns
@@ -83,9 +107,11 @@ def read_count_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
     if MISSPELT_AUTHORITY not in header and AUTHORITY in header:
         frame = frame.withColumnRenamed(AUTHORITY, MISSPELT_AUTHORITY)
+    from_file = {"source_file": F.col("_metadata.file_name"), "loaded_at": F.col("_metadata.file_modification_time")}
+    frame = frame.select("*", *[source.alias(c) for c, source in from_file.items() if c not in header])
     typed = [
-        F.col(c).cast("bigint").alias(c) if c == "count_point_id"
-        else F.col(c).cast("timestamp").alias(c) if c == "loaded_at"
+        F.col(c).try_cast("bigint").alias(c) if c == "count_point_id"
+        else F.col(c).try_cast("timestamp").alias(c) if c == "loaded_at"
         else F.col(c)
         for c in RAW_COUNT_COLUMNS
         if c in frame.columns

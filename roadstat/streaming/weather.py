@@ -18,7 +18,7 @@ from roadstat.schemas import AUTHORITY
 from roadstat.sources.store import write_table
 
 
-def report_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def report_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1000) -> DataFrame:
     reader = spark.readStream.schema("value string")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

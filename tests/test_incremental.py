@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from roadstat.jobs import warehouse as J
-from roadstat.plans.incremental import LEDGER, load_new_files, merge_current_counts, read_current_counts
+from roadstat.plans.incremental import LEDGER, PENDING, load_new_files, merge_current_counts, read_current_counts
 from roadstat.operators.ingest import type_counts
 from roadstat.sources.raw import RawTables
 from roadstat.sources.store import read_table, write_table
@@ -51,3 +51,42 @@ def test_incremental_runs_with_a_stop_equal_full_build(spark, scratch):
         fact = result if result is not None else fact
     assert read_table(spark, f"{scratch}/{LEDGER}").count() == files
     assert_same_rows(read_table(spark, f"{scratch}/fact"), duck_views(path), J.BUILD_FACT_SQL, "incremental")
+
+
+def _folder_of_links(source, target):
+    """A folder of the same tables, of which single ones can then be replaced."""
+    os.makedirs(target)
+    for name in os.listdir(source):
+        os.symlink(os.path.join(source, name), os.path.join(target, name))
+    return target
+
+
+def test_changed_weather_and_lookups_reach_months_loaded_before(spark, scratch):
+    source = table_folder("odd")
+    early, late = (_folder_of_links(source, os.path.join(scratch, n)) for n in ("early", "late"))
+    lines, lookup = (spark.read.parquet(os.path.join(source, f"{n}.parquet")) for n in ("weather_reports", "authorities"))
+    for folder, name in ((early, "weather_reports"), (late, "authorities")):
+        os.unlink(os.path.join(folder, f"{name}.parquet"))
+    lines.where("hash(value) % 4 != 0").write.parquet(os.path.join(early, "weather_reports.parquet"))
+    target = os.path.join(scratch, "warehouse")
+    load_new_files(RawTables(spark, early), target)
+    same = load_new_files(RawTables(spark, source), target)
+    assert_same_rows(same, duck_views(source), J.BUILD_FACT_SQL, "after more weather reports")
+    rows_before = same.count()
+
+    # Made up: the authorities of one region are no longer known.
+    lookup.where("region_ons_code != 'RG01'").write.parquet(os.path.join(late, "authorities.parquet"))
+    changed = load_new_files(RawTables(spark, late), target)
+    full = J.build_fact(spark, late, os.path.join(scratch, "full"))
+    assert changed.count() == full.count() < rows_before
+    assert changed.exceptAll(full.select(*changed.columns)).isEmpty()
+
+
+def test_files_of_a_stopped_run_come_first(spark, scratch):
+    raw = RawTables(spark, table_folder("odd"))
+    files = sorted(r[0] for r in raw.counts.select("source_file").distinct().collect())
+    # A run had taken the last file and stopped before it recorded it.
+    write_table(spark.createDataFrame([(files[-1],)], "source_file string"), f"{scratch}/{PENDING}")
+    for expected in ({files[-1]}, {files[-1], files[0]}):
+        load_new_files(raw, scratch, max_files=1)
+        assert {r[0] for r in read_table(spark, f"{scratch}/{LEDGER}").collect()} == expected
