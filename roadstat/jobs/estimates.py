@@ -56,7 +56,7 @@ def approx_top_roads_heavy_hitters(
     (at most ``W`` divided by the bar) are then summed exactly, and those whose
     exact total reaches ``share * G`` are returned with that total.
     """
-    cur = current_counts(RawTables(spark, source_dir)).select("road_name", AMV)
+    cur = current_counts(RawTables(spark, source_dir)).select("road_name", AMV).checkpoint(eager=True)
     # Two scalars from one global aggregate: all traffic and all positive traffic.
     g, w = cur.agg(
         F.sum(AMV).cast("double"), F.sum(F.greatest(F.col(AMV), F.lit(0))).cast("double")

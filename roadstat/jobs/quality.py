@@ -86,13 +86,19 @@ def duplicate_count_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def conflicting_redeliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Counted hours delivered with different values, and the current value."""
     rows = accepted(type_counts(RawTables(spark, source_dir).counts))
+    # Most hours have one version, which two extremes show without a row for each distinct count.
+    extremes = rows.groupBy(*COUNT_KEY).agg(
+        F.min(F.struct(*MEASURES)).alias("_least"), F.max(F.struct(*MEASURES)).alias("_greatest")
+    )
+    conflicting = extremes.where(~F.col("_least").eqNullSafe(F.col("_greatest"))).select(*COUNT_KEY)
+    rows = rows.join(conflicting, on=COUNT_KEY, how="left_semi").checkpoint(eager=True)
     stats = rows.groupBy(*COUNT_KEY).agg(
         F.count_distinct(F.struct(*MEASURES)).alias("versions"),
         F.count_distinct("loaded_at").alias("deliveries"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
-    ).where(F.col("versions") >= 2)
-    current = latest_counts(rows.join(stats.select(*COUNT_KEY), on=COUNT_KEY, how="left_semi")).select(
+    )
+    current = latest_counts(rows).select(
         *COUNT_KEY, F.col("all_motor_vehicles").alias("current_motor")
     )
     return stats.join(current, on=COUNT_KEY, how="inner")

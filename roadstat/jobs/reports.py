@@ -6,6 +6,8 @@ Each job builds the warehouse lazily from the raw tables in ``source_dir``
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def _warehouse(spark: SparkSession, source_dir: str, rule: str = "interval") ->
     return build_warehouse(RawTables(spark, source_dir), rule=rule)
 
 
+def _stored_fact(warehouse: Warehouse) -> Warehouse:
+    """The same warehouse with its fact built once, for jobs with several reports."""
+    return replace(warehouse, fact=warehouse.fact.checkpoint(eager=True))
+
+
 def vehicles_by_weather(spark: SparkSession, source_dir: str, month: str | None = None) -> DataFrame:
     """All vehicles by month and region, one column per weather condition."""
     return R.vehicles_by_weather(_warehouse(spark, source_dir), month)
@@ -70,7 +77,7 @@ def truck_trend_by_road_type(
 
 def report_series_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chart series of the three cross-tabs."""
-    return R.report_series_totals(_warehouse(spark, source_dir))
+    return R.report_series_totals(_stored_fact(_warehouse(spark, source_dir)))
 
 
 def report_preview(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,7 +107,7 @@ def condition_hour_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def export_reports_by_month(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Write the weather and road reports one folder per month."""
-    return R.export_reports_by_month(_warehouse(spark, source_dir), target or scratch_path(spark, "exports"))
+    return R.export_reports_by_month(_stored_fact(_warehouse(spark, source_dir)), target or scratch_path(spark, "exports"))
 
 
 # Reference SQL (DuckDB, raw tables as views) for the reports above.

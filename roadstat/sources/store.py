@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def clustered(df: DataFrame, partition_by: list[str], spread: list[str] | None = None) -> DataFrame:
-    """Rows range-partitioned by the table's partition columns, then ``spread``.
-
-    Each write task then holds a few neighbouring partitions, so a table
-    partitioned by month gets a few files per month instead of one file per
-    month from every task; the ``spread`` columns let a month holding most
-    rows still be split over several tasks."""
+    """Rows brought together by the table's partition columns.
+
+    Each write task then holds whole partitions, so a table partitioned by
+    month gets a file or few per month instead of one from every task.
+    Adaptive execution splits partitions that turn out large and reads the input
+    once.  Where it is off, as inside streams, ranges of ``spread`` split them."""
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        return df.hint("rebalance", *partition_by)
     return df.repartitionByRange(*partition_by, *(spread or []))
 
 
