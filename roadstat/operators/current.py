@@ -13,7 +13,7 @@ before the shuffle instead of being sorted in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadstat.schemas import COUNT_KEY, CURRENT_COUNT_COLUMNS
@@ -26,12 +26,17 @@ def _value_columns() -> list[str]:
     return [c for c in CURRENT_COUNT_COLUMNS if c not in COUNT_KEY and c not in WINNER_ORDER]
 
 
-def latest_counts(accepted_rows: DataFrame) -> DataFrame:
-    """Current counts from accepted typed rows (any extra columns are dropped)."""
+def latest_counts(accepted_rows: DataFrame, *within: Column) -> DataFrame:
+    """Current counts from accepted typed rows (any extra columns are dropped).
+
+    With ``within``, named columns such as the month of loading, the latest
+    delivery is chosen for each of their values, which become further columns."""
     values = WINNER_ORDER + _value_columns()
     winner = F.max(F.struct(*[F.col(c) for c in values])).alias("winner")
-    return accepted_rows.groupBy(*COUNT_KEY).agg(winner).select(
-        *[F.col(c) if c in COUNT_KEY else F.col(f"winner.{c}").alias(c) for c in CURRENT_COUNT_COLUMNS]
+    latest = accepted_rows.groupBy(*COUNT_KEY, *within).agg(winner)
+    added = [c for c in latest.columns if c not in (*COUNT_KEY, "winner")]
+    return latest.select(
+        *[F.col(c) if c in COUNT_KEY else F.col(f"winner.{c}").alias(c) for c in CURRENT_COUNT_COLUMNS], *added
     )
 
 

@@ -10,6 +10,8 @@ together with a second, tiny window over per-bucket summaries.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -146,3 +148,45 @@ def runs(
         .withColumn(run_name, (F.col("_offset") + F.col("_local_runs")).cast("bigint"))
         .drop(*helper)
     )
+
+
+def medians(df: DataFrame, keys: Sequence[str], value: str, name: str = "median", accuracy: int = 10_000) -> DataFrame:
+    """Exact median of the non-null ``value`` per ``keys``, the mean of the middle
+    two for an even number of rows.
+
+    Approximate percentiles, right to one row in ``accuracy``, first bracket the
+    middle of each group.  Only the rows inside the bracket, a few in
+    ``accuracy``, are then sorted, after counting those below it."""
+    keys = list(keys)
+    v = F.col(value)
+    rows = df.where(v.isNotNull()).select(*keys, value)
+    slack = 2 / accuracy
+    bracket = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(v, [0.5 - slack, 0.5 + slack], accuracy).alias("_p"),
+        F.min(v).alias("_min"),
+        F.max(v).alias("_max"),
+    )
+    # In a group of few rows the two neighbours of the middle may lie outside.
+    few = F.col("_n") <= accuracy
+    bracket = bracket.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys],
+        "_n",
+        F.when(few, F.col("_min")).otherwise(F.col("_p")[0]).alias("_low"),
+        F.when(few, F.col("_max")).otherwise(F.col("_p")[1]).alias("_high"),
+    )
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys])
+    # Equal values count as one, so a value that fills a group is one row.
+    counted = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rows")).join(bracket, same)
+    below = counted.where(v < F.col("_low")).groupBy(*keys).agg(F.sum("_rows").alias("_below"))
+    below = below.select(*[F.col(k).alias(f"_b_{k}") for k in keys], "_below")
+    inside = counted.where(v.between(F.col("_low"), F.col("_high")))
+    inside = inside.join(below, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys]), "left")
+    so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(value)) + F.coalesce("_below", F.lit(0))
+    ranked = inside.withColumn("_last", so_far).withColumn("_first", F.col("_last") - F.col("_rows") + 1)
+
+    def at(position: Column) -> Column:
+        return F.max(F.when(position.between(F.col("_first"), F.col("_last")), v))
+
+    lower, upper = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    return ranked.groupBy(*keys).agg(((at(lower) + at(upper)) / 2).alias(name))
