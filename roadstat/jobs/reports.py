@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from roadstat.config import scratch_path
 from roadstat.jobs.sql_common import END_HOUR_CTE, WAREHOUSE_CTES, with_ctes
 from roadstat.plans import reports as R
-from roadstat.plans.warehouse import Warehouse, build_warehouse
-from roadstat.sources.raw import RawTables
+from roadstat.plans.warehouse import Warehouse, build_warehouse, load_warehouse, rebuild_warehouse
+from roadstat.sources.raw import DeliveredFiles, RawTables
+from roadstat.sources.store import read_table, write_table
 
 
 def _warehouse(spark: SparkSession, source_dir: str, rule: str = "interval") -> Warehouse:
@@ -110,6 +111,27 @@ def export_reports_by_month(spark: SparkSession, source_dir: str, target: str |
     return R.export_reports_by_month(_stored_fact(_warehouse(spark, source_dir)), target or scratch_path(spark, "exports"))
 
 
+def load_delivered_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Build the warehouse from the files as delivered and return its fact with labels.
+
+    ``folder`` holds ``traffic_counts``, ``authorities`` and ``regions`` as folders of
+    CSV files and ``weather_reports`` as a folder of text files."""
+    target = target or scratch_path(spark, "warehouse")
+    rebuild_warehouse(DeliveredFiles(spark, folder), target)
+    return R.labelled_fact(load_warehouse(spark, target))
+
+
+def weather_condition_normalised(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Vehicles by month, region and condition, spellings of one condition grouped.
+
+    The conditions with their groups are stored as ``dim_condition`` under
+    ``target`` for other reports."""
+    wh = _warehouse(spark, source_dir)
+    path = f"{target or scratch_path(spark, 'warehouse')}/dim_condition"
+    write_table(R.condition_groups(wh), path)
+    return R.vehicles_by_condition_group(wh, read_table(spark, path))
+
+
 # Reference SQL (DuckDB, raw tables as views) for the reports above.
 
 _WAREHOUSE = with_ctes(*WAREHOUSE_CTES) + """,
@@ -144,6 +166,16 @@ FROM fact_rows GROUP BY ALL"""
 CONDITION_HOUR_HEATMAP_SQL = _WAREHOUSE + """
 SELECT condition, hour, count(*) AS fact_rows, CAST(coalesce(sum(sum_all_vehicles), 0) AS BIGINT) AS total_vehicles
 FROM weather_rows GROUP BY ALL"""
+LOAD_DELIVERED_FILES_SQL = _WAREHOUSE + """
+SELECT f.region_auth_id, f.region_name, f.local_authority_name, f.road_category, f.road_type, f.weather_id, w.condition,
+       f.direction_of_travel, f.timestamp_id, f.sum_pedal_cycles, f.sum_two_wheeled_motor_vehicles, f.sum_cars_and_taxis,
+       f.sum_buses_and_coaches, f.sum_lgvs, f.sum_hgvs, f.sum_all_motor_vehicles, f.sum_all_vehicles
+FROM fact_rows f LEFT JOIN dim_weather w USING (weather_id)"""
+WEATHER_CONDITION_NORMALISED_SQL = _WAREHOUSE + """
+SELECT *, CAST(sum(total_vehicles) OVER (PARTITION BY year, month, region_name, condition_group) AS BIGINT) AS group_vehicles
+FROM (SELECT year, month, region_name, lower(trim(condition, ' ')) AS condition_group, condition,
+             CAST(coalesce(sum(sum_all_vehicles), 0) AS BIGINT) AS total_vehicles
+      FROM weather_rows GROUP BY ALL)"""
 
 # Cells of the cross-tabs in long form: one row per row key and column value
 # with data, before zero filling and column naming.

@@ -44,8 +44,9 @@ def _in_months(df: DataFrame, months: list[int | None]) -> DataFrame:
     return df.where(keep)
 
 
-def merge_current_counts(incoming: DataFrame, path: str) -> None:
-    """Merge typed count rows into the current-counts table at ``path``.
+def merge_current_counts(incoming: DataFrame, path: str) -> list[int]:
+    """Merge typed count rows into the current-counts table at ``path`` and
+    return the months it rewrote.
 
     Accepted rows only; per natural key the latest delivery wins (see
     ``operators.current``).  Merging the same rows again changes nothing, and
@@ -63,6 +64,7 @@ def merge_current_counts(incoming: DataFrame, path: str) -> None:
         rows = stored.unionByName(rows)
     merged = latest_counts(rows).withColumn("month_key", C.month_key(F.col("count_date")))
     overwrite_partitions(merged.checkpoint(eager=True), path, ["month_key"], spread=["count_point_id", "count_date"])
+    return months
 
 
 def read_current_counts(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,6 +87,18 @@ def canonical_counts(counts: DataFrame) -> DataFrame:
     return counts.select(*RAW_COUNT_COLUMNS)
 
 
+# Stands for null while reading: a text that no file holds.  Without it an empty
+# text in quotes would be read as null, like a value that is left out.
+_NULL = "\x00"
+
+
+def _csv(spark: SparkSession) -> DataFrameReader:
+    """A reader for CSV with headers that keeps every value exactly: quotes doubled
+    inside quotes, commas, line breaks and outer spaces."""
+    exact = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "nullValue": _NULL, "emptyValue": ""}
+    return spark.read.options(**exact, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
 def read_count_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Count CSV files with headers, every column read as text.
 
@@ -97,14 +109,9 @@ def read_count_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     that do not say their name and load time take them from the file system.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    header = spark.read.option("header", True).option("inferSchema", False).csv(paths[0]).columns
+    header = _csv(spark).csv(paths[0]).columns
     schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
-    frame = (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .schema(schema)
-        .csv(paths)
-    )
+    frame = _csv(spark).option("enforceSchema", False).schema(schema).csv(paths)
     if MISSPELT_AUTHORITY not in header and AUTHORITY in header:
         frame = frame.withColumnRenamed(AUTHORITY, MISSPELT_AUTHORITY)
     from_file = {"source_file": F.col("_metadata.file_name"), "loaded_at": F.col("_metadata.file_modification_time")}
@@ -121,7 +128,7 @@ def read_count_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def read_lookup_csv(spark: SparkSession, paths: str | list[str], int_columns: list[str]) -> DataFrame:
     """A lookup CSV with a header; named integer columns are typed."""
-    frame = spark.read.option("header", True).option("inferSchema", False).csv(paths)
+    frame = _csv(spark).csv(paths)
     return frame.select(
         *[F.col(c).try_cast("bigint").alias(c) if c in int_columns else F.col(c) for c in frame.columns]
     )

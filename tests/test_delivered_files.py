@@ -89,3 +89,17 @@ def test_column_names_stay_unique_next_to_values_that_look_numbered():
     names = [name for _, name in pivot_names(["Rain", "rain", "rain_2"])]
     assert len({n.lower() for n in names}) == 3
 
+
+def test_csv_values_arrive_exactly(spark, scratch):
+    names = ['a,b', 'say "hi"', "two\nlines", "two\r\nlines", "  spaces  ", "Ærø", "", None, '"', "\\", "tail\\"]
+    rows = spark.createDataFrame([(i, n, f"LA{i}", "RG") for i, n in enumerate(names)], "local_authority_id long, "
+                                 "local_authority_name string, local_authority_ons_code string, region_ons_code string")
+    table = rows.toPandas()
+    os.makedirs(os.path.join(scratch, "authorities"))
+    with open(os.path.join(scratch, "authorities", "a.csv"), "w", encoding="utf-8", newline="") as out:
+        out.write(",".join(table.columns) + "\n")
+        for i, name, code, region in table.itertuples(index=False):
+            quoted = "" if name is None else '"' + name.replace('"', '""') + '"'
+            out.write(f"{i},{quoted},{code},{region}\n")
+    found = DeliveredFiles(spark, scratch).authorities.orderBy("local_authority_id").collect()
+    assert [r["local_authority_name"] for r in found] == names

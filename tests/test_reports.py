@@ -111,6 +111,7 @@ def test_rollup_cube_fold_heatmap(spark, odd):
         (JR.vehicles_cube_region_category_direction, JR.VEHICLES_CUBE_REGION_CATEGORY_DIRECTION_SQL),
         (JR.case_folded_direction_totals, JR.CASE_FOLDED_DIRECTION_TOTALS_SQL),
         (JR.condition_hour_heatmap, JR.CONDITION_HOUR_HEATMAP_SQL),
+        (JR.weather_condition_normalised, JR.WEATHER_CONDITION_NORMALISED_SQL),
     ):
         assert_same_rows(job(spark, odd), con, sql, job.__name__)
 
