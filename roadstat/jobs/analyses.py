@@ -18,13 +18,20 @@ from roadstat.operators.current import current_from_typed
 from roadstat.operators.ingest import type_counts
 from roadstat.operators.joins import bounded_broadcast
 from roadstat.operators.ordered import top_k_per_group
+from roadstat.plans.incremental import read_current_counts
 from roadstat.schemas import AUTHORITY, CLASS_MEASURES
 from roadstat.sources.raw import RawTables
+from roadstat.sources.store import table_exists
 
 AMV = "all_motor_vehicles"
 
 
 def current_counts(raw: RawTables) -> DataFrame:
+    """The current counts: as stored in the source folder by ``upsert_latest_counts``
+    with that folder as its target, otherwise chosen from the raw rows."""
+    stored = f"{raw.folder.rstrip('/')}/current_counts"
+    if table_exists(raw.spark, stored):
+        return read_current_counts(raw.spark, stored)
     return current_from_typed(type_counts(raw.counts))
 
 

@@ -4,8 +4,7 @@
   merged per group (``approx_count_distinct``);
 - hourly-flow quantiles: Greenwald-Khanna summaries (``percentile_approx``),
   whose answers are observed values within a rank error of ``n / accuracy``;
-- heavy-hitter roads: mergeable Misra-Gries summaries find a bounded set of
-  candidates, whose exact totals are then summed over the candidates only;
+- heavy-hitter roads: exact sums per road, which can spill;
 - sampled region totals: a seeded one-percent Bernoulli sample scaled up.
 """
 
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from roadstat.jobs.analyses import current_counts, current_known
 from roadstat.jobs.sql_common import CURRENT_COUNTS_CTE, DIM_REGIONS_CTE, TYPED_COUNTS_CTE, with_ctes
-from roadstat.operators.sketches import misra_gries, seeded_fraction
+from roadstat.operators.sketches import seeded_fraction
 from roadstat.schemas import COUNT_KEY
 from roadstat.sources.raw import RawTables
 
@@ -43,36 +42,16 @@ def approx_flow_quantiles_by_road_category(spark: SparkSession, source_dir: str,
     return out.select("road_category", "n", *[F.col("_p")[i].alias(name) for i, name in enumerate(("p50", "p90", "p99"))])
 
 
-def approx_top_roads_heavy_hitters(
-    spark: SparkSession, source_dir: str, share: float = 0.01, counters: int = 1000
-) -> DataFrame:
+def approx_top_roads_heavy_hitters(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:
     """Roads carrying at least ``share`` of all counted motor traffic.
 
-    Each task summarises positive hourly totals per road in ``counters``
-    counters.  Added together, the summaries underestimate any road's
-    positive total by at most ``W / (counters + 1)`` (``W`` the total positive
-    weight), so every road at or above ``share * G`` has a summed counter of
-    at least ``share * G - W / (counters + 1)``.  Only roads above that bar
-    (at most ``W`` divided by the bar) are then summed exactly, and those whose
-    exact total reaches ``share * G`` are returned with that total.
-    """
-    cur = current_counts(RawTables(spark, source_dir)).select("road_name", AMV).checkpoint(eager=True)
-    # Two scalars from one global aggregate: all traffic and all positive traffic.
-    g, w = cur.agg(
-        F.sum(AMV).cast("double"), F.sum(F.greatest(F.col(AMV), F.lit(0))).cast("double")
-    ).collect()[0]
-    g, w = g or 0.0, w or 0.0
-    weights = cur.where(F.col(AMV).isNotNull()).select("road_name", F.greatest(F.col(AMV), F.lit(0)).alias("_w"))
-    summary = misra_gries(weights, "road_name", "_w", counters).groupBy("item").agg(F.sum("weight").alias("est"))
-    bar = g * share - w / (counters + 1)
-    candidates = summary.where(F.col("est") >= F.lit(bar)).select(F.col("item").alias("_road"))
-    # At most w / bar roads can clear a positive bar; only then is the
-    # candidate list known to be small enough to broadcast.
-    bounded = bar > 0 and w / bar <= 100_000
-    side = F.broadcast(candidates) if bounded else candidates
-    exact = cur.join(side, on=cur["road_name"].eqNullSafe(candidates["_road"]), how="left_semi")
-    sums = exact.groupBy("road_name").agg(F.sum(AMV).cast("double").alias("estimated_total"))
-    return sums.where(F.col("estimated_total") >= F.lit(g * share))
+    One sum per road, combined before the shuffle and spilled where there are very
+    many roads, is exact and needs no more memory than a sketch would."""
+    roads = current_counts(RawTables(spark, source_dir)).groupBy("road_name").agg(
+        F.sum(AMV).cast("double").alias("estimated_total")
+    ).checkpoint(eager=True)
+    everything = roads.agg(F.sum("estimated_total")).first()[0] or 0.0
+    return roads.where(F.col("estimated_total") >= everything * share)
 
 
 def sampled_region_totals(spark: SparkSession, source_dir: str, seed: int = 42, fraction: float = 0.01) -> DataFrame:

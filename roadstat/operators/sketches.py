@@ -1,49 +1,10 @@
-"""Bounded-memory summaries: weighted heavy hitters and seeded sampling.
-
-Heavy hitters use the mergeable Misra-Gries summary (Agarwal et al., 2012,
-"Mergeable summaries"): each task keeps at most ``k`` weighted counters, and
-summaries of different tasks add up.  A counter underestimates its item's
-weight by at most ``W / (k + 1)``, where ``W`` is the total weight summarised.
-"""
+"""Seeded sampling that repeats on any cluster layout."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SUMMARY_SCHEMA = "item string, weight double"
-
-
-def _prune(counters: dict, k: int) -> dict:
-    """Keep at most ``k`` counters, lowering all by the (k+1)-th largest."""
-    if len(counters) <= k:
-        return counters
-    cut = sorted(counters.values(), reverse=True)[k]
-    return {item: w - cut for item, w in counters.items() if w - cut > 0}
-
-
-def misra_gries(items: DataFrame, item: str, weight: str, k: int) -> DataFrame:
-    """Per-task weighted Misra-Gries summaries of non-negative weights.
-
-    Returns ``(item, weight)`` rows, at most ``k`` per input partition; a
-    null item is summarised as its own item."""
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        for batch in batches:
-            grouped = batch.groupby(item, dropna=False, sort=False)[weight].sum()
-            for key, w in grouped.items():
-                if w > 0:
-                    key = None if pd.isna(key) else key
-                    counters[key] = counters.get(key, 0.0) + float(w)
-            counters = _prune(counters, k)
-        yield pd.DataFrame({"item": list(counters.keys()), "weight": list(counters.values())})
-
-    return items.select(F.col(item), F.col(weight).cast("double")).mapInPandas(summarise, SUMMARY_SCHEMA)
-
 
 def seeded_fraction(seed: int, *keys: Column) -> Column:
     """A number in [0, 1) from a hash of the seed and the row's keys.

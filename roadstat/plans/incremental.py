@@ -193,6 +193,8 @@ def load_new_files(raw: RawTables, target: str, max_files: int | None = None) ->
     else:
         overwrite_partitions(fact, fact_path, ["month_key"], spread=P.FACT_SPREAD)
 
+    P.store_members(target, P.Warehouse(regions, weather, road, dirs, times, None), None if everything else touched)
+
     # 4. Store the dimensions, then record the files as loaded.
     write_table(D.dim_regions(raw.authorities, raw.regions, check=False), f"{target}/dim_regions")
     write_table(weather, f"{target}/dim_weather")

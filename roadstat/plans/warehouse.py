@@ -30,13 +30,14 @@ from roadstat.operators import dimensions as D
 from roadstat.operators import weather as WX
 from roadstat.operators.ingest import accepted, type_counts
 from roadstat.operators.joins import bounded_broadcast
-from roadstat.schemas import AUTHORITY, FACT_COLUMNS, FACT_MEASURES, WAREHOUSE_TABLES
+from roadstat.schemas import AUTHORITY, FACT_COLUMNS, FACT_MEASURES, NO_VALUE, WAREHOUSE_TABLES
 from roadstat.sources.raw import RawTables
-from roadstat.sources.store import read_table, write_table
+from roadstat.sources.store import read_table, table_exists, write_table
 
 WEATHER_RULES = ("interval", "end_hour")
 # Columns that split one month of the stored fact over several write tasks.
 FACT_SPREAD = ["region_auth_id", "timestamp_id"]
+MEMBERS = "report_members"
 
 
 @dataclass
@@ -47,6 +48,8 @@ class Warehouse:
     dim_directions: DataFrame
     dim_time: DataFrame
     fact: DataFrame
+    # What each month of a stored fact can show as report columns.
+    members: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in WAREHOUSE_TABLES}
@@ -148,6 +151,8 @@ def build_warehouse(raw: RawTables, rule: str = "interval", check_lookups: bool
 def load_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """Stored tables under ``folder`` (one sub-folder per table)."""
     tables = {name: read_table(spark, f"{folder}/{name}") for name in WAREHOUSE_TABLES}
+    if table_exists(spark, f"{folder}/{MEMBERS}"):
+        tables["members"] = read_table(spark, f"{folder}/{MEMBERS}")
     tables["dim_regions"] = bounded_broadcast(tables["dim_regions"])
     return Warehouse(**tables)
 
@@ -180,6 +185,28 @@ def write_dimensions(raw: RawTables, target: str, rule: str = "interval") -> War
     )
 
 
+def store_members(target: str, dims: Warehouse, months: list[int] | None = None) -> None:
+    """Store the weather conditions and road categories that each month of the
+    fact under ``target`` holds, for all months or anew for some.
+
+    A report on one month takes its columns from this small table instead of
+    joining every month."""
+    spark, path = dims.dim_road.sparkSession, f"{target}/{MEMBERS}"
+    fact, kept = read_table(spark, f"{target}/fact"), None
+    if months is not None and table_exists(spark, path):
+        fact, kept = fact.where(F.col("month_key").isin(months)), read_table(spark, path).where(~F.col("month_key").isin(months))
+    conditions = dims.dim_weather.select("weather_id", F.coalesce("condition", F.lit(NO_VALUE)).alias("value"))
+    found = [
+        fact.select("month_key", key).distinct().join(values, key).select("month_key", F.lit(column).alias("column"), "value")
+        for key, column, values in (
+            ("weather_id", "condition", conditions),
+            ("road_id", "road_category", dims.dim_road.select("road_id", F.col("road_category").alias("value"))),
+        )
+    ]
+    members = found[0].unionByName(found[1]).distinct()
+    write_table((members if kept is None else members.unionByName(kept)).checkpoint(eager=True), path)
+
+
 def rebuild_warehouse(raw: RawTables, target: str, rule: str = "interval") -> DataFrame:
     """Write all six tables under ``target``, replacing earlier content.
 
@@ -192,6 +219,7 @@ def rebuild_warehouse(raw: RawTables, target: str, rule: str = "interval") -> Da
     typed = type_counts(raw.counts)
     fact = fact_table(known_counts(typed, dims.dim_regions), dims.dim_weather, dims.dim_road, dims.dim_directions, rule)
     write_table(fact, f"{target}/fact", partition_by=["month_key"], spread=FACT_SPREAD)
+    store_members(target, dims)
     return table_row_counts(load_warehouse(raw.spark, target))
 
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+from dataclasses import replace
 
 import pytest
 
+from roadstat.jobs import analyses as A
 from roadstat.jobs import quality as Q
+from roadstat.jobs.warehouse import upsert_latest_counts
 from roadstat.plans import reports as R
 from roadstat.plans.warehouse import build_warehouse, load_warehouse, rebuild_warehouse
 from roadstat.sources.raw import RawTables
@@ -50,3 +53,26 @@ def test_audit_scan_reads_only_needed_columns(spark, raw):
     read_schema = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "hour" in line][0]
     for unused in ("road_name", "lgvs", "cars_and_taxis", "buses_and_coaches", "loaded_at"):
         assert unused not in read_schema
+
+
+def test_month_report_takes_its_columns_from_stored_members(spark, raw, scratch):
+    target = os.path.join(scratch, "wh")
+    rebuild_warehouse(raw, target).collect()
+    wh = load_warehouse(spark, target)
+    unstored = replace(wh, members=None)
+    month = wh.fact.selectExpr("min(month_key)").collect()[0][0]
+    for report in (R.vehicles_by_weather, R.trucks_by_road):
+        found, expected = (report(w, f"{month // 100}-{month % 100}", view=None) for w in (wh, unstored))
+        assert found.columns == expected.columns and sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_analyses_read_stored_current_counts_by_column(spark, scratch):
+    source = table_folder("odd")
+    for name in os.listdir(source):
+        os.symlink(os.path.join(source, name), os.path.join(scratch, name))
+    expected = A.hourly_profile_by_road_category(spark, scratch).collect()
+    upsert_latest_counts(spark, source, target=scratch)
+    found = A.hourly_profile_by_road_category(spark, scratch)
+    assert sorted(found.collect()) == sorted(expected)
+    read = next(line for line in plan_of(found).splitlines() if line.startswith("ReadSchema"))
+    assert "all_motor_vehicles" in read and "source_file" not in read and "lgvs" not in read
