@@ -8,6 +8,7 @@ in the shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadstat.config import scratch_path
 from roadstat.jobs.sql_common import (
@@ -29,7 +30,7 @@ from roadstat.operators.joins import bounded_broadcast
 from roadstat.plans import warehouse as P
 from roadstat.schemas import AUTHORITY, CURRENT_COUNT_COLUMNS
 from roadstat.sources.raw import RawTables
-from roadstat.sources.store import read_table, write_table
+from roadstat.sources.store import read_table, table_exists, write_table
 
 
 def _target(spark: SparkSession, target: str | None, name: str) -> str:
@@ -174,6 +175,17 @@ DOMINANT_CONDITION_SQL = (
     + "\nSELECT local_authority_ons_code, hour_start, condition, report_count, first_reported_at FROM dominant"
 )
 INCREMENTAL_FACT_LOAD_SQL = BUILD_FACT_SQL
+WITHDRAW_COUNT_FILE_SQL = (
+    with_ctes(TYPED_COUNTS_CTE, DIM_REGIONS_CTE, PARSED_REPORTS_CTE, WEATHER_PERIODS_CTE, MATCHED_COUNTS_CTE)
+    + """,
+last_file AS (SELECT source_file FROM traffic_counts ORDER BY loaded_at DESC, source_file DESC LIMIT 1),
+marked AS (SELECT *, source_file = (SELECT source_file FROM last_file) AS own FROM matched_counts)
+SELECT region_auth_id, road_category, road_type, weather_id, direction_of_travel, timestamp_id,
+       count(*) FILTER (own) AS rows_withdrawn, count(*) FILTER (NOT own) AS rows_left,
+       CAST(sum(all_motor_vehicles) AS BIGINT) AS motor_before,
+       CAST(sum(all_motor_vehicles) FILTER (NOT own) AS BIGINT) AS motor_after
+FROM marked GROUP BY ALL HAVING count(*) FILTER (own) > 0"""
+)
 UPSERT_LATEST_COUNTS_SQL = (
     with_ctes(TYPED_COUNTS_CTE, CURRENT_COUNTS_CTE)
     + "\nSELECT " + ", ".join(CURRENT_COUNT_COLUMNS) + " FROM current_counts"
@@ -182,10 +194,13 @@ UPSERT_LATEST_COUNTS_SQL = (
 
 def upsert_latest_counts(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Merge all count deliveries into the stored current-counts table."""
-    from roadstat.plans.incremental import merge_current_counts, read_current_counts
+    from roadstat.plans.incremental import WITHDRAWN, merge_current_counts, read_current_counts
 
-    path = f"{_target(spark, target, 'warehouse')}/current_counts"
-    merge_current_counts(type_counts(RawTables(spark, source_dir).counts), path)
+    target = _target(spark, target, "warehouse")
+    path, counts = f"{target}/current_counts", RawTables(spark, source_dir).counts
+    if table_exists(spark, f"{target}/{WITHDRAWN}"):
+        counts = counts.join(read_table(spark, f"{target}/{WITHDRAWN}"), "source_file", "left_anti")
+    merge_current_counts(type_counts(counts), path)
     return read_current_counts(spark, path)
 
 
@@ -197,5 +212,26 @@ def incremental_fact_load(
     Returns the stored fact, which always equals a full build over the files
     loaded so far."""
     from roadstat.plans.incremental import load_new_files
+    from roadstat.plans.withdrawal import finish_withdrawal
+
+    target = _target(spark, target, "warehouse")
+    finish_withdrawal(spark, target)
+    return load_new_files(RawTables(spark, source_dir), target, max_files)
 
-    return load_new_files(RawTables(spark, source_dir), _target(spark, target, "warehouse"), max_files)
+
+def withdraw_count_file(
+    spark: SparkSession, source_dir: str, target: str | None = None, source_file: str | None = None
+) -> DataFrame:
+    """Take a count file out of the warehouse at ``target``, after loading what is new.
+
+    Without ``source_file`` the file loaded last goes.  Returns every fact row that
+    the file had fed, with its motor traffic before and after."""
+    from roadstat.plans.withdrawal import withdraw_file
+
+    target = _target(spark, target, "warehouse")
+    incremental_fact_load(spark, source_dir, target)
+    upsert_latest_counts(spark, source_dir, target)
+    if source_file is None:
+        last = RawTables(spark, source_dir).counts.agg(F.max(F.struct("loaded_at", "source_file")).alias("f")).first()
+        source_file = last["f"]["source_file"]
+    return withdraw_file(spark, target, source_file)

@@ -32,11 +32,11 @@ from roadstat.sources.raw import RawTables
 from roadstat.sources.store import append_rows, overwrite_partitions, read_table, table_exists, write_table
 
 
-def _months(df: DataFrame) -> list[int | None]:
+def months_of(df: DataFrame) -> list[int | None]:
     return [r["month_key"] for r in df.select("month_key").distinct().collect()]
 
 
-def _in_months(df: DataFrame, months: list[int | None]) -> DataFrame:
+def in_months(df: DataFrame, months: list[int | None]) -> DataFrame:
     known = [m for m in months if m is not None]
     keep = F.col("month_key").isin(known) if known else F.lit(False)
     if None in months:
@@ -58,9 +58,9 @@ def merge_current_counts(incoming: DataFrame, path: str) -> list[int]:
         rows = rows.where(F.col("reject_reason").isNull())
     rows = rows.select(*CURRENT_COUNT_COLUMNS)
     rows = rows.withColumn("month_key", C.month_key(F.col("count_date")))
-    months = _months(rows)
+    months = months_of(rows)
     if table_exists(spark, path):
-        stored = _in_months(read_table(spark, path), months).select(*CURRENT_COUNT_COLUMNS, "month_key")
+        stored = in_months(read_table(spark, path), months).select(*CURRENT_COUNT_COLUMNS, "month_key")
         rows = stored.unionByName(rows)
     merged = latest_counts(rows).withColumn("month_key", C.month_key(F.col("count_date")))
     overwrite_partitions(merged.checkpoint(eager=True), path, ["month_key"], spread=["count_point_id", "count_date"])
@@ -75,9 +75,18 @@ def read_current_counts(spark: SparkSession, path: str) -> DataFrame:
 LEDGER = "_loaded_files"
 PENDING = "_pending_files"
 STAGED = "_staged_counts"
+WITHDRAWN = "_withdrawn_files"
 
 
-def _ids_moved(old: DataFrame, new: DataFrame, keys: list[str], id_col: str) -> bool:
+def recorded_files(spark: SparkSession, target: str) -> DataFrame:
+    """Files that the warehouse at ``target`` holds: loaded and not withdrawn."""
+    files = read_table(spark, f"{target}/{LEDGER}").select("source_file")
+    if table_exists(spark, f"{target}/{WITHDRAWN}"):
+        files = files.join(read_table(spark, f"{target}/{WITHDRAWN}"), "source_file", "left_anti")
+    return files
+
+
+def ids_moved(old: DataFrame, new: DataFrame, keys: list[str], id_col: str) -> bool:
     """True when a member of ``old`` has a different id in ``new``."""
     renamed = old.select(*[F.col(k).alias(f"_old_{k}") for k in keys], F.col(id_col).alias("_old_id"))
     cond = None
@@ -114,7 +123,7 @@ def _reweathered_months(old: DataFrame, new: DataFrame) -> list[int]:
     """Months that a changed weather period touches."""
     first = F.trunc(F.col("from_date").cast("date"), "month")
     months = F.sequence(first, F.col("to_date").cast("date"), F.expr("interval 1 month"))
-    return _months(_differ(old, new).select(F.explode(months).alias("d")).select(C.month_key(F.col("d")).alias("month_key")))
+    return months_of(_differ(old, new).select(F.explode(months).alias("d")).select(C.month_key(F.col("d")).alias("month_key")))
 
 
 def load_new_files(raw: RawTables, target: str, max_files: int | None = None) -> DataFrame | None:
@@ -144,16 +153,16 @@ def load_new_files(raw: RawTables, target: str, max_files: int | None = None) ->
         new_rows = type_counts(raw.counts.join(files, "source_file", "left_semi")).withColumn(
             "month_key", C.month_key(F.col("count_date"))
         )
-        new_months = _months(new_rows)
+        new_months = months_of(new_rows)
         touched = list({*touched, *new_months})
         if table_exists(spark, staged_path):
-            kept = _in_months(read_table(spark, staged_path), new_months).join(files, "source_file", "left_anti")
+            kept = in_months(read_table(spark, staged_path), new_months).join(files, "source_file", "left_anti")
             new_rows = kept.unionByName(new_rows.select(*kept.columns))
         overwrite_partitions(new_rows.checkpoint(eager=True), staged_path, ["month_key"], spread=["source_file", "count_point_id"])
     staged = read_table(spark, staged_path)
     all_files = new_files
     if table_exists(spark, ledger_path):
-        all_files = all_files.unionByName(read_table(spark, ledger_path).select("source_file"))
+        all_files = all_files.unionByName(recorded_files(spark, target))
     current_rows = staged.join(bounded_broadcast(all_files), on="source_file", how="left_semi")
     new_staged = staged.join(files, "source_file", "left_semi")
 
@@ -174,14 +183,14 @@ def load_new_files(raw: RawTables, target: str, max_files: int | None = None) ->
     dirs = D.dim_directions(dir_members).checkpoint(eager=True)
     times = times.checkpoint(eager=True)
     moved = has_dims and (
-        _ids_moved(old_road, road, ["road_category", "road_type"], "road_id")
-        or _ids_moved(old_dirs, dirs, ["direction_of_travel"], "direction_id")
+        ids_moved(old_road, road, ["road_category", "road_type"], "road_id")
+        or ids_moved(old_dirs, dirs, ["direction_of_travel"], "direction_id")
     )
 
     # 3. Rewrite the fact months that new rows or changed weather touch, or all
     #    of them if ids or lookups changed.
     everything = moved or moved_lookups or not has_dims
-    scope = current_rows if everything else _in_months(current_rows, touched)
+    scope = current_rows if everything else in_months(current_rows, touched)
     fact = P.fact_table(
         P.accepted_known_counts(scope.drop("month_key"), regions),
         weather,

@@ -194,6 +194,8 @@ def store_members(target: str, dims: Warehouse, months: list[int] | None = None)
     spark, path = dims.dim_road.sparkSession, f"{target}/{MEMBERS}"
     fact, kept = read_table(spark, f"{target}/fact"), None
     if months is not None and table_exists(spark, path):
+        # Rejected rows have no month, and isin() with a null would match nothing.
+        months = [m for m in months if m is not None]
         fact, kept = fact.where(F.col("month_key").isin(months)), read_table(spark, path).where(~F.col("month_key").isin(months))
     conditions = dims.dim_weather.select("weather_id", F.coalesce("condition", F.lit(NO_VALUE)).alias("value"))
     found = [
