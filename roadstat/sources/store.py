@@ -34,13 +34,17 @@ def write_table(
     """Replace the whole table at ``path`` with ``df``.
 
     The overwrite is static whatever the session's partition overwrite mode,
-    so partitions that ``df`` lacks are removed too."""
+    so partitions that ``df`` lacks are removed too.  Without rows, a partitioned
+    table keeps its columns in one partition (0) that holds none."""
     if partition_by:
         df = clustered(df, partition_by, spread)
     writer = df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    if partition_by and not table_exists(df.sparkSession, path, fmt):
+        partition = "/".join(f"{c}=0" for c in partition_by)
+        df.sparkSession.createDataFrame([], df.drop(*partition_by).schema).write.format(fmt).save(f"{path}/{partition}")
 
 
 def overwrite_partitions(

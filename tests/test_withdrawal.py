@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import duckdb
 from pyspark.sql import functions as F
 
 from roadstat.jobs import warehouse as J
@@ -47,3 +48,25 @@ def test_withdrawn_files_leave_no_trace_and_stay_out(spark, scratch):
     write_table(spark.createDataFrame([(first,)], "source_file string"), f"{scratch}/{withdrawal.WITHDRAWING}")
     J.incremental_fact_load(spark, source, scratch)
     _assert_without(spark, source, scratch, [last, first])
+
+
+def test_a_warehouse_whose_only_file_is_withdrawn_is_empty_and_loads_again(spark, scratch):
+    source, folder, target = table_folder("odd"), os.path.join(scratch, "source"), os.path.join(scratch, "warehouse")
+    os.makedirs(folder)
+    counts = f"read_parquet('{source}/traffic_counts.parquet')"
+    first, second = [f for (f,) in duckdb.sql(f"SELECT DISTINCT source_file FROM {counts} ORDER BY 1 LIMIT 2").fetchall()]
+    for name in ("authorities", "regions", "weather_reports"):
+        os.symlink(f"{source}/{name}.parquet", f"{folder}/{name}.parquet")
+
+    def deliver(*files):
+        names = ", ".join(f"'{f}'" for f in files)
+        duckdb.execute(f"COPY (SELECT * FROM {counts} WHERE source_file IN ({names})) TO '{folder}/traffic_counts.parquet'")
+
+    deliver(first)
+    assert J.withdraw_count_file(spark, folder, target).count() > 0
+    for name in ("fact", "current_counts", "dim_road"):
+        assert read_table(spark, f"{target}/{name}").count() == 0
+    deliver(first, second)
+    assert J.incremental_fact_load(spark, folder, target).count() > 0
+    J.upsert_latest_counts(spark, folder, target)
+    _assert_without(spark, folder, target, [first])
