@@ -10,7 +10,6 @@ language, so a batch of texts is scored by a single matrix product.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 
 from roadstat.llm.common import fold_is, read_table
 
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 LONGEST_SEQUENCE = 4
 # Byte sequences are told apart by a hash of so many bits.
@@ -35,6 +33,10 @@ RIDGE = 1e-3
 BATCH_TEXTS = 256
 
 
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def sequences_present(texts: list[str]) -> np.ndarray:
     """One row for each text: which byte sequences its whole lower-cased text
     holds, scaled to length 1."""
@@ -57,7 +59,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its share of all languages' scores."""
-        known = [k for k, t in enumerate(texts) if t and LETTER.search(t)] if self.languages else []
+        known = [k for k, t in enumerate(texts) if has_letter(t)] if self.languages else []
         found, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
         if known:
             outputs = np.clip(sequences_present([texts[k] for k in known]) @ self.weights, 1e-6, None)
@@ -111,7 +113,7 @@ def learn_languages(docs: DataFrame, usable: Column | None = None, id_column: st
     sample = rows.select(
         F.col(id_column).alias("id"), F.col(language_column).alias("language"), F.col(text_column).alias("text")
     ).where(F.length("text").between(1, SAMPLE_TEXT_CHARS)).join(chosen, ["id", "language"]).distinct().collect()
-    sample = sorted((r for r in sample if LETTER.search(r["text"])), key=lambda r: (r["language"], r["id"], r["text"]))
+    sample = sorted((r for r in sample if has_letter(r["text"])), key=lambda r: (r["language"], r["id"], r["text"]))
     return train_languages([r["text"] for r in sample], [r["language"] for r in sample])
 
 

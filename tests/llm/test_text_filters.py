@@ -107,6 +107,7 @@ def test_languages_of_odd_rows(spark):
     assert [f[1] for f in found if f[0] in (1, 2, 3)] == ["und"] * 4 and ("fr" in [f[1] for f in found if f[0] == 9])
     assert all(0 <= f[2] <= 1 for f in found) and len(found) == len(ODD) + 1
     assert L.learn_languages(docs).languages == []
+    assert model.predict(["½ ² ٣ _", "é"])[0][0] == "und" != model.predict(["½ é"])[0][0]
 
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
