@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Opening and closing anchors of the three delimited fields.
+# Opening and closing anchors of the three delimited fields; none needs escaping in a pattern.
 CODE_ANCHORS = ("of ", " on")
 DATE_ANCHORS = (" on ", " at")
 TIME_ANCHORS = ("at ", " the")
@@ -28,10 +28,6 @@ STRICT_TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
 BLANK_PATTERN = r"^\s*\z"
 
 
-def _escape(anchor: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() and ch != " " else ch for ch in anchor)
-
-
 def between(text: Column, opening: str, closing: str) -> Column:
     """Text after the first ``opening`` up to the next ``closing``.
 
@@ -39,13 +35,13 @@ def between(text: Column, opening: str, closing: str) -> Column:
     position after ``opening`` from which a ``closing`` follows; no later
     ``opening`` can succeed where the first one failed, so this is the text
     after the first ``opening``.  ``(?s)`` lets the text span any character."""
-    pattern = f"(?s)(?<={_escape(opening)}).*?(?={_escape(closing)})"
+    pattern = f"(?s)(?<={opening}).*?(?={closing})"
     return F.nullif(F.regexp_substr(text, F.lit(pattern)), F.lit(""))
 
 
 def after(text: Column, opening: str) -> Column:
     """Text after the first ``opening`` to the end, less one trailing CR."""
-    pattern = f"(?s)(?<={_escape(opening)}).*"
+    pattern = f"(?s)(?<={opening}).*"
     rest = F.regexp_replace(F.regexp_substr(text, F.lit(pattern)), r"\r\z", "")
     return F.nullif(rest, F.lit(""))
 

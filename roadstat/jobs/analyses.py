@@ -319,9 +319,8 @@ def flow_percentiles_by_road_category(spark: SparkSession, source_dir: str) -> D
 
 def _rounded_mean(total, count):
     """Mean of integers rounded half away from zero, in integer arithmetic."""
-    return F.when(
-        count > 0, F.signum(total).cast("bigint") * F.floor((2 * F.abs(total) + count) / (2 * count)).cast("bigint")
-    )
+    size = F.call_function("div", 2 * F.abs(total) + count, 2 * count)
+    return F.when(count > 0, F.when(total < 0, -size).otherwise(size))
 
 
 def impute_missing_class_counts(spark: SparkSession, source_dir: str) -> DataFrame:

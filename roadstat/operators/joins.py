@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup-sized sides up to this many rows are broadcast; larger ones are
+# Lookup-sized sides of up to so many bytes are broadcast; larger ones are
 # joined with a shuffle (sort-merge), and adaptive execution may still switch
 # to a broadcast at run time when the measured size turns out small.
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTES = 64 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when the rows of ``df`` take at most ``max_bytes``, else ``df``.
 
-    Counting runs one job; use it on lookups and stored dimensions, whose
-    counts come from file metadata or a few small files.
-    """
-    rows = df.count()
-    return F.broadcast(df) if rows <= max_rows else df
+    Rows are measured as text plus 8 bytes for each column.  Measuring runs one
+    job; use it on lookups and stored dimensions, which are cheap to read."""
+    text = F.octet_length(F.to_json(F.struct(*[df[c] for c in df.columns])))
+    size = df.agg(F.sum(text + 8 * len(df.columns))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
