@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstat.llm.common import read_table, stored
+from roadstat.operators.joins import bounded_broadcast
 
 ALLOW, BLOCK = "allow", "block"
 RULES = (
@@ -96,20 +97,22 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url_c
         "rule": rule, "ruled": ruled, "suffix": F.regexp_extract("host", r"[^.]*$", 0),
         "part": F.regexp_extract("path", "^/([^/]*)", 1),
     })
-    urls = parsed.select("_url", "host", "path", "ruled", "suffix", "part").where("ruled is not null")
-    sample = stored(urls.orderBy(F.xxhash64("_url"), "_url").limit(sample_urls).withColumn(
+    urls = parsed.select("_url", "host", "path", "ruled", "suffix", "part").where("ruled is not null").withColumn(
         "label", (F.col("ruled") == BLOCK).cast("double")
-    ))
-    blocked, known = sample.agg(F.avg("label"), F.count_distinct("label")).first()
-    # At most as many suffixes and parts as the sample has URLs.
+    )
+    sample = stored(urls.orderBy(F.xxhash64("_url"), "_url").limit(sample_urls))
+    known = sample.agg(F.count_distinct("label")).first()[0]
+    # Every labelled URL counts here; only the trees learn from a sample.
     seen = {
-        name: stored(sample.groupBy(name).agg(F.count(F.lit(1)).alias(f"{name}_urls"), F.avg("label").alias(f"{name}_blocked")))
+        name: stored(urls.groupBy(name).agg(F.count(F.lit(1)).alias(f"{name}_urls"), F.avg("label").alias(f"{name}_blocked")))
         for name in ("suffix", "part")
     }
+    blocked = seen["suffix"].agg(F.sum(F.col("suffix_urls") * F.col("suffix_blocked")) / F.sum("suffix_urls")).first()[0]
+    seen = {name: bounded_broadcast(counts) for name, counts in seen.items()}
 
     def described(frame: DataFrame) -> DataFrame:
         for name, counts in seen.items():
-            frame = frame.join(F.broadcast(counts), name, "left").withColumns({
+            frame = frame.join(counts, name, "left").withColumns({
                 f"{name}_urls": F.coalesce(f"{name}_urls", F.lit(0)),
                 f"{name}_blocked": F.coalesce(f"{name}_blocked", F.lit(blocked or 0.0)),
             })

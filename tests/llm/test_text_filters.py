@@ -155,3 +155,14 @@ def test_urls_by_rule_and_by_learned_verdict(spark):
         assert found[k]["verdict"] == verdict or verdict is None and found[k]["verdict"] in ("allow", "block")
     assert U.judge_urls(pages.limit(0)).count() == 0
     assert {r["verdict"] for r in U.judge_urls(pages.where("page_id in (3, 5, 6)")).collect()} == {"allow"}
+
+
+def test_every_labelled_url_counts_for_its_path_part(spark):
+    # More labelled URLs than the trees learn from; each part of a path has a few, all blocked or all allowed.
+    sites = [(f"http://s{k}.com/{'de' if k % 2 else 'fr'}/x", None) for k in range(400)]
+    rules = [("block", f"net/p{k}/") if k % 2 else ("allow", f"net/p{k}/") for k in range(40)]
+    known = [(f"http://h{n}.net/p{k}/x", None) for k in range(40) for n in range(5)]
+    asked = [(f"http://other.info/p{k}/x", "block" if k % 2 else "allow") for k in range(40)]
+    pages = spark.createDataFrame(sites + known + asked, "url string, expected string")
+    found = U.judge_urls(pages, [*U.RULES, *rules], sample_urls=60).where("expected is not null").collect()
+    assert len(found) == 40 and all(r["rule"] is None and r["verdict"] == r["expected"] for r in found)
