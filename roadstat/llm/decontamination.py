@@ -4,7 +4,8 @@ First the items' word n-grams are counted in all documents.  Of every few
 neighbouring n-grams of an item the rarest becomes a seed, so each stretch of
 each item has one, however often the item itself was copied.  Where a document
 holds a seed, the words around it are aligned with the item (Smith-Waterman),
-which bridges replaced, added and missing words.
+which bridges replaced, added and missing words.  Short items are looked for as
+they are, word for word.
 
 Documents are only scanned, never shuffled: what is sent to every task comes
 from the benchmark alone, in blocks of bounded size.
@@ -22,11 +23,18 @@ from pyspark.sql import functions as F
 
 from roadstat.llm.common import read_table
 
+# Scripts written without spaces: Thai, Lao, Burmese, Khmer, kana, Chinese characters.
+SPACELESS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+SPACELESS_LETTER = re.compile(f"[{SPACELESS}]")
 WORD = re.compile(r"\w+")
+# Vowel signs and tone marks belong to the letter before them.
+SIGNS = "\u0e31\u0e34-\u0e3a\u0e47-\u0e4e\u0eb1\u0eb4-\u0ebc\u0ec8-\u0ece\u102b-\u103e\u17b4-\u17d3\u3099\u309a"
+WORD_OR_LETTER = re.compile(rf"[^\W{SPACELESS}]+|(?!\W)[{SPACELESS}][{SIGNS}]*")
 SEED_WORDS = 3
 # One seed is taken from every so many neighbouring n-grams.
 SEED_EVERY = 3
-# Shorter items cannot be told from chance.
+# Edited copies of shorter items cannot be told from chance, so these count only
+# word for word.  A letter of a script without spaces says about half as much as a word.
 MIN_ITEM_WORDS = 8
 # Share of an item's words that must align, less one for each edit.
 MIN_SIMILARITY = 0.5
@@ -36,15 +44,38 @@ BLOCK_CHARS = 4_000_000
 TEXTS, ALIGNMENTS = 500, 4096
 
 
+def split_words(text: str) -> list[str]:
+    """Lower-cased words; each letter of a script without spaces is one."""
+    text = text.lower()
+    return (WORD if text.isascii() or not SPACELESS_LETTER.search(text) else WORD_OR_LETTER).findall(text)
+
+
+def is_short(words: list[str]) -> bool:
+    return sum(0.5 if SPACELESS_LETTER.match(w) else 1 for w in words[: 2 * MIN_ITEM_WORDS]) < MIN_ITEM_WORDS
+
+
 class Items:
-    """Benchmark items as word numbers, with the codes of their n-grams."""
+    """Benchmark items as word numbers, with the codes of their n-grams.
+
+    ``number`` gives the place of each long item in ``ids``; ``short`` holds the
+    short items by their number of words.
+    """
 
     def __init__(self, ids: list, texts: list[str]):
-        words = [WORD.findall(t.lower()) for t in texts]
-        long_enough = [k for k, w in enumerate(words) if len(w) >= MIN_ITEM_WORDS]
-        self.ids = [ids[k] for k in long_enough]
-        words = [words[k] for k in long_enough]
-        self.vocabulary = {w: n for n, w in enumerate(dict.fromkeys(w for item in words for w in item))}
+        split = [split_words(t) for t in texts]
+        self.ids = [i for i, w in zip(ids, split) if w]
+        split = [w for w in split if w]
+        self.vocabulary = {w: n for n, w in enumerate(dict.fromkeys(w for item in split for w in item))}
+        self.short: dict[int, dict[tuple[int, ...], list[int]]] = {}
+        self.number = []
+        for k, item in enumerate(split):
+            if is_short(item):
+                same = self.short.setdefault(len(item), {})
+                same.setdefault(tuple(self.vocabulary[w] for w in item), []).append(k)
+            else:
+                self.number.append(k)
+        self.short_codes = {n: np.unique(self.sequence_codes(np.array(list(same)).ravel(), n)[::n]) for n, same in self.short.items()}
+        words = [split[k] for k in self.number]
         self.lengths = np.fromiter(map(len, words), np.int64, len(words))
         self.words = np.full((len(words), self.lengths.max(initial=1)), -3, np.int64)
         for k, item in enumerate(words):
@@ -64,12 +95,34 @@ class Items:
             code, known = code * len(self.vocabulary) + part, known & (part >= 0)
         return np.where(known, code, -1)
 
+    @staticmethod
+    def sequence_codes(words: np.ndarray, length: int) -> np.ndarray:
+        """A hash of every ``length`` words that follow each other."""
+        count = max(len(words) - length + 1, 0)
+        code = np.zeros(count, np.uint64)
+        for k in range(length):
+            code = (code + words[k : k + count].astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+            code ^= code >> np.uint64(32)
+        return code
+
+    def find_short(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(text, item, last word)`` of the first place of each short item in each text."""
+        for length, codes in self.short_codes.items():
+            code = self.sequence_codes(words, length)
+            place = np.flatnonzero((codes[np.minimum(np.searchsorted(codes, code), len(codes) - 1)] == code) & (words[: len(code)] >= 0))
+            text = np.searchsorted(starts, place, side="right") - 1
+            # The first place of each sequence in each text.
+            first = np.unique(np.stack([text.astype(np.uint64), code[place]], axis=1), axis=0, return_index=True)[1] if len(place) else []
+            for k in first:
+                for item in self.short[length].get(tuple(words[place[k] : place[k] + length].tolist()), ()):
+                    yield int(text[k]), item, int(place[k] + length - 1 - starts[text[k]])
+
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers of all texts, -1 for other words and after each text,
         and where each text starts (one more start than texts)."""
         number, parts = self.vocabulary.get, []
         for text in texts:
-            found = WORD.findall((text or "").lower())
+            found = split_words(text or "")
             parts.append(np.fromiter((number(w, -1) for w in found), np.int64, len(found)))
             parts.append(np.array([-1]))
         lengths = np.fromiter(map(len, parts), np.int64, len(parts)).reshape(-1, 2).sum(1)
@@ -131,11 +184,14 @@ def _leaks(items: Items, texts: list[str | None], min_similarity: float) -> list
         best, end = align(items.words[item][:, : items.lengths[item].max()], passage)
         similarity = best / items.lengths[item]
         for k in np.flatnonzero(similarity >= min_similarity):
-            leak = {"item_id": items.ids[item[k]], "similarity": float(similarity[k]),
+            number = items.number[item[k]]
+            leak = {"item_id": items.ids[number], "similarity": float(similarity[k]),
                     "last_word": int(begin[k] + end[k] - starts[text[k]])}
-            known = found[text[k]].get(item[k])
+            known = found[text[k]].get(number)
             if known is None or leak["similarity"] > known["similarity"]:
-                found[text[k]][item[k]] = leak
+                found[text[k]][number] = leak
+    for k, number, last in items.find_short(words, starts):
+        found[k][number] = {"item_id": items.ids[number], "similarity": 1.0, "last_word": last}
     return [[x[k] for k in sorted(x)] for x in found]
 
 
@@ -172,8 +228,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
     """``docs`` with ``leaks``: item, similarity and last word of the best place
     for every benchmark item that the whole text holds, ordered as the items.
 
-    Null and empty texts hold none.  Items without a text or of fewer than
-    ``MIN_ITEM_WORDS`` words are passed over; repeated items are reported each.
+    Null and empty texts hold none.  Items without a word are passed
+    over; those of fewer than ``MIN_ITEM_WORDS`` words, even of one, are found
+    word for word only.  Repeated items are reported each.
     Repeated documents stay repeated; a column named ``leaks`` is replaced.
     Without items, or without documents, no leaks are found.
     """

@@ -93,6 +93,19 @@ def test_finds_whole_and_edited_items_only(spark):
     assert D.find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_finds_short_items_word_for_word(spark):
+    # Invented questions and texts.
+    items = [(1, "Who built the old mill?"), (2, "水はどこから来ますか。"), (3, "who built the OLD mill"), (4, "harbour"), (5, "?!"),
+             (6, "河流从山谷向北流过七座古老的磨坊然后到达港口")]
+    texts = [(1, f"{prose(1, 30)} who built the old, mill {prose(2, 9)}"), (2, "who built the very old mill"), (3, "問い:水はどこから来ますか?川から"),
+             (4, "who built the old"), (5, "mill who built the old"), (6, "the harbour, the harbour"), (7, "harbours"),
+             (8, "问题:河流从山谷向南流过七座古老的磨坊然后到达港口。"), (None, None)]
+    docs = documents(spark, [(i, t, None, None) for i, t in texts])
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {r["doc_id"]: [(x["item_id"], x["last_word"]) for x in r["leaks"]] for r in D.find_leaks(docs, benchmark).collect() if r["leaks"]}
+    assert found == {1: [(1, 34), (3, 34)], 3: [(2, 11)], 6: [(4, 1)], 8: [(6, 23)]}
+
+
 def test_languages_of_documents_that_were_held_out(spark):
     folder = table_folder("sf0.01")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "lang")
