@@ -150,6 +150,26 @@ def test_license_phrases_at_edges_repeats_and_changes(spark):
     assert C.scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_usual_notices_and_whole_licenses(spark):
+    notice = "you can redistribute it under the terms of the GNU {} Public License as published by the Free Software Foundation"
+    gpl = C.full_text("gpl-3").split()
+    texts = [
+        (notice.format("General"), "gpl"), (notice.format("Lesser General"), ""), (notice.format("Affero General"), ""),
+        ("Unlike the GNU General Public License, it asks for little.", ""),
+        ("Use of this source code is governed by a BSD-style license", "bsd"),
+        (" ".join(w for k, w in enumerate(gpl) if k % 50), "gpl"), (" ".join(gpl[:2000]), ""), (C.full_text("gpl-2"), "gpl"),
+        (C.full_text("gpl-2").replace("general public", "lesser general public"), ""),
+        (C.CC_OPENING.format(C.CC_BY), "cc-by"), (C.CC_OPENING.format(C.CC_BY_NC), "cc-by-nc"),
+    ]
+    docs = documents(spark, [(k, t, None, None) for k, (t, _) in enumerate(texts)])
+    found = {r["id"]: r["labels"] for r in C.scan_licenses(docs).collect()}
+    assert [found[k] for k in range(len(texts))] == [label for _, label in texts]
+    # Every place of a long wording counts once.
+    long = prose(5, 300)
+    half = documents(spark, [(1, long, None, None), (2, " ".join(long.split()[:202]), None, None)])
+    assert {r["id"]: r["score"] for r in C.scan_licenses(half, wordings=[("own", long)]).collect()} == {1: 1.0, 2: 200 / 298}
+
+
 def test_urls_by_rule_and_by_learned_verdict(spark):
     urls = [
         ("https://A.Example.org/es/1?x=1", "a.example.org", "/es/1", "example.org/es/", "block"),
