@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadstat.config import shared_dir
@@ -23,6 +23,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def within_size(chosen: DataFrame, key: str, limit: int) -> DataFrame:
+    """Rows of each ``key``, shortest texts (``chars``) first, until these have
+    ``limit`` characters together; always at least one row."""
+    before = Window.partitionBy(key).orderBy("chars", "id").rowsBetween(Window.unboundedPreceding, -1)
+    return chosen.withColumn("before", F.coalesce(F.sum("chars").over(before), F.lit(0))).where(F.col("before") < limit).drop("before")
+
+
 def crc32_of_id(column: str = "doc_id") -> Column:
     """CRC-32 of an id written as decimal text; splits rows into stable folds."""
     return F.crc32(F.col(column).cast("string").cast("binary"))

@@ -18,13 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadstat.llm.common import fold_is, read_table
+from roadstat.llm.common import fold_is, read_table, within_size
 
 UNDETERMINED = "und"
 LONGEST_SEQUENCE = 4
 # Byte sequences are told apart by a hash of so many bits.
 HASH_BITS = 15
-# Bounds of the labelled sample, for each language, and landmarks in all.
+# Bounds of the labelled sample, for each language: texts, and characters for each
+# of them on average, longer texts being taken last; and landmarks in all.
 SAMPLE_TEXTS = 400
 SAMPLE_TEXT_CHARS = 20_000
 LANDMARKS = 300
@@ -95,24 +96,25 @@ def learn_languages(docs: DataFrame, usable: Column | None = None, id_column: st
                     language_column: str = "lang") -> LanguageModel:
     """Train on at most ``SAMPLE_TEXTS`` texts of each language, those with the
     smallest id hashes among texts of up to ``SAMPLE_TEXT_CHARS`` characters.
+    Where these are too few, longer texts follow, shortest first, until the
+    language has as many characters as it may have in all.
 
     ``usable`` restricts the documents.  Rows without id, language or text are
     passed over; with nothing left, every text is undetermined.
     """
     rows = docs.where(usable) if usable is not None else docs
-    ids = rows.where(F.length(text_column).between(1, SAMPLE_TEXT_CHARS)).select(
-        F.col(id_column).alias("id"), F.col(language_column).alias("language")
-    ).where("id is not null and language is not null").distinct().withColumn("hash", F.xxhash64("id")).withColumn(
+    texts = rows.select(
+        F.col(id_column).alias("id"), F.col(language_column).alias("language"), F.col(text_column).alias("text")
+    ).withColumn("chars", F.length("text")).where("chars > 0")
+    ids = texts.select("id", "language", "chars").where("id is not null and language is not null").distinct().withColumn("hash", F.xxhash64("id")).withColumn(
         "part", F.pmod("hash", F.lit(64))
     )
     # The first of each part, then the first of these: one language may hold most rows.
     for part in (["language", "part"], ["language"]):
-        order = Window.partitionBy(*part).orderBy("hash", "id")
+        order = Window.partitionBy(*part).orderBy(F.greatest("chars", F.lit(SAMPLE_TEXT_CHARS)), "hash", "id", "chars")
         ids = ids.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SAMPLE_TEXTS)
-    chosen = F.broadcast(ids.select("id", "language"))
-    sample = rows.select(
-        F.col(id_column).alias("id"), F.col(language_column).alias("language"), F.col(text_column).alias("text")
-    ).where(F.length("text").between(1, SAMPLE_TEXT_CHARS)).join(chosen, ["id", "language"]).distinct().collect()
+    chosen = within_size(ids.select("id", "language", "chars"), "language", SAMPLE_TEXTS * SAMPLE_TEXT_CHARS)
+    sample = texts.join(F.broadcast(chosen), ["id", "language", "chars"]).distinct().collect()
     sample = sorted((r for r in sample if has_letter(r["text"])), key=lambda r: (r["language"], r["id"], r["text"]))
     return train_languages([r["text"] for r in sample], [r["language"] for r in sample])
 

@@ -23,12 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstat.llm.common import fold_is, read_table
+from roadstat.llm.common import fold_is, read_table, stored, within_size
 
 WORD = re.compile(r"[^\W\d_]+")
 THRESHOLD = 0.7
 
-# Bounds of the labelled sample that the tagger learns from.
+# Bounds of the labelled sample that the tagger learns from: documents, and
+# characters for each of them on average.  Longer texts are taken last.
 SAMPLE_DOCUMENTS_PER_LABEL = 2_000
 SAMPLE_TEXT_CHARS = 20_000
 
@@ -206,7 +207,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
                    text_column: str = "text", label_column: str = "toxic",
                    per_label: int = SAMPLE_DOCUMENTS_PER_LABEL) -> Tagger:
     """Train on at most ``per_label`` labelled documents of each kind, those
-    with the smallest id hashes, of up to ``SAMPLE_TEXT_CHARS`` characters.
+    with the smallest id hashes among texts of up to ``SAMPLE_TEXT_CHARS``
+    characters.  Where these are too few, longer texts follow, shortest first,
+    until the sample has as many characters as it may have in all.
 
     ``usable`` restricts the labelled ids.  Null labels, ids without a document
     and empty texts are passed over; an id labelled both ways counts as toxic.
@@ -215,10 +218,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
         [usable.alias("usable")] if usable is not None else [F.lit(True).alias("usable")]
     )).where("usable and id is not null and toxic in (0, 1)").groupBy("id").agg(F.max("toxic").alias("toxic"))
     share = known.agg(F.avg("toxic")).first()[0] or 0.0
-    chosen = [known.where(F.col("toxic") == y).orderBy(F.xxhash64("id"), "id").limit(per_label) for y in (0, 1)]
-    rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")).where(
-        F.length("text").between(1, SAMPLE_TEXT_CHARS)
-    ).join(F.broadcast(chosen[0].unionByName(chosen[1])), "id").select("id", "text", "toxic").collect()
+    texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")).withColumn("chars", F.length("text")).where("chars > 0")
+    sized = stored(texts.select("id", "chars").join(known, "id").distinct())
+    order = [F.greatest("chars", F.lit(SAMPLE_TEXT_CHARS)), F.xxhash64("id"), "id", "chars"]
+    clean, toxic = (sized.where(F.col("toxic") == y).orderBy(*order).limit(per_label) for y in (0, 1))
+    chosen = within_size(clean.unionByName(toxic), "toxic", per_label * SAMPLE_TEXT_CHARS)
+    rows = texts.join(F.broadcast(chosen), ["id", "chars"]).select("id", "text", "toxic").distinct().collect()
     rows.sort(key=lambda r: (r["id"], r["text"]))
     return train_tagger([r["text"] for r in rows], [r["toxic"] for r in rows], share)
 

@@ -65,6 +65,17 @@ def test_toxicity_of_odd_rows(spark):
     assert {r["toxicity"] for r in T.score_toxicity(odd, untrained).collect()} == {0.0}
 
 
+def test_long_texts_are_learned_from_where_short_ones_are_missing(spark):
+    # Made up: books in which only toxic ones of this test use one word.
+    books = [(k, re.sub(" (r|s|q)", r" scowl \1", prose(k, 4000)) if k % 2 else prose(k, 4000), k % 2) for k in range(1, 41)]
+    assert min(len(t) for _, t, _ in books) > T.SAMPLE_TEXT_CHARS
+    docs = documents(spark, [(i, t, "en" if i % 4 else "fr", None) for i, t, _ in books])
+    labels = spark.createDataFrame([(i, y) for i, _, y in books], "doc_id long, toxic int")
+    scores = {r["doc_id"]: r["toxicity"] for r in T.score_toxicity(docs, T.learn_toxicity(docs, labels)).collect()}
+    assert all((scores[i] > 0.5) == bool(y) for i, _, y in books)
+    assert L.learn_languages(docs).languages == ["en", "fr"]
+
+
 def test_alignment_score_equals_the_full_table():
     rng = np.random.default_rng(3)
     items, passages = rng.integers(0, 4, (20, 7)), rng.integers(0, 4, (20, 15))
