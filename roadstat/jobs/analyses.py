@@ -14,25 +14,31 @@ from pyspark.sql import functions as F
 
 from roadstat.jobs.sql_common import CURRENT_COUNTS_CTE, DIM_REGIONS_CTE, TYPED_COUNTS_CTE, with_ctes
 from roadstat.operators import dimensions as D
-from roadstat.operators.current import current_from_typed
-from roadstat.operators.ingest import type_counts
+from roadstat.operators.current import current_from_typed, latest_counts
+from roadstat.operators.ingest import accepted, type_counts
 from roadstat.operators.joins import bounded_broadcast
 from roadstat.operators.ordered import top_k_per_group
-from roadstat.plans.incremental import read_current_counts
-from roadstat.schemas import AUTHORITY, CLASS_MEASURES
+from roadstat.plans.incremental import CURRENT, MERGED, WITHDRAWN, without_files
+from roadstat.schemas import AUTHORITY, CLASS_MEASURES, CURRENT_COUNT_COLUMNS
 from roadstat.sources.raw import RawTables
-from roadstat.sources.store import table_exists
+from roadstat.sources.store import TableChanges
 
 AMV = "all_motor_vehicles"
 
 
 def current_counts(raw: RawTables) -> DataFrame:
-    """The current counts: as stored in the source folder by ``upsert_latest_counts``
-    with that folder as its target, otherwise chosen from the raw rows."""
-    stored = f"{raw.folder.rstrip('/')}/current_counts"
-    if table_exists(raw.spark, stored):
-        return read_current_counts(raw.spark, stored)
-    return current_from_typed(type_counts(raw.counts))
+    """The current counts of all delivered files.
+
+    Where ``upsert_latest_counts`` has stored them in the source folder, only files
+    that came later are typed, and merged into what is stored."""
+    stored = TableChanges(raw.spark, raw.folder)
+    if not stored.has(CURRENT):
+        return current_from_typed(type_counts(raw.counts))
+    known = stored.read(CURRENT).select(*CURRENT_COUNT_COLUMNS)
+    if without_files(raw.counts.select("source_file"), stored, MERGED, WITHDRAWN).isEmpty():
+        return known
+    later = accepted(type_counts(without_files(raw.counts, stored, MERGED, WITHDRAWN)))
+    return latest_counts(known.unionByName(later.select(*CURRENT_COUNT_COLUMNS)))
 
 
 def current_known(raw: RawTables) -> DataFrame:

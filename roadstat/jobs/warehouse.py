@@ -30,7 +30,7 @@ from roadstat.operators.joins import bounded_broadcast
 from roadstat.plans import warehouse as P
 from roadstat.schemas import AUTHORITY, CURRENT_COUNT_COLUMNS
 from roadstat.sources.raw import RawTables
-from roadstat.sources.store import read_table, table_exists, write_table
+from roadstat.sources.store import TableChanges, read_table, write_table
 
 
 def _target(spark: SparkSession, target: str | None, name: str) -> str:
@@ -43,7 +43,6 @@ def ingest_counts(spark: SparkSession, source_dir: str, quarantine: str | None =
     Rejected rows are also written, with their reason, to the ``quarantine``
     table (replaced on each run)."""
     raw = RawTables(spark, source_dir)
-    raw.check_count_headers()
     typed = type_counts(raw.counts)
     write_table(rejected(typed), _target(spark, quarantine, "quarantine"))
     return typed
@@ -194,14 +193,12 @@ UPSERT_LATEST_COUNTS_SQL = (
 
 def upsert_latest_counts(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Merge all count deliveries into the stored current-counts table."""
-    from roadstat.plans.incremental import WITHDRAWN, merge_current_counts, read_current_counts
+    from roadstat.plans.incremental import WITHDRAWN, merge_current_counts, read_current_counts, without_files
 
     target = _target(spark, target, "warehouse")
-    path, counts = f"{target}/current_counts", RawTables(spark, source_dir).counts
-    if table_exists(spark, f"{target}/{WITHDRAWN}"):
-        counts = counts.join(read_table(spark, f"{target}/{WITHDRAWN}"), "source_file", "left_anti")
-    merge_current_counts(type_counts(counts), path)
-    return read_current_counts(spark, path)
+    counts = without_files(RawTables(spark, source_dir).counts, TableChanges(spark, target), WITHDRAWN)
+    merge_current_counts(type_counts(counts), target)
+    return read_current_counts(spark, target)
 
 
 def incremental_fact_load(
@@ -212,11 +209,8 @@ def incremental_fact_load(
     Returns the stored fact, which always equals a full build over the files
     loaded so far."""
     from roadstat.plans.incremental import load_new_files
-    from roadstat.plans.withdrawal import finish_withdrawal
 
-    target = _target(spark, target, "warehouse")
-    finish_withdrawal(spark, target)
-    return load_new_files(RawTables(spark, source_dir), target, max_files)
+    return load_new_files(RawTables(spark, source_dir), _target(spark, target, "warehouse"), max_files)
 
 
 def withdraw_count_file(
@@ -232,6 +226,6 @@ def withdraw_count_file(
     incremental_fact_load(spark, source_dir, target)
     upsert_latest_counts(spark, source_dir, target)
     if source_file is None:
-        last = RawTables(spark, source_dir).counts.agg(F.max(F.struct("loaded_at", "source_file")).alias("f")).first()
-        source_file = last["f"]["source_file"]
+        last = RawTables(spark, source_dir).counts.agg(F.max(F.struct("loaded_at", "source_file")).alias("f")).first()["f"]
+        source_file = last["source_file"] if last else ""
     return withdraw_file(spark, target, source_file)

@@ -1,19 +1,16 @@
 """Incremental loads: merging deliveries and loading new count files.
 
 Both stored tables are partitioned by ``month_key`` (year * 100 + month of the
-count date), and a load rewrites only the months its new rows touch, using a
-dynamic partition overwrite.  The merged months are checkpointed to the
-shared folder before they are written, so the write never reads the files it
-replaces.  The set of touched months is bounded by the calendar (twelve per
-year of data), so it is collected to prune the stored partitions.
-
-``load_new_files`` keeps a ledger of loaded count files.  A run writes down the
-files it takes, stages their typed rows, rewrites the fact months that they or
-changed weather reports touch (all months if a dimension id had to move or a
-lookup changed), then stores the dimensions and finally records the
-files in the ledger.  A run stopped at any point leaves the files unrecorded,
-so the next run redoes exactly the unfinished work: staging and month writes
-are overwrites, so repeating them neither loses nor doubles a row.
+count date), and a load writes new versions of only the months its new rows touch.
+The set of touched months is bounded by the calendar (twelve per year of data), so
+it is collected to prune the stored partitions.
+
+``load_new_files`` keeps a ledger of loaded count files.  A run adds their typed rows
+to those of earlier files, rebuilds the fact months that they or changed weather
+reports touch (all months if a dimension id had to move or a lookup changed), and
+writes the dimensions and the ledger.  All of this counts at once, at the end of the
+run.  A run that stops before leaves the warehouse as it was, and the next one takes
+the same files again.
 """
 
 from __future__ import annotations
@@ -24,12 +21,22 @@ from pyspark.sql import functions as F
 from roadstat.functions import counts as C
 from roadstat.operators import dimensions as D
 from roadstat.operators.current import latest_counts
-from roadstat.operators.ingest import type_counts
+from roadstat.operators.ingest import accepted, type_counts
 from roadstat.operators.joins import bounded_broadcast
 from roadstat.plans import warehouse as P
 from roadstat.schemas import CURRENT_COUNT_COLUMNS
 from roadstat.sources.raw import RawTables
-from roadstat.sources.store import append_rows, overwrite_partitions, read_table, table_exists, write_table
+from roadstat.sources.store import TableChanges
+
+CURRENT = "current_counts"
+CURRENT_SPREAD = ["count_point_id", "count_date"]
+# Files whose rows the current counts hold.
+MERGED = "_merged_files"
+
+# Further tables of an incrementally loaded warehouse.
+LEDGER = "_loaded_files"
+STAGED = "_staged_counts"
+WITHDRAWN = "_withdrawn_files"
 
 
 def months_of(df: DataFrame) -> list[int | None]:
@@ -44,46 +51,44 @@ def in_months(df: DataFrame, months: list[int | None]) -> DataFrame:
     return df.where(keep)
 
 
-def merge_current_counts(incoming: DataFrame, path: str) -> list[int]:
-    """Merge typed count rows into the current-counts table at ``path`` and
-    return the months it rewrote.
+def with_month(df: DataFrame) -> DataFrame:
+    return df.withColumn("month_key", C.month_key(F.col("count_date")))
+
+
+def without_files(rows: DataFrame, tables: TableChanges, *lists: str) -> DataFrame:
+    """Rows of files that none of some stored lists of files names."""
+    for name in lists:
+        if tables.has(name):
+            rows = rows.join(bounded_broadcast(tables.read(name).select("source_file")), "source_file", "left_anti")
+    return rows
+
+
+def merge_current_counts(incoming: DataFrame, target: str) -> None:
+    """Merge typed count rows into the current-counts table of the folder ``target``.
 
     Accepted rows only; per natural key the latest delivery wins (see
     ``operators.current``).  Merging the same rows again changes nothing, and
     an older delivery never replaces a newer one.
     """
-    spark = incoming.sparkSession
-    rows = incoming
-    if "reject_reason" in rows.columns:
-        rows = rows.where(F.col("reject_reason").isNull())
-    rows = rows.select(*CURRENT_COUNT_COLUMNS)
-    rows = rows.withColumn("month_key", C.month_key(F.col("count_date")))
-    months = months_of(rows)
-    if table_exists(spark, path):
-        stored = in_months(read_table(spark, path), months).select(*CURRENT_COUNT_COLUMNS, "month_key")
-        rows = stored.unionByName(rows)
-    merged = latest_counts(rows).withColumn("month_key", C.month_key(F.col("count_date")))
-    overwrite_partitions(merged.checkpoint(eager=True), path, ["month_key"], spread=["count_point_id", "count_date"])
-    return months
-
-
-def read_current_counts(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path).select(*CURRENT_COUNT_COLUMNS)
-
-
-# Sub-folders of an incrementally loaded warehouse.
-LEDGER = "_loaded_files"
-PENDING = "_pending_files"
-STAGED = "_staged_counts"
-WITHDRAWN = "_withdrawn_files"
+    files = incoming.select("source_file").distinct()
+    rows = accepted(incoming) if "reject_reason" in incoming.columns else incoming
+    rows = with_month(rows.select(*CURRENT_COUNT_COLUMNS))
+    with TableChanges(incoming.sparkSession, target) as tables:
+        months = months_of(rows)
+        if tables.has(CURRENT):
+            rows = in_months(tables.read(CURRENT), months).unionByName(rows)
+        tables.replace_partitions(CURRENT, with_month(latest_counts(rows)), months, "month_key", CURRENT_SPREAD)
+        tables.append(MERGED, without_files(files, tables, MERGED))
+
+
+def read_current_counts(spark: SparkSession, target: str) -> DataFrame:
+    """The stored current counts of the folder ``target``."""
+    return TableChanges(spark, target).read(CURRENT).select(*CURRENT_COUNT_COLUMNS)
 
 
-def recorded_files(spark: SparkSession, target: str) -> DataFrame:
-    """Files that the warehouse at ``target`` holds: loaded and not withdrawn."""
-    files = read_table(spark, f"{target}/{LEDGER}").select("source_file")
-    if table_exists(spark, f"{target}/{WITHDRAWN}"):
-        files = files.join(read_table(spark, f"{target}/{WITHDRAWN}"), "source_file", "left_anti")
-    return files
+def recorded_files(tables: TableChanges) -> DataFrame:
+    """Files that a warehouse holds: loaded and not withdrawn."""
+    return without_files(tables.read(LEDGER), tables, WITHDRAWN)
 
 
 def ids_moved(old: DataFrame, new: DataFrame, keys: list[str], id_col: str) -> bool:
@@ -96,23 +101,6 @@ def ids_moved(old: DataFrame, new: DataFrame, keys: list[str], id_col: str) -> b
     return not renamed.join(new, cond, "inner").where(F.col("_old_id") != F.col(id_col)).isEmpty()
 
 
-def _files_to_load(raw: RawTables, target: str, max_files: int | None) -> DataFrame:
-    """Files of this run, written down before anything else changes.
-
-    Files of a run that stopped come first, whatever ``max_files`` says."""
-    spark = raw.spark
-
-    def unrecorded(files: DataFrame) -> DataFrame:
-        ledger = f"{target}/{LEDGER}"
-        return files.join(read_table(spark, ledger), "source_file", "left_anti") if table_exists(spark, ledger) else files
-
-    pending = f"{target}/{PENDING}"
-    if not table_exists(spark, pending) or unrecorded(read_table(spark, pending)).isEmpty():
-        files = unrecorded(raw.counts.select("source_file").where("source_file is not null").distinct())
-        write_table(files if max_files is None else files.orderBy("source_file").limit(max_files), pending)
-    return unrecorded(read_table(spark, pending)).checkpoint(eager=True)
-
-
 def _differ(old: DataFrame, new: DataFrame) -> DataFrame:
     """Rows that only one of two tables holds."""
     new = new.select(*old.columns)
@@ -126,7 +114,7 @@ def _reweathered_months(old: DataFrame, new: DataFrame) -> list[int]:
     return months_of(_differ(old, new).select(F.explode(months).alias("d")).select(C.month_key(F.col("d")).alias("month_key")))
 
 
-def load_new_files(raw: RawTables, target: str, max_files: int | None = None) -> DataFrame | None:
+def load_new_files(raw: RawTables, target: str, max_files: int | None = None) -> DataFrame:
     """Load count files not yet in the ledger; return the stored fact.
 
     After any sequence of runs, stopped or not, the stored fact equals a full
@@ -134,81 +122,54 @@ def load_new_files(raw: RawTables, target: str, max_files: int | None = None) ->
     and lookups of the last run.
     """
     spark = raw.spark
-    ledger_path, staged_path, fact_path = f"{target}/{LEDGER}", f"{target}/{STAGED}", f"{target}/fact"
-    new_files = _files_to_load(raw, target, max_files)
-    has_dims = table_exists(spark, f"{target}/dim_road")
-    regions = bounded_broadcast(D.dim_regions(raw.authorities, raw.regions))
-    weather = P.weather_dimension(raw.weather_lines, regions, "interval").checkpoint(eager=True)
-    moved_lookups, touched = False, []
-    if has_dims:
-        moved_lookups = not _differ(read_table(spark, f"{target}/dim_regions"), regions).isEmpty()
-        touched = _reweathered_months(read_table(spark, f"{target}/dim_weather"), weather)
-    if new_files.isEmpty() and not moved_lookups and not touched:
-        return read_table(spark, fact_path) if table_exists(spark, fact_path) else None
-
-    # 1. Stage the typed rows of the new files into their month partitions.
-    #    Rows an earlier, stopped run staged for the same files are replaced.
-    files = bounded_broadcast(new_files)
-    if not new_files.isEmpty():
-        new_rows = type_counts(raw.counts.join(files, "source_file", "left_semi")).withColumn(
-            "month_key", C.month_key(F.col("count_date"))
+    with TableChanges(spark, target) as tables:
+        files = without_files(raw.counts.select("source_file").where("source_file is not null").distinct(), tables, LEDGER)
+        if max_files is not None:
+            files = files.orderBy("source_file").limit(max_files)
+        files = bounded_broadcast(files.checkpoint(eager=True))
+        loaded = tables.has("fact")
+        regions = bounded_broadcast(D.dim_regions(raw.authorities, raw.regions, check=True))
+        weather = P.weather_dimension(raw.weather_lines, regions, "interval").checkpoint(eager=True)
+        moved_lookups, touched = False, []
+        if loaded:
+            moved_lookups = not _differ(tables.read("dim_regions"), regions).isEmpty()
+            touched = _reweathered_months(tables.read("dim_weather"), weather)
+            if files.isEmpty() and not moved_lookups and not touched:
+                return tables.read("fact")
+
+        # 1. Add the typed rows of the new files, and record these as loaded.
+        new_rows = with_month(type_counts(raw.counts.join(files, "source_file", "left_semi"))).checkpoint(eager=True)
+        touched = list({*touched, *months_of(new_rows)})
+        staged = tables.append(STAGED, new_rows, "month_key", ["source_file", "count_point_id"])
+        tables.append(LEDGER, files)
+        rows = staged.join(bounded_broadcast(recorded_files(tables)), "source_file", "left_semi")
+
+        # 2. Dimensions over the loaded rows: stored members plus the new ones.
+        road_members, dir_members = new_rows.select("road_category", "road_type"), new_rows.select("direction_of_travel")
+        times = D.dim_time(new_rows)
+        if loaded:
+            old_road, old_dirs = tables.read("dim_road"), tables.read("dim_directions")
+            road_members = old_road.select("road_category", "road_type").unionByName(road_members)
+            dir_members = old_dirs.select("direction_of_travel").unionByName(dir_members)
+            times = tables.read("dim_time").unionByName(times).distinct()
+        tables.write("dim_regions", regions)
+        weather = tables.write("dim_weather", weather)
+        road = bounded_broadcast(tables.write("dim_road", D.dim_road(road_members)))
+        dirs = bounded_broadcast(tables.write("dim_directions", D.dim_directions(dir_members)))
+        times = tables.write("dim_time", times)
+        moved = loaded and (
+            ids_moved(old_road, road, ["road_category", "road_type"], "road_id")
+            or ids_moved(old_dirs, dirs, ["direction_of_travel"], "direction_id")
         )
-        new_months = months_of(new_rows)
-        touched = list({*touched, *new_months})
-        if table_exists(spark, staged_path):
-            kept = in_months(read_table(spark, staged_path), new_months).join(files, "source_file", "left_anti")
-            new_rows = kept.unionByName(new_rows.select(*kept.columns))
-        overwrite_partitions(new_rows.checkpoint(eager=True), staged_path, ["month_key"], spread=["source_file", "count_point_id"])
-    staged = read_table(spark, staged_path)
-    all_files = new_files
-    if table_exists(spark, ledger_path):
-        all_files = all_files.unionByName(recorded_files(spark, target))
-    current_rows = staged.join(bounded_broadcast(all_files), on="source_file", how="left_semi")
-    new_staged = staged.join(files, "source_file", "left_semi")
-
-    # 2. Dimensions over the loaded rows: stored members plus the new ones.
-    if has_dims:
-        old_road = read_table(spark, f"{target}/dim_road")
-        old_dirs = read_table(spark, f"{target}/dim_directions")
-        road_members = old_road.select("road_category", "road_type").unionByName(
-            new_staged.select("road_category", "road_type")
-        )
-        dir_members = old_dirs.select("direction_of_travel").unionByName(new_staged.select("direction_of_travel"))
-        times = read_table(spark, f"{target}/dim_time").unionByName(D.dim_time(new_staged)).distinct()
-    else:
-        road_members = current_rows.select("road_category", "road_type")
-        dir_members = current_rows.select("direction_of_travel")
-        times = D.dim_time(current_rows)
-    road = D.dim_road(road_members).checkpoint(eager=True)
-    dirs = D.dim_directions(dir_members).checkpoint(eager=True)
-    times = times.checkpoint(eager=True)
-    moved = has_dims and (
-        ids_moved(old_road, road, ["road_category", "road_type"], "road_id")
-        or ids_moved(old_dirs, dirs, ["direction_of_travel"], "direction_id")
-    )
-
-    # 3. Rewrite the fact months that new rows or changed weather touch, or all
-    #    of them if ids or lookups changed.
-    everything = moved or moved_lookups or not has_dims
-    scope = current_rows if everything else in_months(current_rows, touched)
-    fact = P.fact_table(
-        P.accepted_known_counts(scope.drop("month_key"), regions),
-        weather,
-        bounded_broadcast(road),
-        bounded_broadcast(dirs),
-    )
-    if everything:
-        write_table(fact, fact_path, partition_by=["month_key"], spread=P.FACT_SPREAD)
-    else:
-        overwrite_partitions(fact, fact_path, ["month_key"], spread=P.FACT_SPREAD)
-
-    P.store_members(target, P.Warehouse(regions, weather, road, dirs, times, None), None if everything else touched)
-
-    # 4. Store the dimensions, then record the files as loaded.
-    write_table(D.dim_regions(raw.authorities, raw.regions, check=False), f"{target}/dim_regions")
-    write_table(weather, f"{target}/dim_weather")
-    write_table(road, f"{target}/dim_road")
-    write_table(dirs, f"{target}/dim_directions")
-    write_table(times, f"{target}/dim_time")
-    append_rows(new_files, ledger_path)
-    return read_table(spark, fact_path)
+
+        # 3. Rebuild the fact months that new rows or changed weather touch, or all
+        #    of them if ids or lookups changed.
+        everything = moved or moved_lookups or not loaded
+        scope = (rows if everything else in_months(rows, touched)).drop("month_key")
+        fact = P.fact_table(P.accepted_known_counts(scope, regions), weather, road, dirs)
+        if everything:
+            tables.write("fact", fact, "month_key", P.FACT_SPREAD)
+        else:
+            tables.replace_partitions("fact", fact, touched, "month_key", P.FACT_SPREAD)
+        P.store_members(tables, P.Warehouse(regions, weather, road, dirs, times, None), None if everything else touched)
+        return tables.read("fact")

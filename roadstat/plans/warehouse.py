@@ -2,7 +2,8 @@
 
 ``build_warehouse`` defines all six tables lazily from the raw inputs.
 ``rebuild_warehouse`` writes them (dimensions first, then the fact, which is
-re-derived from the stored dimensions) and replaces any earlier content.
+re-derived from the stored dimensions).  Readers see the earlier warehouse until
+all six are written.
 
 Fact plan, in order:
 
@@ -32,7 +33,7 @@ from roadstat.operators.ingest import accepted, type_counts
 from roadstat.operators.joins import bounded_broadcast
 from roadstat.schemas import AUTHORITY, FACT_COLUMNS, FACT_MEASURES, NO_VALUE, WAREHOUSE_TABLES
 from roadstat.sources.raw import RawTables
-from roadstat.sources.store import read_table, table_exists, write_table
+from roadstat.sources.store import TableChanges
 
 WEATHER_RULES = ("interval", "end_hour")
 # Columns that split one month of the stored fact over several write tasks.
@@ -150,53 +151,53 @@ def build_warehouse(raw: RawTables, rule: str = "interval", check_lookups: bool
 
 def load_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """Stored tables under ``folder`` (one sub-folder per table)."""
-    tables = {name: read_table(spark, f"{folder}/{name}") for name in WAREHOUSE_TABLES}
-    if table_exists(spark, f"{folder}/{MEMBERS}"):
-        tables["members"] = read_table(spark, f"{folder}/{MEMBERS}")
+    stored = TableChanges(spark, folder)
+    tables = {name: stored.read(name) for name in WAREHOUSE_TABLES}
+    if stored.has(MEMBERS):
+        tables["members"] = stored.read(MEMBERS)
     tables["dim_regions"] = bounded_broadcast(tables["dim_regions"])
     return Warehouse(**tables)
 
 
-def write_dimensions(raw: RawTables, target: str, rule: str = "interval") -> Warehouse:
-    """Write the five dimensions under ``target`` and return them as stored.
-
-    The geography dimension is checked for conflicting lookup rows and, being
-    a lookup of a few hundred rows, comes back size-checked for broadcasting,
-    as do the road and direction dimensions.  The returned fact is ``None``.
-    """
-    spark = raw.spark
+def _write_dimensions(raw: RawTables, tables: TableChanges, rule: str) -> Warehouse:
     typed = type_counts(raw.counts)
     # Stored in authority order for people browsing it; no reader relies on it.
     geography = D.dim_regions(raw.authorities, raw.regions, check=True).orderBy("region_auth_id")
-    write_table(geography, f"{target}/dim_regions")
-    regions = bounded_broadcast(read_table(spark, f"{target}/dim_regions"))
-    write_table(weather_dimension(raw.weather_lines, regions, rule), f"{target}/dim_weather")
+    regions = bounded_broadcast(tables.write("dim_regions", geography))
+    weather = tables.write("dim_weather", weather_dimension(raw.weather_lines, regions, rule))
     road, directions, hours = D.member_dimensions(typed)
-    write_table(road, f"{target}/dim_road")
-    write_table(directions, f"{target}/dim_directions")
-    write_table(hours, f"{target}/dim_time")
     return Warehouse(
         dim_regions=regions,
-        dim_weather=read_table(spark, f"{target}/dim_weather"),
-        dim_road=bounded_broadcast(read_table(spark, f"{target}/dim_road")),
-        dim_directions=bounded_broadcast(read_table(spark, f"{target}/dim_directions")),
-        dim_time=read_table(spark, f"{target}/dim_time"),
+        dim_weather=weather,
+        dim_road=bounded_broadcast(tables.write("dim_road", road)),
+        dim_directions=bounded_broadcast(tables.write("dim_directions", directions)),
+        dim_time=tables.write("dim_time", hours),
         fact=None,
     )
 
 
-def store_members(target: str, dims: Warehouse, months: list[int] | None = None) -> None:
+def write_dimensions(raw: RawTables, target: str, rule: str = "interval") -> Warehouse:
+    """Write the five dimensions under ``target`` and return them as stored.
+
+    The geography dimension is checked for conflicting lookup rows and, being
+    a lookup of a few hundred rows, comes back size-checked for broadcasting,
+    as do the road and direction dimensions.  The returned fact is ``None``.
+    """
+    with TableChanges(raw.spark, target) as tables:
+        return _write_dimensions(raw, tables, rule)
+
+
+def store_members(tables: TableChanges, dims: Warehouse, months: list[int] | None = None) -> None:
     """Store the weather conditions and road categories that each month of the
-    fact under ``target`` holds, for all months or anew for some.
+    stored fact holds, for all months or anew for some.
 
     A report on one month takes its columns from this small table instead of
     joining every month."""
-    spark, path = dims.dim_road.sparkSession, f"{target}/{MEMBERS}"
-    fact, kept = read_table(spark, f"{target}/fact"), None
-    if months is not None and table_exists(spark, path):
+    fact, kept = tables.read("fact"), None
+    if months is not None and tables.has(MEMBERS):
         # Rejected rows have no month, and isin() with a null would match nothing.
         months = [m for m in months if m is not None]
-        fact, kept = fact.where(F.col("month_key").isin(months)), read_table(spark, path).where(~F.col("month_key").isin(months))
+        fact, kept = fact.where(F.col("month_key").isin(months)), tables.read(MEMBERS).where(~F.col("month_key").isin(months))
     conditions = dims.dim_weather.select("weather_id", F.coalesce("condition", F.lit(NO_VALUE)).alias("value"))
     found = [
         fact.select("month_key", key).distinct().join(values, key).select("month_key", F.lit(column).alias("column"), "value")
@@ -206,22 +207,22 @@ def store_members(target: str, dims: Warehouse, months: list[int] | None = None)
         )
     ]
     members = found[0].unionByName(found[1]).distinct()
-    write_table((members if kept is None else members.unionByName(kept)).checkpoint(eager=True), path)
+    tables.write(MEMBERS, members if kept is None else members.unionByName(kept))
 
 
 def rebuild_warehouse(raw: RawTables, target: str, rule: str = "interval") -> DataFrame:
-    """Write all six tables under ``target``, replacing earlier content.
+    """Write all six tables under ``target``, replacing earlier content at the end.
 
     The dimensions are written first; the fact is then built against the
     stored dimensions (small, so their sizes are known before they are
     broadcast) and stored partitioned by ``month_key``.  Returns
     ``(table_name, row_count)`` of what was stored.
     """
-    dims = write_dimensions(raw, target, rule)
-    typed = type_counts(raw.counts)
-    fact = fact_table(known_counts(typed, dims.dim_regions), dims.dim_weather, dims.dim_road, dims.dim_directions, rule)
-    write_table(fact, f"{target}/fact", partition_by=["month_key"], spread=FACT_SPREAD)
-    store_members(target, dims)
+    with TableChanges(raw.spark, target) as tables:
+        dims = _write_dimensions(raw, tables, rule)
+        counts = known_counts(type_counts(raw.counts), dims.dim_regions)
+        tables.write("fact", fact_table(counts, dims.dim_weather, dims.dim_road, dims.dim_directions, rule), "month_key", FACT_SPREAD)
+        store_members(tables, dims)
     return table_row_counts(load_warehouse(raw.spark, target))
 
 

@@ -1,20 +1,16 @@
 """Taking a wrongly delivered count file back out of a loaded warehouse.
 
-The file is first written down as being withdrawn.  Then the months that it had
-fed are built anew from the staged rows of the other files, and the dimensions from
-all of them, before the file is recorded as withdrawn.  A withdrawal that stops
-part-way is finished by the next withdrawal or load: every step replaces what it
-writes, and staged rows are never changed.
+The months that the file had fed are built anew from the staged rows of the other
+files, and the dimensions from all of them.  The file is recorded as withdrawn in the
+same step that puts the new tables in place, so a withdrawal that stops part-way has
+changed nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstat.functions import counts as C
 from roadstat.operators import dimensions as D
 from roadstat.operators import weather as WX
 from roadstat.operators.current import latest_counts
@@ -22,90 +18,15 @@ from roadstat.operators.ingest import accepted
 from roadstat.operators.joins import bounded_broadcast
 from roadstat.plans import incremental as I
 from roadstat.plans import warehouse as P
-from roadstat.sources.store import append_rows, overwrite_partitions, read_table, table_exists, write_table
-
-WITHDRAWING = "_withdrawing_file"
-CURRENT = "current_counts"
-
-
-def _loaded_rows(spark: SparkSession, target: str) -> DataFrame:
-    files = bounded_broadcast(I.recorded_files(spark, target))
-    return read_table(spark, f"{target}/{I.STAGED}").join(files, "source_file", "left_semi")
-
-
-def _stopped_withdrawal(spark: SparkSession, target: str) -> str | None:
-    """The file of a withdrawal that has begun and not ended."""
-    if not table_exists(spark, f"{target}/{WITHDRAWING}"):
-        return None
-    begun = read_table(spark, f"{target}/{WITHDRAWING}")
-    left = begun.join(I.recorded_files(spark, target), "source_file", "left_semi").first()
-    return left["source_file"] if left else None
-
-
-def finish_withdrawal(spark: SparkSession, target: str) -> None:
-    """Finish a withdrawal that was stopped part-way, if there is one."""
-    source_file = _stopped_withdrawal(spark, target)
-    if source_file is not None:
-        _take_out(spark, target, source_file)
+from roadstat.sources.store import TableChanges
 
 
-def _replace_months(
-    build: Callable[[DataFrame], DataFrame], rows: DataFrame, months: list, path: str, spread: list[str], whole: bool
-) -> None:
-    """Write anew the months of a table built from ``rows``; the whole table where
-    a month is left without rows, as overwriting partitions cannot remove one."""
-    spark = rows.sparkSession
-    part = build(I.in_months(rows, months)).checkpoint(eager=True)
-    emptied = set(I.months_of(I.in_months(read_table(spark, path), months))) - set(I.months_of(part))
-    if whole or emptied:
-        write_table(build(rows), path, partition_by=["month_key"], spread=spread)
-    else:
-        overwrite_partitions(part, path, ["month_key"], spread=spread)
-
-
-def _take_out(spark: SparkSession, target: str, source_file: str) -> None:
-    loaded = _loaded_rows(spark, target)
-    months = I.months_of(loaded.where(F.col("source_file") == source_file))
-    rows = loaded.where(F.col("source_file") != source_file)
-    dims = P.load_warehouse(spark, target)
-    road, directions, times = D.member_dimensions(rows)
-    road, directions = bounded_broadcast(road), bounded_broadcast(directions)
-    moved = I.ids_moved(dims.dim_road, road, ["road_category", "road_type"], "road_id") or I.ids_moved(
-        dims.dim_directions, directions, ["direction_of_travel"], "direction_id"
-    )
-
-    def fact(part: DataFrame) -> DataFrame:
-        counts = P.accepted_known_counts(part.drop("month_key"), dims.dim_regions)
-        return P.fact_table(counts, dims.dim_weather, road, directions)
-
-    def current(part: DataFrame) -> DataFrame:
-        return latest_counts(accepted(part)).withColumn("month_key", C.month_key(F.col("count_date")))
-
-    _replace_months(fact, rows, months, f"{target}/fact", P.FACT_SPREAD, moved)
-    if table_exists(spark, f"{target}/{CURRENT}"):
-        _replace_months(current, rows, months, f"{target}/{CURRENT}", ["count_point_id", "count_date"], False)
-    P.store_members(target, P.Warehouse(dims.dim_regions, dims.dim_weather, road, directions, times, None))
-    write_table(road, f"{target}/dim_road")
-    write_table(directions, f"{target}/dim_directions")
-    write_table(times, f"{target}/dim_time")
-    append_rows(spark.createDataFrame([(source_file,)], "source_file string"), f"{target}/{I.WITHDRAWN}")
-
-
-def withdraw_file(spark: SparkSession, target: str, source_file: str) -> DataFrame:
-    """Withdraw a count file from the warehouse that ``load_new_files`` keeps at
-    ``target``, and return every fact row that it had fed, before and after.
-
-    A file that was never loaded, or is withdrawn already, gives no rows and changes
-    nothing.  Later loads pass over withdrawn files."""
-    if _stopped_withdrawal(spark, target) != source_file:
-        finish_withdrawal(spark, target)
-    loaded, dims = _loaded_rows(spark, target), P.load_warehouse(spark, target)
-    own = F.col("source_file") == source_file
-    months = I.months_of(loaded.where(own))
-    counts = P.accepted_known_counts(I.in_months(loaded, months).drop("month_key"), dims.dim_regions)
+def _fed_by(loaded: DataFrame, own, dims: P.Warehouse) -> DataFrame:
+    """Fact rows that a file had fed, with their motor traffic with and without it."""
+    counts = P.accepted_known_counts(loaded.drop("month_key"), dims.dim_regions)
     fed = WX.attach_weather(counts, dims.dim_weather)
     motor = F.col("all_motor_vehicles")
-    report = fed.groupBy(
+    return fed.groupBy(
         "region_auth_id", "road_category", "road_type", "weather_id", "direction_of_travel", "timestamp_id"
     ).agg(
         F.count(F.when(own, 1)).alias("rows_withdrawn"),
@@ -113,7 +34,41 @@ def withdraw_file(spark: SparkSession, target: str, source_file: str) -> DataFra
         F.try_sum(motor).alias("motor_before"),
         F.try_sum(F.when(~own, motor)).alias("motor_after"),
     ).where("rows_withdrawn > 0").checkpoint(eager=True)
-    if months:
-        write_table(spark.createDataFrame([(source_file,)], "source_file string"), f"{target}/{WITHDRAWING}")
-        _take_out(spark, target, source_file)
+
+
+def withdraw_file(spark: SparkSession, target: str, source_file: str) -> DataFrame:
+    """Withdraw a count file from the warehouse that ``load_new_files`` keeps at
+    ``target``, and return every fact row that it had fed, before and after.
+
+    A file that was never loaded, or is withdrawn already, gives no rows and changes
+    nothing.  Later loads pass over withdrawn files."""
+    own = F.col("source_file") == source_file
+    with TableChanges(spark, target) as tables:
+        dims = P.load_warehouse(spark, target)
+        files = bounded_broadcast(I.recorded_files(tables))
+        loaded = tables.read(I.STAGED).join(files, "source_file", "left_semi")
+        months = I.months_of(loaded.where(own))
+        report = _fed_by(I.in_months(loaded, months), own, dims)
+        if not months:
+            return report
+        rows = loaded.where(~own)
+        touched = I.in_months(rows, months)
+        road, directions, times = D.member_dimensions(rows)
+        road = bounded_broadcast(tables.write("dim_road", road))
+        directions = bounded_broadcast(tables.write("dim_directions", directions))
+        times = tables.write("dim_time", times)
+        moved = I.ids_moved(dims.dim_road, road, ["road_category", "road_type"], "road_id") or I.ids_moved(
+            dims.dim_directions, directions, ["direction_of_travel"], "direction_id"
+        )
+        counts = P.accepted_known_counts((rows if moved else touched).drop("month_key"), dims.dim_regions)
+        fact = P.fact_table(counts, dims.dim_weather, road, directions)
+        if moved:
+            tables.write("fact", fact, "month_key", P.FACT_SPREAD)
+        else:
+            tables.replace_partitions("fact", fact, months, "month_key", P.FACT_SPREAD)
+        if tables.has(I.CURRENT):
+            current = I.with_month(latest_counts(accepted(touched)))
+            tables.replace_partitions(I.CURRENT, current, months, "month_key", I.CURRENT_SPREAD)
+        P.store_members(tables, P.Warehouse(dims.dim_regions, dims.dim_weather, road, directions, times, None))
+        tables.append(I.WITHDRAWN, spark.createDataFrame([(source_file,)], "source_file string"))
     return report

@@ -9,6 +9,7 @@ header fails instead of mixing columns.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +36,10 @@ class RawTables:
         if {MISSPELT_AUTHORITY, AUTHORITY} <= set(files.columns):
             raise ValueError("count files disagree on the name of their authority column")
 
-    @property
+    @cached_property
     def counts(self) -> DataFrame:
+        """Raw count rows; their headers are checked when they are first asked for."""
+        self.check_count_headers()
         return canonical_counts(self.table("traffic_counts"))
 
     @property

@@ -1,15 +1,29 @@
-"""Writing and reading stored warehouse tables.
+"""Writing and reading stored tables.
 
-Tables are Parquet folders addressed by path.  A full write replaces the
-whole folder; a partition write replaces only the partitions present in the
-written data (dynamic partition overwrite), which is how month partitions of
-the fact and the current-counts table are merged.
+The tables of one folder change together.  Each write goes to new files, and one small
+file, ``tables.json``, says which files make up every table.  It is replaced last, in
+one step.  So a run that stops at any point leaves all tables as they were, and queries
+that have begun keep reading the files that they began with.
+
+Files that are no longer part of a table stay until someone removes them;
+``unused_folders`` lists them.
+
+``overwrite_partitions`` is for plain Parquet folders instead, whose partitions are
+replaced where they are: exports, and what a stream writes for one of its batches.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+TABLES_FILE = "tables.json"
+RUN = "run"
 
 
 def clustered(df: DataFrame, partition_by: list[str], spread: list[str] | None = None) -> DataFrame:
@@ -24,33 +38,136 @@ def clustered(df: DataFrame, partition_by: list[str], spread: list[str] | None =
     return df.repartitionByRange(*partition_by, *(spread or []))
 
 
-def write_table(
-    df: DataFrame,
-    path: str,
-    partition_by: list[str] | None = None,
-    fmt: str = "parquet",
-    spread: list[str] | None = None,
-) -> None:
-    """Replace the whole table at ``path`` with ``df``.
-
-    The overwrite is static whatever the session's partition overwrite mode,
-    so partitions that ``df`` lacks are removed too.  Without rows, a partitioned
-    table keeps its columns in one partition (0) that holds none."""
-    if partition_by:
-        df = clustered(df, partition_by, spread)
-    writer = df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    if partition_by and not table_exists(df.sparkSession, path, fmt):
-        partition = "/".join(f"{c}=0" for c in partition_by)
-        df.sparkSession.createDataFrame([], df.drop(*partition_by).schema).write.format(fmt).save(f"{path}/{partition}")
+def _path(spark: SparkSession, path: str):
+    """A path in whatever file system it names, and that file system."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = hadoop.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.makeQualified(hadoop), system
+
+
+def _tables(spark: SparkSession, folder: str) -> dict[str, dict]:
+    """What ``tables.json`` of a folder says; nothing where there is none."""
+    path, system = _path(spark, f"{folder}/{TABLES_FILE}")
+    if not system.exists(path):
+        return {}
+    stream = system.open(path)
+    try:
+        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+class TableChanges:
+    """New versions of tables in one folder, which readers see all at once.
+
+    Used as a context: what was written counts from the end of a block that raises
+    nothing.  Inside the block, ``read`` already gives the new versions."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder.rstrip("/")
+        self.tables = _tables(spark, self.folder)
+
+    def __enter__(self) -> TableChanges:
+        return self
+
+    def __exit__(self, error: type | None, *_) -> None:
+        if error is not None:
+            return
+        new, system = _path(self.spark, f"{self.folder}/{TABLES_FILE}.{uuid.uuid4().hex[:12]}")
+        out = system.create(new, True)
+        out.write(bytearray(json.dumps(self.tables, indent=1, sort_keys=True).encode()))
+        out.close()
+        fs = self.spark._jvm.org.apache.hadoop.fs
+        replace = self.spark.sparkContext._gateway.new_array(fs.Options.Rename, 1)
+        replace[0] = fs.Options.Rename.OVERWRITE
+        files = fs.FileContext.getFileContext(new.toUri(), self.spark._jsc.hadoopConfiguration())
+        files.rename(new, _path(self.spark, f"{self.folder}/{TABLES_FILE}")[0], replace)
+
+    def has(self, name: str) -> bool:
+        return name in self.tables
+
+    def read(self, name: str) -> DataFrame:
+        table = self.tables[name]
+        schema, root = T.StructType.fromJson(table["schema"]), f"{self.folder}/{name}"
+        paths = [f"{root}/{part}{RUN}={run}" for part, runs in sorted(table["parts"].items()) for run in runs]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", root).format(table["format"]).load(paths).select(*schema.names)
+
+    def _write(self, name: str, df: DataFrame, partition_by: str | None, spread: list[str] | None, fmt: str) -> dict[str, list[str]]:
+        """Write rows to new files; returns which partitions they fill."""
+        run, root = uuid.uuid4().hex[:12], f"{self.folder}/{name}"
+        if partition_by is None:
+            df.write.format(fmt).save(f"{root}/{RUN}={run}")
+            return {"": [run]}
+        rows = clustered(df, [partition_by], spread).withColumn(RUN, F.lit(run))
+        rows.write.format(fmt).mode("append").partitionBy(partition_by, RUN).save(root)
+        path, system = _path(self.spark, f"{root}/*/{RUN}={run}")
+        return {f"{found.getPath().getParent().getName()}/": [run] for found in system.globStatus(path) or []}
+
+    def write(
+        self, name: str, df: DataFrame, partition_by: str | None = None, spread: list[str] | None = None, fmt: str = "parquet"
+    ) -> DataFrame:
+        """Replace a whole table, and read it back."""
+        columns = df.columns if partition_by is None else [c for c in df.columns if c != partition_by] + [partition_by]
+        parts = self._write(name, df, partition_by, spread, fmt)
+        schema = T.StructType([T.StructField(f.name, f.dataType) for f in df.select(*columns).schema])
+        self.tables[name] = {"format": fmt, "partition_by": partition_by, "schema": schema.jsonValue(), "parts": parts}
+        return self.read(name)
+
+    def replace_partitions(
+        self, name: str, df: DataFrame, values: list, partition_by: str, spread: list[str] | None = None
+    ) -> DataFrame:
+        """Replace the partitions with the given values by the rows of ``df``, which has
+        no others; partitions left without rows go."""
+        if not self.has(name):
+            return self.write(name, df, partition_by, spread)
+        table = self.tables[name]
+        parts = self._write(name, df, partition_by, spread, table["format"])
+        old = {f"{partition_by}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}/" for v in values}
+        kept = {part: runs for part, runs in table["parts"].items() if part not in old}
+        self.tables[name] = table | {"parts": kept | parts}
+        return self.read(name)
+
+    def append(self, name: str, df: DataFrame, partition_by: str | None = None, spread: list[str] | None = None) -> DataFrame:
+        """Add rows to a table, which is made if there is none."""
+        if not self.has(name):
+            return self.write(name, df, partition_by, spread)
+        table = self.tables[name]
+        parts = dict(table["parts"])
+        for part, runs in self._write(name, df, partition_by, spread, table["format"]).items():
+            parts[part] = parts.get(part, []) + runs
+        self.tables[name] = table | {"parts": parts}
+        return self.read(name)
+
+
+def write_table(df: DataFrame, path: str, partition_by: str | None = None, spread: list[str] | None = None, fmt: str = "parquet") -> None:
+    """Replace the table at ``path`` (its folder and name) with ``df``."""
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    with TableChanges(df.sparkSession, folder) as tables:
+        tables.write(name, df, partition_by, spread, fmt)
+
+
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The table at ``path``: as last written by this module, else as plain files."""
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    tables = TableChanges(spark, folder)
+    return tables.read(name) if tables.has(name) else spark.read.format(fmt).load(path)
+
+
+def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """True when ``path`` holds a readable table."""
+    try:
+        read_table(spark, path, fmt)
+    except AnalysisException:
+        return False
+    return True
 
 
 def overwrite_partitions(
     df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet", spread: list[str] | None = None
 ) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for."""
+    """Replace only the partitions of plain files at ``path`` that ``df`` has rows for."""
     (
         clustered(df, partition_by, spread)
         .write.format(fmt)
@@ -61,18 +178,18 @@ def overwrite_partitions(
     )
 
 
-def append_rows(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    df.write.format(fmt).mode("append").save(path)
-
-
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path)
-
-
-def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """True when ``path`` holds a readable table."""
-    try:
-        spark.read.format(fmt).load(path)
-    except AnalysisException:
-        return False
-    return True
+def unused_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Folders of earlier versions and of stopped runs, which no table needs any more.
+
+    Remove them only when no query that began before the last change still runs."""
+    found = []
+    for name, table in _tables(spark, folder).items():
+        used = {f"{part}{RUN}={run}" for part, runs in table["parts"].items() for run in runs}
+        depth = "*/" if table["partition_by"] else ""
+        path, system = _path(spark, f"{folder}/{name}/{depth}{RUN}=*")
+        for version in system.globStatus(path) or []:
+            own = version.getPath()
+            part = f"{own.getParent().getName()}/" if depth else ""
+            if part + own.getName() not in used:
+                found.append(own.toString())
+    return sorted(found)

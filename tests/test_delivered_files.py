@@ -14,6 +14,7 @@ from roadstat.jobs import warehouse as J
 from roadstat.operators.models import two_regressor_fit
 from roadstat.plans import warehouse as P
 from roadstat.sources.raw import DeliveredFiles, RawTables
+from roadstat.sources.store import read_table
 from tests.compare import assert_same_rows
 from tests.conftest import duck_views, table_folder
 
@@ -30,7 +31,7 @@ def test_rebuild_from_csv_and_text_equals_the_one_from_parquet(spark, scratch):
         else:
             duckdb.execute(f"COPY ({table}) TO '{folder}/{name}/part.csv' (HEADER)")
     P.rebuild_warehouse(DeliveredFiles(spark, folder), os.path.join(scratch, "warehouse"))
-    fact = spark.read.parquet(os.path.join(scratch, "warehouse", "fact"))
+    fact = read_table(spark, os.path.join(scratch, "warehouse", "fact"))
     assert_same_rows(fact, duck_views(source), J.BUILD_FACT_SQL, "fact from delivered files")
 
 
@@ -48,8 +49,9 @@ def test_ingest_fails_when_files_spell_the_authority_column_differently(spark, s
     path = os.path.join(scratch, "traffic_counts.parquet")
     counts.write.parquet(path)
     counts.withColumnRenamed("local_authoirty_ons_code", "local_authority_ons_code").write.mode("append").parquet(path)
-    with pytest.raises(ValueError, match="disagree"):
-        J.ingest_counts(spark, scratch)
+    for job in (J.ingest_counts, J.build_dim_road, J.upsert_latest_counts):
+        with pytest.raises(ValueError, match="disagree"):
+            job(spark, scratch)
 
 
 def test_small_dimensions_are_broadcast_without_automatic_broadcasts(spark):

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadstat.functions import weather_text as WT
+from roadstat.jobs import streams as S
+from roadstat.jobs import warehouse as J
 from roadstat.operators import dimensions as D
 from roadstat.operators.ingest import type_counts
 from roadstat.plans import reports as R
@@ -268,3 +270,18 @@ def test_fact_ignores_input_layout_and_rebuild_repeats(spark, scratch):
         b = load_warehouse(spark, os.path.join(scratch, "again")).tables()[table]
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
     assert {r.table_name for r in again} == {"fact", "dim_road", "dim_directions", "dim_weather", "dim_time", "dim_regions"}
+
+
+EMPTY_JOBS = [
+    J.incremental_fact_load, J.upsert_latest_counts, J.withdraw_count_file, S.stream_counts_ingest, S.stream_dedup_counts,
+    S.stream_fact_merge, S.stream_current_hourly_totals,
+]
+
+
+@pytest.mark.parametrize("job", EMPTY_JOBS, ids=lambda job: job.__name__)
+def test_an_empty_count_table_gives_columns_and_no_rows(spark, scratch, job):
+    full = write_tables(spark, os.path.join(scratch, "full"), [count_row("A1", "2010-05-01", "8", "1")], [])
+    empty = write_tables(spark, os.path.join(scratch, "empty"), [], [])
+    found, expected = job(spark, empty.folder), job(spark, full.folder)
+    assert found.count() == 0 < expected.count()
+    assert sorted(found.dtypes) == sorted(expected.dtypes)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadstat.jobs import warehouse as J
 from roadstat.plans import withdrawal
-from roadstat.sources.store import read_table, write_table
+from roadstat.sources.store import read_table
 from tests.compare import assert_same_rows
 from tests.conftest import duck_views, table_folder
 
@@ -43,9 +43,9 @@ def test_withdrawn_files_leave_no_trace_and_stay_out(spark, scratch):
     for name in (last, "no such file"):
         assert withdrawal.withdraw_file(spark, scratch, name).isEmpty()
 
-    # A withdrawal of another file had begun and stopped; the next load finishes it.
+    # Another one goes; a load afterwards brings neither back.
     first = counts.agg(F.min("source_file")).first()[0]
-    write_table(spark.createDataFrame([(first,)], "source_file string"), f"{scratch}/{withdrawal.WITHDRAWING}")
+    withdrawal.withdraw_file(spark, scratch, first)
     J.incremental_fact_load(spark, source, scratch)
     _assert_without(spark, source, scratch, [last, first])
 
