@@ -3,9 +3,11 @@
 Vectors of a label are dealt to shards of bounded size.  Each shard builds a
 hierarchical navigable small-world graph of its vectors, and every vector of the
 label queries every shard.  The search beam starts narrow and is widened until a
-sample of queries, compared with all vectors of the shard, finds its links; a
-query whose beam is mostly linked is widened on its own, up to the whole shard.
-Found pairs are verified in double precision, and linked vectors form groups.
+sample of queries, compared with all vectors of the shard, finds its links, each
+query counting the same; a query whose beam is mostly linked is widened on its own,
+up to the whole shard.  Vectors that no search reaches, not even their own, are
+compared with every query.  Found pairs are verified in double precision, and linked
+vectors form groups.
 
 Equal vectors are put together before the search and count with their number.
 """
@@ -148,10 +150,27 @@ class Shard:
         self.graph = SmallWorld(vectors / self.norms[:, None])
         self.parent = np.arange(len(ids))
         self.beam = FIRST_BEAM
+        self.unreached = np.zeros(0, np.int64)
         audited = np.random.default_rng(len(ids)).permutation(len(ids))[:AUDITED_QUERIES]
-        links = sum(len(self._verified(vectors[q : q + 1], np.zeros(len(ids), int), np.arange(len(ids)))[0]) for q in audited)
-        while sum(len(self.linked(vectors[audited[at : at + BATCH]])[0]) for at in range(0, len(audited), BATCH)) < MIN_RECALL * links:
+        # Links of each sampled vector to others, by comparing it with all.
+        links = np.array([len(self._verified(vectors[q : q + 1], np.zeros(len(ids), int), np.arange(len(ids)))[0]) - 1 for q in audited])
+        while (links > 0).any() and np.mean((self._links_of(audited) / np.maximum(links, 1))[links > 0]) < MIN_RECALL:
             self.beam *= 2
+        own = np.arange(len(ids))
+        self.unreached = own[~np.concatenate([self._found_itself(own[at : at + BATCH]) for at in range(0, len(ids), BATCH)])]
+
+    def _links_of(self, members: np.ndarray) -> np.ndarray:
+        """How many other vectors a search finds for each of some members."""
+        counts = []
+        for at in range(0, len(members), BATCH):
+            part = members[at : at + BATCH]
+            query, member = self.linked(self.vectors[part])
+            counts.append(np.bincount(query[part[query] != member], minlength=len(part)))
+        return np.concatenate(counts)
+
+    def _found_itself(self, members: np.ndarray) -> np.ndarray:
+        query, member = self.linked(self.vectors[members])
+        return np.bincount(query[members[query] == member], minlength=len(members)) > 0
 
     def _verified(self, queries: np.ndarray, query: np.ndarray, member: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs whose cosine in double precision reaches the limit."""
@@ -175,23 +194,31 @@ class Shard:
             row, column = np.nonzero(close & ~full[:, None])
             pairs.append(self._verified(queries, left[row], ids[row, column]))
             left, beam = left[full], beam * 4
-        return np.concatenate([p[0] for p in pairs]), np.concatenate([p[1] for p in pairs])
+        if len(self.unreached):
+            near = unit @ (self.vectors[self.unreached] / self.norms[self.unreached, None]).T
+            row, column = np.nonzero(near >= self.min_cosine - 1e-5)
+            pairs.append(self._verified(queries, row, self.unreached[column]))
+        found = np.unique(np.concatenate([p[0] * len(self.ids) + p[1] for p in pairs]))
+        return found // len(self.ids), found % len(self.ids)
 
     def answer(self, ids: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rows ``(id, other, vectors linked)``: the number for each query, and
-        links enough to join everything that is linked."""
+        """Rows ``(id, other, vectors linked)``: the number of others for each query, and
+        links enough to join everything that is linked.
+
+        A query links to one vector of each group that it touches, and so joins them into
+        one.  All links so number at most the queries and the vectors of the shard."""
         query, member = self.linked(queries)
-        count = np.bincount(query, self.weights[member], len(ids)).astype(np.int64)
-        # One link to each group of the shard that the query touches joins these groups.
-        touched = np.unique(np.stack([query, self.parent[member]], axis=1), axis=0)
-        first = np.flatnonzero(np.concatenate(([True], np.diff(touched[:, 0]) > 0))) if len(touched) else np.zeros(0, int)
-        for start, end in zip(first, [*first[1:], len(touched)]):
-            if end - start > 1:
-                group = np.isin(self.parent, self.parent[touched[start:end, 1]])
-                self.parent[group] = self.parent[group].min()
-        return np.concatenate([ids, ids[touched[:, 0]]]), np.concatenate([ids, self.ids[touched[:, 1]]]), np.concatenate(
-            [count, np.zeros(len(touched), np.int64)]
-        )
+        others = self.ids[member] != ids[query]
+        count = np.bincount(query[others], self.weights[member[others]], len(ids)).astype(np.int64)
+        joined = []
+        starts = np.flatnonzero(np.diff(query, prepend=-1))
+        for first, last in zip(starts, [*starts[1:], len(query)]):
+            groups = np.unique(self.parent[member[first:last]])
+            joined.append(np.stack([np.full(len(groups), ids[query[first]]), self.ids[groups]], axis=1))
+            if len(groups) > 1:
+                self.parent[np.isin(self.parent, groups)] = groups[0]
+        links = np.concatenate(joined) if joined else np.zeros((0, 2), np.int64)
+        return np.concatenate([ids, links[:, 0]]), np.concatenate([ids, links[:, 1]]), np.concatenate([count, np.zeros(len(links), np.int64)])
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
@@ -257,10 +284,10 @@ def embedding_groups(vectors: DataFrame, id_column: str = "vec_id", vector_colum
         .sortWithinPartitions("group", "shard", "role", "rep")
         .mapInArrow(lambda batches: _search_shards(batches, min_cosine), "id long, other long, linked long")
     )
-    counts = answers.groupBy(F.col("id").alias("rep")).agg((F.sum("linked") - 1).alias("n_links"))
+    counts = answers.groupBy(F.col("id").alias("rep")).agg(F.sum("linked").alias("others"))
     roots = connected_components(answers, "id", "other")
     found = distinct.join(counts, "rep").join(roots.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "label", "vector", "n_links", F.coalesce("root", "rep").alias("component_id")
+        "label", "vector", (F.col("others") + F.col("weight") - 1).alias("n_links"), F.coalesce("root", "rep").alias("component_id")
     )
     return usable_rows.join(found, ["label", "vector"]).select("id", "n_links", "component_id").unionByName(
         rows.where(~usable).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))

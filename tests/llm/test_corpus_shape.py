@@ -135,3 +135,15 @@ def test_pipeline_runs_over_odd_tables(spark):
     after = corpus_pipeline.run(spark, folder)
     assert after.columns == [*before.columns, "shard"]
     assert 0.9 * before.count() < after.count() < 1.5 * before.count()
+
+
+def test_scattered_vectors_have_no_links_and_are_all_found():
+    vectors = np.random.default_rng(1).normal(size=(6000, 64))
+    ids = np.arange(6000)
+    shard = E.Shard(ids, np.ones(6000, int), vectors, 0.98)
+    for at in range(0, 6000, 256):
+        query, other, linked = shard.answer(ids[at : at + 256], vectors[at : at + 256])
+        assert not linked.any() and (query == other).all()
+    # A slightly changed copy of any vector finds the original.
+    found = [shard.linked(vectors[at : at + 256] + 0.01) for at in range(0, 6000, 256)]
+    assert sum(len(q) for q, _ in found) == 6000 and all((q == m - 256 * k).all() for k, (q, m) in enumerate(found))
