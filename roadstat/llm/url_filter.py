@@ -3,7 +3,7 @@
 A rule names a host and the beginning of a path, and holds for subdomains too.
 URLs that a rule decides are the labelled examples for the rest: gradient-boosted
 trees learn from lexical features such as length, depth, digits, entropy,
-parameters, and how often URLs with the same suffix of the host or the same
+parameters, and how often other URLs with the same suffix of the host or the same
 first part of the path are blocked.
 """
 
@@ -32,6 +32,9 @@ RULES = (
 # Rule-labelled URLs that the trees learn from, at most.
 SAMPLE_URLS = 20_000
 TREES, DEPTH, SEED = 15, 4, 17
+# While the trees learn, a URL's suffix and path part are judged by the URLs of other
+# folds only: by itself, a URL with a part of its own would just tell its own label.
+FOLDS = 5
 FEATURES = (
     "length", "host_length", "host_labels", "depth", "path_length", "longest_part", "digit_share", "hyphens",
     "parameters", "has_fragment", "is_secure", "entropy", "suffix_urls", "suffix_blocked",
@@ -97,32 +100,41 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url_c
         "rule": rule, "ruled": ruled, "suffix": F.regexp_extract("host", r"[^.]*$", 0),
         "part": F.regexp_extract("path", "^/([^/]*)", 1),
     })
-    urls = parsed.select("_url", "host", "path", "ruled", "suffix", "part").where("ruled is not null").withColumn(
-        "label", (F.col("ruled") == BLOCK).cast("double")
-    )
+    urls = parsed.select("_url", "host", "path", "ruled", "suffix", "part").where("ruled is not null").distinct().withColumns({
+        "label": (F.col("ruled") == BLOCK).cast("double"), "fold": F.pmod(F.xxhash64("_url"), F.lit(FOLDS)),
+    })
     sample = stored(urls.orderBy(F.xxhash64("_url"), "_url").limit(sample_urls))
     known = sample.agg(F.count_distinct("label")).first()[0]
-    # Every labelled URL counts here; only the trees learn from a sample.
-    seen = {
-        name: stored(urls.groupBy(name).agg(F.count(F.lit(1)).alias(f"{name}_urls"), F.avg("label").alias(f"{name}_blocked")))
+    # Every labelled URL counts here, once; only the trees learn from a sample.
+    counts = [F.sum("urls").alias("urls"), F.sum("blocks").alias("blocks")]
+    folds = {
+        name: stored(urls.groupBy(name, "fold").agg(F.count(F.lit(1)).alias("urls"), F.sum("label").alias("blocks")))
         for name in ("suffix", "part")
     }
-    blocked = seen["suffix"].agg(F.sum(F.col("suffix_urls") * F.col("suffix_blocked")) / F.sum("suffix_urls")).first()[0]
-    seen = {name: bounded_broadcast(counts) for name, counts in seen.items()}
-
-    def described(frame: DataFrame) -> DataFrame:
-        for name, counts in seen.items():
-            frame = frame.join(counts, name, "left").withColumns({
-                f"{name}_urls": F.coalesce(f"{name}_urls", F.lit(0)),
-                f"{name}_blocked": F.coalesce(f"{name}_blocked", F.lit(blocked or 0.0)),
-            })
+    blocked = folds["suffix"].agg(F.sum("blocks") / F.sum("urls")).first()[0]
+    seen = {name: bounded_broadcast(own.groupBy(name).agg(*counts)) for name, own in folds.items()}
+
+    def others(name: str) -> DataFrame:
+        """What the other folds say about each value, by fold."""
+        every = seen[name].select(name, F.col("urls").alias("all_urls"), F.col("blocks").alias("all_blocks"))
+        left = folds[name].join(every, name)
+        return bounded_broadcast(left.select(
+            name, "fold", (F.col("all_urls") - F.col("urls")).alias("urls"), (F.col("all_blocks") - F.col("blocks")).alias("blocks")
+        ))
+
+    def described(frame: DataFrame, known_by: dict[str, DataFrame]) -> DataFrame:
+        for name, counts in known_by.items():
+            frame = frame.join(counts, [c for c in (name, "fold") if c in counts.columns], "left").withColumns({
+                f"{name}_urls": F.coalesce("urls", F.lit(0)),
+                f"{name}_blocked": F.when(F.col("urls") > 0, F.col("blocks") / F.col("urls")).otherwise(blocked or 0.0),
+            }).drop("urls", "blocks")
         return frame.withColumns(_lexical("_url", "host", "path")).withColumns({f: F.col(f).cast("double") for f in FEATURES})
 
     if known == 2:
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
         trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=SEED, labelCol="label", featuresCol="features")
-        model = trees.fit(stored(assembler.transform(described(sample)).select("features", "label")))
-        judged = model.transform(assembler.transform(described(parsed)))
+        model = trees.fit(stored(assembler.transform(described(sample, {n: others(n) for n in folds})).select("features", "label")))
+        judged = model.transform(assembler.transform(described(parsed, seen)))
         judged = judged.withColumn("block_score", vector_to_array("probability")[1])
     else:
         judged = parsed.withColumn("block_score", F.lit(blocked or 0.0))
