@@ -21,11 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstat.llm.common import read_table
+from roadstat.llm.common import SPACELESS, SPACELESS_LETTER, read_table
 
-# Scripts written without spaces: Thai, Lao, Burmese, Khmer, kana, Chinese characters.
-SPACELESS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
-SPACELESS_LETTER = re.compile(f"[{SPACELESS}]")
 WORD = re.compile(r"\w+")
 # Vowel signs and tone marks belong to the letter before them.
 SIGNS = "\u0e31\u0e34-\u0e3a\u0e47-\u0e4e\u0eb1\u0eb4-\u0ebc\u0ec8-\u0ece\u102b-\u103e\u17b4-\u17d3\u3099\u309a"

@@ -10,6 +10,9 @@ Labels exist for documents only, so words are labelled first: in a toxic
 document, a word is toxic if one of its features is far more frequent in toxic
 documents than in clean ones.  Frequencies count distinct pairs of a word and
 the word before it, so many copies of one document weigh no more than one.
+
+In scripts written without spaces each letter is a word, spelt with the letters
+that follow it.
 """
 
 from __future__ import annotations
@@ -23,9 +26,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstat.llm.common import fold_is, read_table, stored, within_size
+from roadstat.llm.common import SPACELESS, SPACELESS_LETTER, fold_is, read_table, stored, within_size
 
 WORD = re.compile(r"[^\W\d_]+")
+# A word, or a letter of a script without spaces with up to three more behind it.
+WORD_OR_LETTER = re.compile(rf"[^\W\d_{SPACELESS}]+|(?=([{SPACELESS}]{{1,4}}))[{SPACELESS}]")
 THRESHOLD = 0.7
 
 # Bounds of the labelled sample that the tagger learns from: documents, and
@@ -40,14 +45,29 @@ TRAINING_STEPS = 60
 CACHED_WORDS = 1_000_000
 
 
-# Spelling features: the whole word (0) and its beginnings of so many letters.
-FEATURE_LENGTHS = (0, 3, 4, 5, 6, 7, 8)
+# Spelling features: the whole word (0) and its beginnings of so many letters; two
+# letters say enough in scripts without spaces only.
+FEATURE_LENGTHS = (0, 2, 3, 4, 5, 6, 7, 8)
+
+
+def split_words(text: str) -> list[str]:
+    if text.isascii() or not SPACELESS_LETTER.search(text):
+        return WORD.findall(text)
+    return [m.group(1) or m.group() for m in WORD_OR_LETTER.finditer(text)]
+
+
+def word_places(text: str) -> list[tuple[int, int]]:
+    """Start and end of each word that ``split_words`` gives."""
+    pattern = WORD if text.isascii() or not SPACELESS_LETTER.search(text) else WORD_OR_LETTER
+    return [m.span() for m in pattern.finditer(text)]
 
 
 def word_feature(word: str, length: int) -> str | None:
     """A feature of a lower-cased word; None if the word is too short for it."""
     if not length:
         return f"{word}$"
+    if length == 2 and not SPACELESS_LETTER.match(word):
+        return None
     return word[:length] if len(word) >= length else None
 
 
@@ -146,7 +166,7 @@ def train_tagger(texts: list[str], toxic: list[int], share: float) -> Tagger:
     vocabulary: dict[str, int] = {}
     parts = []
     for text in known:
-        found = WORD.findall(text.lower())
+        found = split_words(text.lower())
         parts.append(np.fromiter((vocabulary.setdefault(w, len(vocabulary)) for w in found), np.int32, len(found)))
     lengths, ids = np.fromiter(map(len, parts), np.int64, len(parts)), np.concatenate(parts)
     toxic_text = np.repeat(labels, lengths) == 1
@@ -253,7 +273,7 @@ def score_toxicity(docs: DataFrame, tagger: Tagger, id_column: str = "doc_id", t
                 texts = [t or "" for t in batch.column(at).to_pylist()]
                 lengths, scores = np.zeros(len(texts), np.int64), []
                 for k, text in enumerate(texts):
-                    found = WORD.findall(text)
+                    found = split_words(text)
                     lengths[k] = len(found)
                     scores.append(np.fromiter(map(known.__getitem__, found), float, len(found)))
                 spans: list[list[dict]] = [[] for _ in texts]
@@ -265,7 +285,7 @@ def score_toxicity(docs: DataFrame, tagger: Tagger, id_column: str = "doc_id", t
                     ends = np.cumsum(lengths)
                     likely = np.flatnonzero(chances > 0.5)
                     for k in np.unique(np.searchsorted(ends, likely, side="right")):
-                        places = [m.span() for m in WORD.finditer(texts[k])]
+                        places = word_places(texts[k])
                         own = likely[(likely >= ends[k] - lengths[k]) & (likely < ends[k])] - (ends[k] - lengths[k])
                         spans[k] = [{"start": places[w][0], "end": places[w][1]} for w in own]
                 yield pa.RecordBatch.from_arrays(

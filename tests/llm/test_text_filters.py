@@ -210,3 +210,27 @@ def test_every_labelled_url_counts_for_its_path_part(spark):
     pages = spark.createDataFrame(sites + known + asked, "url string, expected string")
     found = U.judge_urls(pages, [*U.RULES, *rules], sample_urls=60).where("expected is not null").collect()
     assert len(found) == 40 and all(r["rule"] is None and r["verdict"] == r["expected"] for r in found)
+
+
+def test_lexical_features_decide_where_every_path_part_is_new(spark):
+    # Made up: only blocked URLs hold a long number, and no two share a part of their path.
+    rules = [(U.BLOCK, "evil.test/"), (U.ALLOW, "fine.test/")]
+    known = [(f"https://evil.test/{prose(k, 1)}x{k}-{81726354 + k}/page", None) for k in range(500)]
+    known += [(f"https://fine.test/{prose(k, 1)}y{k}-{prose(k + 1, 1)}/page", None) for k in range(500)]
+    asked = [(f"https://some.test/{prose(k, 1)}z{k}-{91827364 + k}/page", U.BLOCK) for k in range(100)]
+    asked += [(f"https://some.test/{prose(k, 1)}w{k}-{prose(k + 1, 1)}/page", U.ALLOW) for k in range(100)]
+    pages = spark.createDataFrame(known + asked, "url string, expected string")
+    found = U.judge_urls(pages, rules).where("expected is not null").collect()
+    assert sum(r["verdict"] == r["expected"] for r in found) > 190
+
+
+def test_toxic_terms_of_a_script_without_spaces(spark):
+    # Made up: random letters, and two letters together that only toxic texts hold.
+    letters, rng = [chr(0x4E00 + k) for k in range(400)], np.random.default_rng(3)
+    texts = ["".join(rng.choice(letters, 60)) + "，" + "".join(rng.choice(letters, 40)) for _ in range(700)]
+    texts = [t[:30] + "坏蛋" + t[30:] if k % 2 else t for k, t in enumerate(texts)]
+    docs = documents(spark, [(k, t, None, None) for k, t in enumerate(texts)])
+    labels = spark.createDataFrame([(k, k % 2) for k in range(600)], "doc_id long, toxic int")
+    found = T.score_toxicity(docs.where("doc_id >= 600"), T.learn_toxicity(docs, labels)).collect()
+    assert sum((r["toxicity"] > 0.7) == bool(r["doc_id"] % 2) for r in found) > 95
+    assert {"start": 30, "end": 31} in [s.asDict() for r in found for s in r["toxic_spans"] if r["doc_id"] == 601]
