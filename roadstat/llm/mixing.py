@@ -12,7 +12,7 @@ Only sums by set of sources and by hash range leave the executors.
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
+from collections import defaultdict
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadstat.llm.common import read_table, stored
+from roadstat.operators.joins import bounded_broadcast
 
 WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
@@ -60,44 +61,82 @@ def route_words(sizes: dict[tuple, int], quotas: dict[Hashable, int], max_repeat
     """Words to take of each set of sources: a flow of greatest volume and least cost.
 
     A set offers its words ``max_repeats`` times, the n-th time at cost n - 1,
-    to each source that it names.  Cheapest paths are added until none is left.
+    to each source that it names.  Cost arises only where words are offered, so the
+    greatest flow at each price, added to that of the prices below, costs least.
+    Sources that share no documents need no search.
     """
-    room: dict[tuple, int] = defaultdict(int)
-    cost: dict[tuple, int] = defaultdict(int)
-    edges: dict[Hashable, dict] = defaultdict(dict)
-
-    def offer(a: Hashable, b: Hashable, words: int, price: int) -> None:
-        room[a, b] += words
-        cost[a, b], cost[b, a] = price, -price
-        edges[a][b] = edges[b][a] = True
-
+    shared = {source for members in sizes if len(members) > 1 for source in members}
+    sent: dict[tuple, int] = {}
+    overlapping: dict[tuple, int] = {}
     for members, size in sizes.items():
-        for turn in range(max_repeats):
-            offer("start", ("turn", members, turn), size, turn)
-            offer(("turn", members, turn), ("set", members), size, 0)
+        if len(members) == 1 and members[0] not in shared:
+            sent[members] = min(quotas.get(members[0], 0), max_repeats * size)
+        elif members:
+            overlapping[members] = size
+    room = {("source", source): quotas.get(source, 0) for source in shared}
+    holders: dict[Hashable, list[tuple]] = defaultdict(list)
+    flow: dict[tuple, dict[Hashable, int]] = {members: dict.fromkeys(members, 0) for members in overlapping}
+    for members in overlapping:
         for source in members:
-            offer(("set", members), ("source", source), max_repeats * size, 0)
-    for source, quota in quotas.items():
-        offer(("source", source), "end", quota, 0)
-    while True:
-        best, before, waiting = {"start": 0}, {}, deque(["start"])
-        while waiting:
-            a = waiting.popleft()
-            for b in edges[a]:
-                if room[a, b] > 0 and best[a] + cost[a, b] < best.get(b, 1 << 60):
-                    best[b], before[b] = best[a] + cost[a, b], a
-                    waiting.append(b)
-        if "end" not in best:
-            break
-        path = ["end"]
-        while path[-1] != "start":
-            path.append(before[path[-1]])
-        steps = list(zip(path[1:], path))
-        words = min(room[step] for step in steps)
-        for a, b in steps:
-            room[a, b] -= words
-            room[b, a] += words
-    return {m: sum(room[("turn", m, turn), "start"] for turn in range(max_repeats)) for m in sizes}
+            holders[source].append(members)
+    for turn in range(1, max_repeats + 1):
+        offered = {m: turn * size - sum(flow[m].values()) for m, size in overlapping.items()}
+        while _widen_flow(offered, room, flow, holders):
+            pass
+    return {m: sent[m] if m in sent else sum(flow[m].values()) if m in flow else 0 for m in sizes}
+
+
+def _widen_flow(offered: dict[tuple, int], room: dict, flow: dict[tuple, dict], holders: dict[Hashable, list[tuple]]) -> bool:
+    """Send words along shortest ways from sets that have some to sources with room.
+
+    A way may hand on words that another set sends to a source.  All sets and sources get
+    their distance first; then every way that comes nearer with each step is used up.
+    Returns whether there was any."""
+    distance: dict = {m: 0 for m, words in offered.items() if words > 0}
+    layer, reached = list(distance), False
+    while layer and not reached:
+        following = []
+        for members in layer:
+            for source in members:
+                if ("source", source) not in distance:
+                    distance["source", source] = distance[members] + 1
+                    reached = reached or room["source", source] > 0
+                    following.append(source)
+        layer = []
+        for source in following if not reached else ():
+            for members in holders[source]:
+                if members not in distance and flow[members][source] > 0:
+                    distance[members] = distance["source", source] + 1
+                    layer.append(members)
+    if not reached:
+        return False
+    # What is still to be tried at each set and source.
+    tries = {m: iter(m) for m in offered} | {("source", s): iter(own) for s, own in holders.items()}
+    for start in [m for m, words in offered.items() if words > 0]:
+        path = [start]
+        while path and offered[start] > 0:
+            at = path[-1]
+            if at in room and room[at] > 0:
+                steps = list(zip(path[::2], path[1::2]))
+                handed = [flow[m][source[1]] for (_, source), m in zip(steps, path[2::2])]
+                words = min(offered[start], room[at], *handed)
+                for (members, source), other in zip(steps, [*path[2::2], None]):
+                    flow[members][source[1]] += words
+                    if other is not None:
+                        flow[other][source[1]] -= words
+                offered[start] -= words
+                room[at] -= words
+                path = [start]
+                continue
+            if at in room:
+                onward = next((m for m in tries[at] if distance.get(m) == distance[at] + 1 and flow[m][at[1]] > 0), None)
+            else:
+                onward = next((("source", s) for s in tries[at] if distance.get(("source", s)) == distance[at] + 1), None)
+            if onward is None:
+                path.pop()
+            else:
+                path.append(onward)
+    return True
 
 
 @dataclass
@@ -139,7 +178,7 @@ def _with_rule(rows: DataFrame, mix: Mix) -> DataFrame:
     whether a document is taken once more than its whole set."""
     table = mix.table(rows.sparkSession).withColumnRenamed("members", "_set")
     more = F.exists("cuts", lambda c: (F.col("size") <= c["most"]) & (F.col("pick") <= c["last"]))
-    return rows.join(F.broadcast(table), rows["members"].eqNullSafe(table["_set"])).drop("_set").withColumn("more", more)
+    return rows.join(bounded_broadcast(table), rows["members"].eqNullSafe(table["_set"])).drop("_set").withColumn("more", more)
 
 
 def _next_cuts(rows: DataFrame) -> list[tuple[int, int, int]]:

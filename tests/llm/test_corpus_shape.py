@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections import defaultdict
 from itertools import combinations_with_replacement
 
@@ -30,6 +31,56 @@ def test_overlapping_sources_repeat_nothing_while_fresh_words_are_left():
     assert sum(more.values()) == 420 and more[("b",)] == 20
 
 
+def plain_route(sizes, quotas, repeats):
+    """Volume and cost of the best flow: one word at a time along any cheapest way."""
+    taken, room = {m: 0 for m in sizes}, dict(quotas)
+    flow = {(m, s): 0 for m in sizes for s in m}
+
+    def place(members, seen):
+        for source in members:
+            if source not in seen:
+                seen.add(source)
+                if room[source] > 0:
+                    room[source] -= 1
+                    flow[members, source] += 1
+                    return True
+                for other in sizes:
+                    if flow.get((other, source), 0) > 0 and place(other, seen):
+                        flow[other, source] -= 1
+                        flow[members, source] += 1
+                        return True
+        return False
+
+    for turn in range(1, repeats + 1):
+        for members, size in sizes.items():
+            while taken[members] < turn * size and place(members, set()):
+                taken[members] += 1
+    return taken
+
+
+def volume_and_cost(taken, sizes, repeats):
+    return sum(taken.values()), sum(max(0, words - turn * sizes[m]) for m, words in taken.items() for turn in range(1, repeats))
+
+
+def test_routes_of_overlapping_sources_equal_a_word_by_word_search():
+    rng = np.random.default_rng(2)
+    for _ in range(300):
+        names = "abcdef"[: rng.integers(1, 7)]
+        sets = {tuple(sorted(rng.choice(list(names), rng.integers(1, len(names) + 1), replace=False))) for _ in range(rng.integers(1, 8))}
+        sizes, quotas = {m: int(rng.integers(0, 7)) for m in sets}, {s: int(rng.integers(0, 20)) for s in names}
+        routed, repeats = M.route_words(sizes, quotas, 3), 3
+        assert all(0 <= words <= repeats * sizes[m] for m, words in routed.items())
+        assert volume_and_cost(routed, sizes, repeats) == volume_and_cost(plain_route(sizes, quotas, repeats), sizes, repeats)
+
+
+def test_many_sources_are_routed_in_seconds():
+    sizes = {(f"s{k}",): 1000 + k for k in range(10_000)} | {(f"t{k}", f"t{k + 1}"): 500 + k for k in range(2000)}
+    quotas = {s: 900 for members in sizes for s in members}
+    began = time.process_time()
+    assert sum(M.route_words(sizes, quotas).values()) == 900 * len(quotas)
+    assert time.process_time() - began < 10
+
+
 def test_mix_comes_near_its_targets_and_repeats_itself(spark):
     folder = table_folder("sf0.01")
     sources = {r["doc_id"]: r["source"] for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source").collect()}
