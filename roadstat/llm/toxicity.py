@@ -43,6 +43,8 @@ MIN_USES = 10
 MIN_RATIO = 20.0
 TRAINING_STEPS = 60
 CACHED_WORDS = 1_000_000
+# Words whose chances are worked out together in training, which bounds the memory it takes.
+BLOCK_WORDS = 200_000
 
 
 # Spelling features: the whole word (0) and its beginnings of so many letters; two
@@ -132,6 +134,13 @@ def tag_chances(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> t
     return both / (1 + both), (parts / parts.sum(0)).sum(1) if len(here) else np.zeros(4)
 
 
+def _text_blocks(lengths: np.ndarray) -> list[tuple[slice, slice]]:
+    """Texts in runs of about ``BLOCK_WORDS`` words: which texts, and which words."""
+    ends = np.cumsum(lengths)
+    first = np.flatnonzero(np.diff((ends - lengths) // BLOCK_WORDS, prepend=-1))
+    return [(slice(a, b), slice(ends[a] - lengths[a], ends[b - 1])) for a, b in zip(first, [*first[1:], len(lengths)])]
+
+
 def _document_features(chances: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     text = np.repeat(np.arange(len(lengths)), lengths)
     expected = np.bincount(text, chances, len(lengths))
@@ -158,7 +167,8 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarra
 def train_tagger(texts: list[str], toxic: list[int], share: float) -> Tagger:
     """Learn from whole texts and their labels; ``share`` is the share of toxic
     documents among all labelled ones."""
-    known = dict(zip(texts, toxic))
+    # Texts of like length advance together, so the longest come first.
+    known = dict(sorted(zip(texts, toxic), key=lambda known: -len(known[0])))
     labels = np.fromiter(known.values(), np.int64, len(known))
     if not len(labels) or labels.min() == labels.max():
         return Tagger({}, np.zeros(4), None, share)
@@ -174,6 +184,7 @@ def train_tagger(texts: list[str], toxic: list[int], share: float) -> Tagger:
     clean, bad = (
         np.bincount(np.unique(pair[toxic_text == label]) % len(vocabulary), minlength=len(vocabulary)) for label in (False, True)
     )
+    del pair
     # In proportion to all word uses, with one clean use added for features clean texts lack.
     scale = (clean.sum() + 1) / (bad.sum() + 1)
     features: list[str] = []
@@ -200,6 +211,8 @@ def train_tagger(texts: list[str], toxic: list[int], share: float) -> Tagger:
     inner[np.cumsum(lengths)[lengths > 0] - 1] = False
     here = np.flatnonzero(inner)
     moved = np.bincount((2 * target[here] + target[here + 1]).astype(int), minlength=4)
+    del target, inner, here, toxic_text
+    blocks = _text_blocks(lengths)
 
     # The last three moves and the bias follow the feature weights in one vector; Adam climbs the likelihood.
     size = len(features)
@@ -209,14 +222,17 @@ def train_tagger(texts: list[str], toxic: list[int], share: float) -> Tagger:
     for step in range(1, TRAINING_STEPS + 1):
         by_word = theta[-1] + np.bincount(row, theta[column], len(vocabulary))
         moves = np.concatenate(([0.0], theta[size : size + 3]))
-        chances, expected = tag_chances(by_word[ids], lengths, moves)
-        excess = seen - np.bincount(ids, chances, len(vocabulary))
+        excess, expected = seen.copy(), np.zeros(4)
+        for some, own in blocks:
+            chances, between = tag_chances(by_word[ids[own]], lengths[some], moves)
+            excess -= np.bincount(ids[own], chances, len(vocabulary))
+            expected += between
         slope = np.concatenate([np.bincount(column, excess[row], size), (moved - expected)[1:], [excess.sum()]]) - 0.1 * theta
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         theta += 0.2 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     by_word = theta[-1] + np.bincount(row, theta[column], len(vocabulary))
     moves = np.concatenate(([0.0], theta[size : size + 3]))
-    chances, _ = tag_chances(by_word[ids], lengths, moves)
+    chances = np.concatenate([tag_chances(by_word[ids[own]], lengths[some], moves)[0] for some, own in blocks])
     weight = np.where(labels == 1, share / labels.mean(), (1 - share) / (1 - labels.mean()))
     document = _fit_logistic(_document_features(chances, lengths), labels, weight)
     weights = {f: float(w) for f, w in zip(features, theta) if abs(w) > 1e-3}
