@@ -107,7 +107,7 @@ def _differ(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.exceptAll(new).unionByName(new.exceptAll(old))
 
 
-def _reweathered_months(old: DataFrame, new: DataFrame) -> list[int]:
+def changed_months(old: DataFrame, new: DataFrame) -> list[int]:
     """Months that a changed weather period touches."""
     first = F.trunc(F.col("from_date").cast("date"), "month")
     months = F.sequence(first, F.col("to_date").cast("date"), F.expr("interval 1 month"))
@@ -133,7 +133,7 @@ def load_new_files(raw: RawTables, target: str, max_files: int | None = None) ->
         moved_lookups, touched = False, []
         if loaded:
             moved_lookups = not _differ(tables.read("dim_regions"), regions).isEmpty()
-            touched = _reweathered_months(tables.read("dim_weather"), weather)
+            touched = changed_months(tables.read("dim_weather"), weather)
             if files.isEmpty() and not moved_lookups and not touched:
                 return tables.read("fact")
 
