@@ -76,3 +76,24 @@ def nearest_places(points: DataFrame, key: str, kind: str, k: int) -> DataFrame:
     near = named.join(reduce(DataFrame.unionByName, found), _PLACE).where(F.col("_id") != F.col("neighbour_id"))
     nth = F.row_number().over(Window.partitionBy("_id").orderBy("distance_km", "neighbour_id"))
     return near.withColumn("_nth", nth).where(F.col("_nth") <= k).select(F.col("_id").alias(key), "neighbour_id", "distance_km")
+
+
+def places_within(places: DataFrame, km: float) -> DataFrame:
+    """``(id, other_id, distance_km)`` for places of one ``kind`` at most ``km`` apart, in
+    both directions and with each place itself.
+
+    ``places`` has ``id``, ``kind``, ``latitude`` and ``longitude``.  Only places in
+    neighbouring cubes as wide as the distance are compared."""
+    named = places.select("id", F.col("kind").alias("_kind"), F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
+    # A little wider, so that rounding loses no pair.
+    cube = _cube(km / EARTH_KM * (1 + 1e-9))
+    looking = named
+    for axis, cells in zip("xyz", [F.explode(F.sequence(c - 1, c + 1)) for c in cube]):
+        looking = looking.withColumn(f"_{axis}", cells)
+    there = named.select(
+        F.col("id").alias("other_id"), "_kind", F.col("_lat").alias("_lat2"), F.col("_lon").alias("_lon2"),
+        *[c.alias(f"_{axis}") for axis, c in zip("xyz", cube)],
+    )
+    distance = great_circle_km(F.col("_lat"), F.col("_lon"), F.col("_lat2"), F.col("_lon2"))
+    near = looking.join(there, ["_kind", "_x", "_y", "_z"]).select("id", "other_id", distance.alias("distance_km"))
+    return near.where(F.col("distance_km") <= km)
