@@ -7,6 +7,8 @@ authority with most of the reports is still spread over many tasks.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from roadstat.operators import weather as WX
 from roadstat.operators.ingest import type_counts
 from roadstat.operators.joins import bounded_broadcast
 from roadstat.operators.ordered import add_neighbours, runs
+from roadstat.operators.sequences import recurring_patterns
 from roadstat.plans.warehouse import accepted_known_counts, weather_dimension
 from roadstat.schemas import AUTHORITY, NO_VALUE
 from roadstat.sources.raw import RawTables
@@ -61,6 +64,27 @@ def weather_spells(spark: SparkSession, source_dir: str) -> DataFrame:
     ).drop("_spell")
 
 
+def weather_sequence_patterns(spark: SparkSession, source_dir: str, share: float = 0.1) -> DataFrame:
+    """Orders of weather conditions that recur in at least ``share`` of the authorities.
+
+    Spellings that differ in case or outer spaces are one condition, and a condition that
+    stays counts once."""
+    raw = RawTables(spark, source_dir)
+    periods = weather_dimension(raw.weather_lines, _regions(raw), "interval")
+    name = F.lower(F.trim(F.coalesce("condition", F.lit(NO_VALUE))))
+    ts = F.col("reported_at")
+    numbered = runs(
+        periods.select("region_auth_id", "reported_at", name.alias("name")), ["region_auth_id"], [ts], _month_bucket(ts), "name"
+    )
+    steps = numbered.groupBy(F.col("region_auth_id").alias("sequence"), F.col("run_no").alias("position")).agg(
+        F.max("name").alias("value")
+    ).checkpoint(eager=True)
+    authorities = steps.select("sequence").distinct().count()
+    return recurring_patterns(steps, math.ceil(round(authorities * share, 9))).select(
+        "pattern", "length", F.col("sequences").alias("authorities"), "occurrences"
+    )
+
+
 def weather_report_gaps(spark: SparkSession, source_dir: str, min_days: float = 30.0) -> DataFrame:
     """Silences of more than ``min_days`` between an authority's reports."""
     raw = RawTables(spark, source_dir)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadstat.sources.store import written
+
 
 def _winners(serves: DataFrame, worth: DataFrame) -> DataFrame:
     """Members of ``worth`` (``server``, ``gain``) that come first, by gain and then the
@@ -31,16 +33,16 @@ def few_servers(serves: DataFrame) -> DataFrame:
     left, kept = serves, serves.select("server").limit(0)
     while not left.isEmpty():
         worth = left.groupBy("server").agg(F.count(F.lit(1)).alias("gain"))
-        chosen = _winners(left, worth).checkpoint(eager=True)
-        kept = kept.unionByName(chosen).checkpoint(eager=True)
+        chosen = _winners(left, worth).transform(written)
+        kept = kept.unionByName(chosen).transform(written)
         reached = left.join(chosen, "server", "left_semi").select("served").distinct()
-        left = left.join(reached, "served", "left_anti").checkpoint(eager=True)
-    own = serves.join(kept, "server", "left_semi").checkpoint(eager=True)
+        left = left.join(reached, "served", "left_anti").transform(written)
+    own = serves.join(kept, "server", "left_semi").transform(written)
     while True:
         # Those that others serve too, everywhere; of any two that share one, only one goes.
         alone = own.groupBy("served").agg(F.count(F.lit(1)).alias("n"), F.min("server").alias("server")).where("n = 1")
         spare = own.join(alone.select("server").distinct(), "server", "left_anti")
-        gone = _winners(spare, spare.select("server", F.lit(0).alias("gain")).distinct()).checkpoint(eager=True)
+        gone = _winners(spare, spare.select("server", F.lit(0).alias("gain")).distinct()).transform(written)
         if gone.isEmpty():
             return own.select("server").distinct()
-        own = own.join(gone, "server", "left_anti").checkpoint(eager=True)
+        own = own.join(gone, "server", "left_anti").transform(written)

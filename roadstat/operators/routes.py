@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadstat.sources.store import written
+
 BLOCK_NODES = 20_000
 # Bits of each coordinate in a place's position along a curve that keeps neighbours together.
 CURVE_BITS = 24
@@ -40,7 +42,7 @@ def _blocks(nodes: DataFrame, block_nodes: int) -> DataFrame:
     placed = nodes.select("node", curve_position(F.col("latitude"), F.col("longitude")).alias("at"))
     ranged = placed.repartitionByRange(max(1, -(-count // block_nodes)), "at", "node")
     # Written once, since the numbers depend on how the ranges were cut.
-    return ranged.select("node", F.spark_partition_id().alias("block")).checkpoint(eager=True)
+    return ranged.select("node", F.spark_partition_id().alias("block")).transform(written)
 
 
 def settle_block(links: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
@@ -80,7 +82,7 @@ def nearest_goals(nodes: DataFrame, links: DataFrame, goals: DataFrame, block_no
     both = links.select("src", "dst", "length").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "length"))
     shortest = both.where("src != dst").groupBy("src", "dst").agg(F.min("length").alias("length"))
     ends = [blocks.select(F.col("node").alias(end), F.col("block").alias(f"{end}_block")) for end in ("src", "dst")]
-    ways = reduce(lambda df, own: df.join(own, own.columns[0]), ends, shortest).checkpoint(eager=True)
+    ways = reduce(lambda df, own: df.join(own, own.columns[0]), ends, shortest).transform(written)
     inside = ways.where("src_block = dst_block").select(F.col("src_block").alias("block"), "src", "dst", "length")
     across = ways.where("src_block != dst_block").select("src", "dst", "length")
     state = blocks.select("node", "block", F.lit(None).cast("bigint").alias("distance"), F.lit(None).cast("bigint").alias("goal"))
@@ -96,19 +98,19 @@ def nearest_goals(nodes: DataFrame, links: DataFrame, goals: DataFrame, block_no
         better = F.col("offered").isNotNull() & (
             F.col("distance").isNull() | (F.struct("offered", "offered_goal") < F.struct("distance", "goal"))
         )
-        known = known.withColumns({c: F.when(better, F.col(c)) for c in ("offered", "offered_goal")}).checkpoint(eager=True)
+        known = known.withColumns({c: F.when(better, F.col(c)) for c in ("offered", "offered_goal")}).transform(written)
         reached = known.where("offered is not null").select("block").distinct()
         if reached.isEmpty():
             break
-        reached = reached.checkpoint(eager=True)
+        reached = reached.transform(written)
         here = inside.join(reached, "block", "left_semi").groupBy("block")
         changed = here.cogroup(known.join(reached, "block", "left_semi").groupBy("block")).applyInPandas(
             settle, "node bigint, distance bigint, goal bigint"
-        ).checkpoint(eager=True)
+        ).transform(written)
         new = changed.select("node", F.struct("distance", "goal").alias("new"))
         state = state.join(new, "node", "left").select(
             "node", "block", *[F.coalesce(f"new.{c}", c).alias(c) for c in ("distance", "goal")]
-        ).checkpoint(eager=True)
+        ).transform(written)
         onward = F.struct((F.col("distance") + F.col("length")).alias("distance"), "goal")
         offers = changed.join(across, changed["node"] == across["src"]).groupBy(F.col("dst").alias("node")).agg(F.min(onward).alias("offer"))
     other = state.select(F.col("node").alias("dst"), F.col("distance").alias("rest"), F.col("goal").alias("_goal"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadstat.sources.store import written
+
 DEEPEST = 40
 LEVELS_AT_ONCE = 6
 
@@ -40,7 +42,7 @@ def assign_tiles(places: DataFrame, most: int = 50) -> DataFrame:
         f"array_join(transform(sequence(1, {DEEPEST}), l -> cast("
         f"2 * (shiftright(_y, {DEEPEST} - l) & 1) + (shiftright(_x, {DEEPEST} - l) & 1) as string)), '')"
     )
-    left = cells.withColumn("_way", digits).checkpoint(eager=True)
+    left = cells.withColumn("_way", digits).transform(written)
     done = left.limit(0).withColumn("level", F.lit(0))
     start = 0
     while not left.isEmpty():
@@ -53,7 +55,7 @@ def assign_tiles(places: DataFrame, most: int = 50) -> DataFrame:
         whole = full.where(~((F.col("n") > most) & apart & (F.col("level") < DEEPEST))).select("level", "_tile")
         # The first tile on a place's way that isn't cut is its own.
         ended = begun.join(whole, ["level", "_tile"]).groupBy("_way").agg(F.min("level").alias("level"))
-        reached = left.join(ended, "_way", "left").checkpoint(eager=True)
+        reached = left.join(ended, "_way", "left").transform(written)
         done = done.unionByName(reached.where("level is not null").select(*done.columns))
         left = reached.where("level is null").drop("level")
         start += LEVELS_AT_ONCE

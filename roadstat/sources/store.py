@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadstat.config import scratch_path
+
 TABLES_FILE = "tables.json"
 RUN = "run"
 
@@ -141,6 +143,18 @@ class TableChanges:
         return self.read(name)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back, for steps that build on each
+    other in many rounds.
+
+    A checkpoint would cut the lineage too, but it keeps the size that Spark had guessed.
+    Guesses multiply with every join, and after some thirty rounds no longer fit in memory;
+    files have the size that they have."""
+    path = scratch_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None, spread: list[str] | None = None, fmt: str = "parquet") -> None:
     """Replace the table at ``path`` (its folder and name) with ``df``."""
     folder, name = path.rstrip("/").rsplit("/", 1)
