@@ -7,7 +7,7 @@ import os
 import numpy as np
 import pytest
 
-from roadstat.jobs.road_routes import road_shortest_routes
+from roadstat.jobs.road_routes import road_inventory, road_shortest_routes
 from roadstat.operators.routes import nearest_goals
 from tests.conftest import table_folder
 
@@ -56,3 +56,27 @@ def test_every_junction_of_a_table(spark):
     links = [(r["start_junction_id"], r["end_junction_id"], r["length_m"]) for r in usable]
     found = road_shortest_routes(spark, folder).collect()
     assert {r[0]: tuple(r)[1:] for r in found} == plain_search(nodes, links, goals) and len(found) == len(nodes)
+
+
+def test_roads_of_a_table(spark):
+    folder = table_folder("odd")
+    sections = {r["section_id"]: r for r in spark.read.parquet(os.path.join(folder, "road_sections.parquet")).collect()}
+    ends = {k: {r["start_junction_id"], r["end_junction_id"]} - {None} for k, r in sections.items()}
+    road = {k: k for k in sections}
+    changed = True
+    while changed:
+        changed = False
+        for a in sections:
+            for b in sections:
+                if road[a] > road[b] and sections[a]["road_name"] == sections[b]["road_name"] and ends[a] & ends[b]:
+                    road[a], changed = road[b], True
+    members: dict[int, list[int]] = {}
+    for section, own in road.items():
+        members.setdefault(own, []).append(section)
+    names = [sections[k]["road_name"] for k in members]
+    expected = set()
+    for own, parts in members.items():
+        lengths = [sections[k]["length_m"] for k in parts if sections[k]["length_m"] is not None]
+        name = sections[own]["road_name"]
+        expected.add((own, name, len(parts), len(set().union(*(ends[k] for k in parts))), sum(lengths) if lengths else None, names.count(name)))
+    assert {tuple(r) for r in road_inventory(spark, folder).collect()} == expected
