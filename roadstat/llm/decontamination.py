@@ -33,6 +33,9 @@ SEED_EVERY = 3
 # Edited copies of shorter items cannot be told from chance, so these count only
 # word for word.  A letter of a script without spaces says about half as much as a word.
 MIN_ITEM_WORDS = 8
+# Items of fewer words, such as "yes" or "New York", don't cost a document its place in
+# the training text: too many documents hold them by chance.
+REMOVING_ITEM_WORDS = 3
 # Share of an item's words that must align, less one for each edit.
 MIN_SIMILARITY = 0.5
 # Benchmark text that one scan of the documents looks for.
@@ -47,8 +50,13 @@ def split_words(text: str) -> list[str]:
     return (WORD if text.isascii() or not SPACELESS_LETTER.search(text) else WORD_OR_LETTER).findall(text)
 
 
+def has_words(words: list[str], least: int) -> bool:
+    """Whether there are so many words; letters of a script without spaces count half."""
+    return sum(0.5 if SPACELESS_LETTER.match(w) else 1 for w in words[: 2 * least]) >= least
+
+
 def is_short(words: list[str]) -> bool:
-    return sum(0.5 if SPACELESS_LETTER.match(w) else 1 for w in words[: 2 * MIN_ITEM_WORDS]) < MIN_ITEM_WORDS
+    return not has_words(words, MIN_ITEM_WORDS)
 
 
 class Items:
@@ -221,11 +229,12 @@ def _seeded_items(docs: DataFrame, ids: list, texts: list[str]) -> Items:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id",
-               item_text_column: str = "text", min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+               item_text_column: str = "text", min_similarity: float = MIN_SIMILARITY,
+               least_words: int = 1) -> DataFrame:
     """``docs`` with ``leaks``: item, similarity and last word of the best place
     for every benchmark item that the whole text holds, ordered as the items.
 
-    Null and empty texts hold none.  Items without a word are passed
+    Null and empty texts hold none.  Items of fewer than ``least_words`` words are passed
     over; those of fewer than ``MIN_ITEM_WORDS`` words, even of one, are found
     word for word only.  Repeated items are reported each.
     Repeated documents stay repeated; a column named ``leaks`` is replaced.
@@ -242,6 +251,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        part = [r for r in part if has_words(split_words(r["text"]), least_words)]
         part.sort(key=lambda r: (r["item_id"] is None, r["item_id"], r["text"]))
         seeded = _seeded_items(docs.select(docs[text_column].alias("text")), [r[0] for r in part], [r[1] for r in part])
         if seeded.ids:
@@ -267,9 +277,11 @@ def _scan(docs: DataFrame, items: Items, at: int, min_similarity: float) -> Data
     return docs.mapInArrow(scanned, schema)
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """The documents that hold no benchmark item, with their own columns."""
-    found = find_leaks(docs, benchmark, min_similarity=min_similarity)
+def without_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY,
+                  least_words: int = REMOVING_ITEM_WORDS) -> DataFrame:
+    """The documents that hold no benchmark item of ``least_words`` words or more, with
+    their own columns."""
+    found = find_leaks(docs, benchmark, min_similarity=min_similarity, least_words=least_words)
     return found.where(F.size("leaks") == 0).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

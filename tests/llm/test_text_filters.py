@@ -234,3 +234,10 @@ def test_toxic_terms_of_a_script_without_spaces(spark):
     found = T.score_toxicity(docs.where("doc_id >= 600"), T.learn_toxicity(docs, labels)).collect()
     assert sum((r["toxicity"] > 0.7) == bool(r["doc_id"] % 2) for r in found) > 95
     assert {"start": 30, "end": 31} in [s.asDict() for r in found for s in r["toxic_spans"] if r["doc_id"] == 601]
+
+
+def test_items_of_a_word_or_two_remove_no_documents(spark):
+    docs = documents(spark, [(1, "they said yes to it", None, None), (2, "who wrote the book then", None, None), (3, "no leak", None, None)])
+    items = spark.createDataFrame([(1, "Yes"), (2, "wrote the book"), (3, None)], "item_id long, text string")
+    assert {r["doc_id"] for r in D.without_leaks(docs, items).collect()} == {1, 3}
+    assert {r["doc_id"] for r in D.without_leaks(docs, items, least_words=1).collect()} == {3}
