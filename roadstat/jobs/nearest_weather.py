@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadstat.jobs.analyses import CURRENT_COUNTS_WITH, current_counts
@@ -15,42 +15,78 @@ from roadstat.schemas import AUTHORITY
 from roadstat.sources.raw import RawTables
 
 MOST_HOURS, MOST_KM = 3, 100.0
+# Bits of an offer's order that hold its seconds apart, twice, and the number of its place.
+_APART_BITS, _NUMBER_BITS = 16, 24
 
 
-def _window(ts: Column) -> Column:
-    """Number of the window of ``MOST_HOURS`` hours that holds a time."""
-    return F.floor((F.unix_date(ts.cast("date")).cast("bigint") * 24 + F.hour(ts)) / MOST_HOURS)
+def _hour_number(ts: Column) -> Column:
+    """Whole hours from 1970 to a time."""
+    return F.unix_date(ts.cast("date")).cast("bigint") * 24 + F.hour(ts)
+
+
+def _time(unit: str, since_1970: Column) -> Column:
+    return F.timestamp_add(unit, since_1970, F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
+def best_by_hour(reports: DataFrame) -> DataFrame:
+    """The report of each place that is best for every hour within ``MOST_HOURS``.
+
+    ``reports`` has ``other_id`` and ``second``, the time in seconds from 1970.  ``apart`` is
+    twice the seconds between report and hour, plus one if the report is later: of two
+    reports equally far in time the earlier one is better."""
+    own_hour = F.floor(F.col("second") / 3600)
+    around = reports.select("other_id", "second", F.explode(F.sequence(own_hour - MOST_HOURS, own_hour + MOST_HOURS)).alias("hour"))
+    later = F.col("second") - F.col("hour") * 3600
+    return around.where(F.abs(later) <= MOST_HOURS * 3600).groupBy("other_id", "hour").agg(
+        F.min(F.abs(later) * 2 + (later > 0).cast("int")).alias("apart")
+    )
 
 
 def nearest_weather_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every counted hour with the weather reported nearest to it at about that time.
 
     Reports of authorities within ``MOST_KM`` and ``MOST_HOURS`` count; the nearest place
-    comes first, then the nearest time.  Each report is sent to the authorities around it
-    and to the windows of time beside its own, where the hours that it could serve wait."""
+    comes first, then the nearest time.  Counts stand at whole hours, so each authority
+    needs only its best report for every hour.  These meet the counts of the same hour: at
+    most as many as there are authorities, however many reports come in.  One number says
+    how good an offer is, so the best is found without storing or sorting the offers."""
     raw = RawTables(spark, source_dir)
     known = bounded_broadcast(D.dim_regions(raw.authorities, raw.regions)).select(AUTHORITY)
     placed = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
-    places = raw.count_points.where(placed).join(known, AUTHORITY).groupBy(F.col(AUTHORITY).alias("id")).agg(
+    # One row for each authority, numbered by code point.
+    places = raw.count_points.where(placed).join(known, AUTHORITY).groupBy(F.col(AUTHORITY).alias("code")).agg(
         F.avg("latitude").alias("latitude"), F.avg("longitude").alias("longitude")
-    ).withColumn("kind", F.lit(0)).checkpoint(eager=True)
-    near = places_within(places, MOST_KM).select(F.col("id").alias(AUTHORITY), F.col("other_id").alias("reporting_code"), "distance_km")
-    hours = current_counts(raw).join(bounded_broadcast(places.select(F.col("id").alias(AUTHORITY))), AUTHORITY, "left_semi").groupBy(
-        AUTHORITY, "count_ts"
-    ).agg(F.count(F.lit(1)).alias("counts")).checkpoint(eager=True)
-    reports = WX.parse_reports(raw.weather_lines).where("reported_at is not null and condition is not null").select(
-        F.col(AUTHORITY).alias("reporting_code"), "reported_at", "condition"
-    ).distinct()
-    window = _window(F.col("reported_at"))
-    sent = reports.join(bounded_broadcast(near.checkpoint(eager=True)), "reporting_code").withColumn(
-        "window", F.explode(F.sequence(window - 1, window + 1))
-    )
-    apart = F.abs(F.timestamp_diff("SECOND", F.col("count_ts"), F.col("reported_at")))
-    offers = hours.withColumn("window", _window(F.col("count_ts"))).join(sent, [AUTHORITY, "window"]).where(apart <= MOST_HOURS * 3600)
-    best = F.min(F.struct("distance_km", apart.alias("apart"), "reported_at", "reporting_code", "condition")).alias("best")
-    found = offers.groupBy(AUTHORITY, "count_ts").agg(best)
-    return hours.join(found, [AUTHORITY, "count_ts"], "left").select(
-        AUTHORITY, "count_ts", "counts", *[F.col(f"best.{c}").alias(c) for c in ("reporting_code", "reported_at", "condition", "distance_km")]
+    ).select("*", F.row_number().over(Window.orderBy("code")).alias("id"), F.lit(0).alias("kind")).checkpoint(eager=True)
+    nearness = F.rank().over(Window.partitionBy("id").orderBy("distance_km")).cast("bigint")
+    near = bounded_broadcast(places_within(places, MOST_KM).withColumn("nearness", nearness).checkpoint(eager=True))
+    codes = bounded_broadcast(places.select("id", "code"))
+
+    hours = current_counts(raw).join(codes, F.col(AUTHORITY) == F.col("code")).groupBy(
+        "id", _hour_number(F.col("count_ts")).alias("hour")
+    ).agg(F.count(F.lit(1)).alias("counts"))
+    seconds = _hour_number(F.col("reported_at")) * 3600 + F.minute("reported_at") * 60 + F.second("reported_at")
+    reports = WX.parse_reports(raw.weather_lines).where("reported_at is not null and condition is not null").join(
+        codes, F.col(AUTHORITY) == F.col("code")
+    ).groupBy(F.col("id").alias("other_id"), seconds.alias("second")).agg(F.min("condition").alias("condition")).checkpoint(eager=True)
+
+    offers = best_by_hour(reports)
+    order = F.shiftleft(F.shiftleft("nearness", _APART_BITS) + F.col("apart"), _NUMBER_BITS) + F.col("other_id")
+    best = hours.join(offers, "hour", "left").join(near, ["id", "other_id"], "left").groupBy("id", "hour", "counts").agg(F.min(order).alias("best"))
+
+    apart = F.shiftright("best", _NUMBER_BITS) % (1 << _APART_BITS)
+    second = F.col("hour") * 3600 + F.when(apart % 2 == 1, 1).otherwise(-1) * F.floor(apart / 2)
+    chosen = best.select("id", "hour", "counts", (F.col("best") % (1 << _NUMBER_BITS)).cast("int").alias("other_id"), second.alias("second"))
+    others = codes.select(F.col("id").alias("other_id"), F.col("code").alias("reporting_code"))
+    return chosen.join(reports, ["other_id", "second"], "left").join(near, ["id", "other_id"], "left").join(
+        others, "other_id", "left"
+    ).join(codes, "id").select(
+        F.col("code").alias(AUTHORITY),
+        _time("HOUR", F.col("hour")).alias("count_ts"),
+        "counts",
+        "reporting_code",
+        F.when(F.col("other_id").isNotNull(), _time("SECOND", F.col("second"))).alias("reported_at"),
+        "condition",
+        "distance_km",
     )
 
 
