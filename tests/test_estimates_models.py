@@ -157,3 +157,8 @@ def test_kmeans_assigns_every_profile_once(spark, odd):
     assert got["count_point_id"].is_unique
     assert set(got["cluster"]) <= {0, 1, 2}
     assert np.allclose(got["hourly_shares"].apply(sum), 1.0)
+
+
+def test_kmeans_reads_the_counts_once(spark, odd):
+    # The result builds on kept profiles, not on the count files.
+    assert M.kmeans_hourly_profiles(spark, odd, k=3).inputFiles() == []
