@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadstat.operators import dimensions as D
 from roadstat.operators import weather as WX
-from roadstat.operators.current import latest_counts
+from roadstat.operators.current import latest_by_month
 from roadstat.operators.ingest import accepted
 from roadstat.operators.joins import bounded_broadcast
 from roadstat.plans import incremental as I
@@ -67,8 +67,8 @@ def withdraw_file(spark: SparkSession, target: str, source_file: str) -> DataFra
         else:
             tables.replace_partitions("fact", fact, months, "month_key", P.FACT_SPREAD)
         if tables.has(I.CURRENT):
-            current = I.with_month(latest_counts(accepted(touched)))
-            tables.replace_partitions(I.CURRENT, current, months, "month_key", I.CURRENT_SPREAD)
+            left = accepted(touched)
+            tables.replace_partitions(I.CURRENT, latest_by_month(left, I.month_sizes(left)), months, "month_key", dealt=True)
         P.store_members(tables, P.Warehouse(dims.dim_regions, dims.dim_weather, road, directions, times, None))
         tables.append(I.WITHDRAWN, spark.createDataFrame([(source_file,)], "source_file string"))
     return report

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from roadstat.jobs import warehouse as J
 from roadstat.jobs.analyses import current_counts
-from roadstat.plans.incremental import LEDGER, load_new_files, merge_current_counts, read_current_counts
-from roadstat.operators.ingest import type_counts
+from roadstat.operators.current import latest_by_month
+from roadstat.operators.ingest import accepted, type_counts
+from roadstat.plans.incremental import LEDGER, load_new_files, merge_current_counts, month_sizes, read_current_counts, with_month
 from roadstat.plans.warehouse import load_warehouse
 from roadstat.plans.withdrawal import withdraw_file
 from roadstat.schemas import RAW_COUNTS_SCHEMA
@@ -138,3 +139,11 @@ def test_changed_weather_and_lookups_reach_months_loaded_before(spark, scratch):
     full = J.build_fact(spark, late, os.path.join(scratch, "full"))
     assert changed.count() == full.count() < rows_before
     assert changed.exceptAll(full.select(*changed.columns)).isEmpty()
+
+
+def test_current_counts_are_chosen_where_their_month_is_stored(spark):
+    typed = with_month(accepted(type_counts(RawTables(spark, table_folder("sf0.001")).counts)))
+    sizes = month_sizes(typed)
+    latest = latest_by_month(typed, sizes)
+    places = latest.select("month_key", F.spark_partition_id().alias("part")).distinct()
+    assert places.count() == len(sizes)
