@@ -30,14 +30,14 @@ def match_stream(
 ) -> StreamingQuery:
     """Keep ``matches`` and ``periods`` under ``folder`` right for all that has arrived.
 
-    ``counts`` is a stream of raw count rows, ``lines`` one of report text."""
+    ``counts`` is a stream of raw count rows, ``lines`` one of report text.  A batch is read
+    from its files for each step: whole rows kept in memory are many times as large."""
     both = counts.select(F.struct("*").alias("count")).unionByName(lines.select(F.col("value").alias("line")), allowMissingColumns=True)
     authorities = dim_regions.select(AUTHORITY, "region_auth_id")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         own = {STREAM: F.lit(_stream_id(spark, checkpoint)), BATCH: F.lit(batch_id)}
-        batch.persist()
         rows = with_month(latest_counts(accepted(type_counts(batch.where("count is not null").select("count.*")))))
         reports = WX.known_reports(WX.parse_reports(batch.where("line is not null").select(F.col("line").alias("value"))), dim_regions)
         months = months_of(rows)
@@ -49,14 +49,12 @@ def match_stream(
             old = tables.read(PERIODS) if tables.has(PERIODS) else periods.limit(0)
             months = list({*months, *changed_months(old, periods)})
             if not months and tables.has(MATCHES):
-                batch.unpersist()
                 return
             tables.write(PERIODS, periods)
             stored = read_table(spark, f"{folder}/_counts") if table_exists(spark, f"{folder}/_counts") else rows
             current = latest_counts(in_months(stored, months)).join(authorities, AUTHORITY)
             matched = with_month(WX.attach_weather(current, periods)).select(*MATCH_COLUMNS, "month_key")
             tables.replace_partitions(MATCHES, matched, months, "month_key", ["region_auth_id", "count_ts"])
-        batch.unpersist()
 
     return _start(both.writeStream.foreachBatch(merge_batch), checkpoint, available_now)
 
