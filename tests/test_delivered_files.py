@@ -13,7 +13,8 @@ from roadstat.functions.naming import pivot_names
 from roadstat.jobs import warehouse as J
 from roadstat.operators.models import two_regressor_fit
 from roadstat.plans import warehouse as P
-from roadstat.sources.raw import DeliveredFiles, RawTables
+from roadstat.schemas import RAW_COUNT_COLUMNS
+from roadstat.sources.raw import DeliveredFiles, RawTables, read_count_csv
 from roadstat.sources.store import read_table
 from tests.compare import assert_same_rows
 from tests.conftest import duck_views, table_folder
@@ -105,3 +106,22 @@ def test_csv_values_arrive_exactly(spark, scratch):
             out.write(f"{i},{quoted},{code},{region}\n")
     found = DeliveredFiles(spark, scratch).authorities.orderBy("local_authority_id").collect()
     assert [r["local_authority_name"] for r in found] == names
+
+
+@pytest.mark.parametrize("value, shared", [("A1", True), ('"A1\nnorth"', False), ('"A1\rnorth"', False)])
+def test_many_tasks_read_a_large_csv_file_unless_values_hold_line_breaks(spark, scratch, value, shared):
+    # Rows made up for the test.
+    header = ",".join(RAW_COUNT_COLUMNS)
+    row = ",".join(["7", "2010-05-04", "8", "LA1", value, *["x"] * (len(RAW_COUNT_COLUMNS) - 5)])
+    path = os.path.join(scratch, "counts.csv")
+    with open(path, "w", encoding="utf-8", newline="") as out:
+        out.write("\n".join([header, *[row] * 2000]) + "\n")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        counts = read_count_csv(spark, path)
+        assert counts.where("count_point_id = 7 and all_motor_vehicles = 'x'").count() == 2000
+        assert [r[0] for r in counts.select("road_name").distinct().collect()] == [value.strip('"')]
+        assert (counts.rdd.getNumPartitions() > 1) == shared
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
