@@ -11,8 +11,10 @@ import pytest
 
 from roadstat.jobs import analyses as A
 from roadstat.jobs import quality as Q
+from roadstat.jobs import reports as JR
 from roadstat.jobs.warehouse import upsert_latest_counts
 from roadstat.plans import reports as R
+from roadstat.plans import warehouse as P
 from roadstat.plans.warehouse import build_warehouse, load_warehouse, rebuild_warehouse
 from roadstat.sources.raw import RawTables
 from tests.conftest import table_folder
@@ -76,3 +78,14 @@ def test_analyses_read_stored_current_counts_by_column(spark, scratch):
     assert sorted(found.collect()) == sorted(expected)
     read = next(line for line in plan_of(found).splitlines() if line.startswith("ReadSchema"))
     assert "all_motor_vehicles" in read and "source_file" not in read and "lgvs" not in read
+
+
+@pytest.mark.parametrize("report", [
+    "motor_trend_by_weather",
+    "truck_trend_by_road_type",
+])
+def test_reports_sum_counts_in_bounded_parts(spark, monkeypatch, report):
+    dealt, usual = [], P.in_bounded_parts
+    monkeypatch.setattr(P, "in_bounded_parts", lambda df, *keys: dealt.append(keys) or usual(df, *keys))
+    getattr(JR, report)(spark, table_folder("sf0.001"))
+    assert dealt == [("region_auth_id", "count_date")]
