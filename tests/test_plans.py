@@ -85,6 +85,7 @@ def test_analyses_read_stored_current_counts_by_column(spark, scratch):
     "truck_trend_by_road_type",
     "trucks_by_road",
     "case_folded_direction_totals",
+    "condition_hour_heatmap",
 ])
 def test_reports_sum_counts_in_bounded_parts(spark, monkeypatch, report):
     dealt, usual = [], P.in_bounded_parts
