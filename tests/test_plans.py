@@ -90,6 +90,7 @@ def test_analyses_read_stored_current_counts_by_column(spark, scratch):
     "weather_condition_normalised",
     "vehicles_by_weather",
     "vehicles_cube_region_category_direction",
+    "vehicles_rollup_region_authority",
 ])
 def test_reports_sum_counts_in_bounded_parts(spark, monkeypatch, report):
     dealt, usual = [], P.in_bounded_parts
