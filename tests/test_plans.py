@@ -91,6 +91,7 @@ def test_analyses_read_stored_current_counts_by_column(spark, scratch):
     "vehicles_by_weather",
     "vehicles_cube_region_category_direction",
     "vehicles_rollup_region_authority",
+    "vehicles_by_direction",
 ])
 def test_reports_sum_counts_in_bounded_parts(spark, monkeypatch, report):
     dealt, usual = [], P.in_bounded_parts
