@@ -80,6 +80,11 @@ def test_analyses_read_stored_current_counts_by_column(spark, scratch):
     assert "all_motor_vehicles" in read and "source_file" not in read and "lgvs" not in read
 
 
+def test_days_are_summed_where_current_counts_are_chosen(raw):
+    days = A.current_counts(raw).groupBy("count_point_id", "count_date").count()
+    assert plan_of(days).count("- Exchange (") == 1
+
+
 @pytest.mark.parametrize("report", [
     "motor_trend_by_weather",
     "truck_trend_by_road_type",
