@@ -21,10 +21,10 @@ from roadstat.plans import warehouse as P
 from roadstat.sources.store import TableChanges
 
 
-def _fed_by(loaded: DataFrame, own, dims: P.Warehouse) -> DataFrame:
+def _fed_by(loaded: DataFrame, own, dims: P.Warehouse, weather: DataFrame) -> DataFrame:
     """Fact rows that a file had fed, with their motor traffic with and without it."""
     counts = P.accepted_known_counts(loaded.drop("month_key"), dims.dim_regions)
-    fed = WX.attach_weather(counts, dims.dim_weather)
+    fed = WX.attach_weather(counts, weather)
     motor = F.col("all_motor_vehicles")
     return fed.groupBy(
         "region_auth_id", "road_category", "road_type", "weather_id", "direction_of_travel", "timestamp_id"
@@ -48,7 +48,8 @@ def withdraw_file(spark: SparkSession, target: str, source_file: str) -> DataFra
         files = bounded_broadcast(I.recorded_files(tables))
         loaded = tables.read(I.STAGED).join(files, "source_file", "left_semi")
         months = I.months_of(loaded.where(own))
-        report = _fed_by(I.in_months(loaded, months), own, dims)
+        weather = I.periods_in(dims.dim_weather, months)
+        report = _fed_by(I.in_months(loaded, months), own, dims, weather)
         if not months:
             return report
         rows = loaded.where(~own)
@@ -61,7 +62,7 @@ def withdraw_file(spark: SparkSession, target: str, source_file: str) -> DataFra
             dims.dim_directions, directions, ["direction_of_travel"], "direction_id"
         )
         counts = P.accepted_known_counts((rows if moved else touched).drop("month_key"), dims.dim_regions)
-        fact = P.fact_table(counts, dims.dim_weather, road, directions)
+        fact = P.fact_table(counts, dims.dim_weather if moved else weather, road, directions)
         if moved:
             tables.write("fact", fact, "month_key", P.FACT_SPREAD)
         else:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadstat.jobs import warehouse as J
 from roadstat.plans import withdrawal
+from roadstat.sources import store
 from roadstat.sources.store import read_table
 from tests.compare import assert_same_rows
 from tests.conftest import duck_views, table_folder
@@ -70,3 +71,18 @@ def test_a_warehouse_whose_only_file_is_withdrawn_is_empty_and_loads_again(spark
     assert J.incremental_fact_load(spark, folder, target).count() > 0
     J.upsert_latest_counts(spark, folder, target)
     _assert_without(spark, folder, target, [first])
+
+
+def test_loading_stages_counts_without_moving_them(spark, scratch, monkeypatch):
+    moved, usual = [], store.clustered
+    monkeypatch.setattr(store, "clustered", lambda df, *how: moved.append(df.columns) or usual(df, *how))
+    J.incremental_fact_load(spark, table_folder("odd"), scratch)
+    assert moved and not any("source_file" in columns for columns in moved)
+
+
+def test_a_table_stored_by_month_stays_so_when_rows_are_added(spark, scratch):
+    with store.TableChanges(spark, scratch) as tables:
+        tables.write("counts", spark.createDataFrame([(1, 201001), (2, None)], "id int, month_key int"), "month_key")
+        added = tables.append("counts", spark.createDataFrame([(3, 201001)], "id int, month_key int"))
+        assert len(tables.tables["counts"]["parts"]) == 2
+    assert sorted(r["id"] for r in added.collect()) == [1, 2, 3]
